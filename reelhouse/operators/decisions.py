@@ -42,16 +42,16 @@ def rare_flags(titles: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return out.withColumn("rare", rare)
 
 
-FEATURE_COLUMNS = ["name", "item_type", "community_rating", "genres", "is_favorite", "size_bytes",
-                   "rare", "is_family"]
+FEATURE_COLUMNS = ["name", "item_type", "production_year", "community_rating", "genres", "is_favorite",
+                   "size_bytes", "rare", "is_family"]
 
 
 def title_features(titles: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per-title inputs of the decision, computed once on the dimension, not per play."""
     flagged = rare_flags(titles, policy)
     return flagged.select(
-        "item_id", "name", "item_type", "community_rating", "genres", "is_favorite", "size_bytes",
-        "rare", _has_any(F.col("genres"), FAMILY_GENRES).alias("is_family"))
+        "item_id", "name", "item_type", "production_year", "community_rating", "genres", "is_favorite",
+        "size_bytes", "rare", _has_any(F.col("genres"), FAMILY_GENRES).alias("is_family"))
 
 
 def decision_expr(policy: Policy = DEFAULT_POLICY, watch_threshold: Column | None = None,

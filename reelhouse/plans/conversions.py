@@ -12,9 +12,13 @@ def conversions(spark: SparkSession, root: str) -> DataFrame:
     return C.distinct_conversions(read_table(spark, root, "conversion_events"))
 
 
-def upsert_conversion_events(spark: SparkSession, root: str) -> DataFrame:
-    """The keyed conversion table: every distinct conversion once, all columns unchanged."""
-    return conversions(spark, root)
+def upsert_conversion_events(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge the conversion log into the day-partitioned table keyed by conversion_id; return the table."""
+    from reelhouse.session import scratch_path
+    from reelhouse.sources.tables_io import merge_by_key
+    path = target or scratch_path(spark, "conversions")
+    merge_by_key(spark, read_table(spark, root, "conversion_events"), path, "conversion_id", "timestamp")
+    return spark.read.parquet(path).drop("day")
 
 
 def conversion_summary(spark: SparkSession, root: str) -> DataFrame:

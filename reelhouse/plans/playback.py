@@ -171,3 +171,57 @@ def playback_loops(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_title_reach(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_title_reach(completed(spark, root))
+
+
+def playback_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Viewing sessions from the batch table (the stream gives the same final rows)."""
+    from reelhouse.streaming.playback import sessions
+    return sessions(events(spark, root))
+
+
+def decision_log_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the decisions as daily logs under the checkpoint folder and read them back."""
+    from reelhouse.session import scratch_path
+    from reelhouse.sources.logs import read_decision_logs, write_decision_logs
+    folder = scratch_path(spark, "decision-logs")
+    write_decision_logs(download_decisions_for(spark, root), folder).collect()
+    return read_decision_logs(spark, folder)
+
+
+def write_decisions(decisions: DataFrame, table_path: str, log_folder: str) -> None:
+    """Persist decisions: the day-partitioned table (a rerun of a day replaces it) and the daily logs."""
+    from reelhouse.sources.logs import write_decision_logs
+    from reelhouse.sources.tables_io import write_by_day
+    write_by_day(decisions, table_path, "received_at")
+    write_decision_logs(decisions, log_folder).collect()
+
+
+def queued_movies(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct queued movie ids with the earliest trigger time over their titles."""
+    triggers = first_trigger(spark, root)
+    act = D.actionable_downloads(triggers, titles(spark, root), library(spark, root))
+    return (act.filter(F.col("status") == "queue").join(triggers.select("item_id", "received_at"), "item_id")
+            .groupBy("movie_id").agg(F.min("received_at").alias("first_at")))
+
+
+def queue_download_commands(spark: SparkSession, root: str, outbox: str | None = None,
+                            batch_size: int = 50) -> DataFrame:
+    """Queue search commands for new movies in the outbox; returns the queued movies."""
+    from reelhouse.session import scratch_path
+    from reelhouse.sources.outbox import write_commands
+    queued = queued_movies(spark, root).cache()
+    write_commands(spark, queued, outbox or scratch_path(spark, "outbox"), batch_size)
+    return queued
+
+
+def predict_rewatch(spark: SparkSession, root: str, cutoff: str = "2026-01-01 00:00:00",
+                    model_path: str | None = None) -> DataFrame:
+    """Fit the rewatch model on first plays before ``cutoff``, save it and score later first plays."""
+    from reelhouse.operators import rewatch as RW
+    from reelhouse.session import scratch_path
+    plays = completed(spark, root).select("user_id", "user_name", "item_id", "received_at")
+    feats = D.title_features(titles(spark, root))
+    train, score = RW.rewatch_dataset(plays, feats, cutoff)
+    model = RW.fit_rewatch_model(train)
+    model.write().overwrite().save(model_path or scratch_path(spark, "rewatch-model"))
+    return RW.score_rewatch(model, score)
