@@ -78,8 +78,13 @@ def read_delivery_stream(spark: SparkSession, source_dir: str, files_per_batch:
 
 
 def decision_stream(deliveries: DataFrame, titles: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Revisioned decisions (with ``prev_download``) from a stream of deliveries."""
-    parsed = S.parse_deliveries(deliveries).filter(F.col("reason").isNull())
+    """Revisioned decisions (with ``prev_download``) from a stream of deliveries.
+
+    Redelivered copies are dropped on event id before anything else, so the
+    copy that arrives first is the one decided; the per-pair state also
+    ignores ids it has already counted.
+    """
+    parsed = S.parse_deliveries(deliveries).filter(F.col("reason").isNull()).dropDuplicates(["event_id"])
     done = P.tag_tracked(P.completed_plays(parsed, policy.min_pct, policy.inclusive), policy.tracked_users)
     keyed = done.select("user_id", "item_id", "event_id", F.unix_micros("received_at").alias("t"), "is_tracked")
     span = policy.window_days * MICROS_PER_DAY if policy.window_days is not None else None
