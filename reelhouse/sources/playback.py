@@ -59,7 +59,11 @@ def _text(v: Column) -> Column:
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     """One row per delivery with the flat typed fields and ``reason`` (null when valid)."""
     j = F.from_json("payload", PAYLOAD_SCHEMA)
-    parsed = deliveries.select("event_id", "received_at", "ingested_at", "payload", j.alias("_j"))
+    # The parse is produced by a generator (a one-element explode): filters on
+    # its fields cannot be pushed below it, so the optimizer never copies the
+    # parse into a predicate and each payload is parsed exactly once.
+    parsed = deliveries.select("event_id", "received_at", "ingested_at", "payload",
+                               F.explode(F.array(j)).alias("_j"))
     flat = parsed.select(
         "event_id", "received_at", "ingested_at", "payload",
         _text(F.col("_j.UserId")).alias("user_id"),
