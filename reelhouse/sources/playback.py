@@ -35,7 +35,11 @@ PAYLOAD_SCHEMA = T.StructType([
         T.StructField("Client", T.StringType()),
         T.StructField("DeviceName", T.StringType()),
     ])),
+    # Set to the raw text when the body is not well-formed JSON; partial
+    # results of a truncated body must never pass as a valid event.
+    T.StructField("_corrupt", T.StringType()),
 ])
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 DELIVERY_SCHEMA = T.StructType([
     T.StructField("event_id", T.StringType()),
@@ -58,7 +62,7 @@ def _text(v: Column) -> Column:
 
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     """One row per delivery with the flat typed fields and ``reason`` (null when valid)."""
-    j = F.from_json("payload", PAYLOAD_SCHEMA)
+    j = F.from_json("payload", PAYLOAD_SCHEMA, JSON_OPTIONS)
     # The parse is produced by a generator (a one-element explode): filters on
     # its fields cannot be pushed below it, so the optimizer never copies the
     # parse into a predicate and each payload is parsed exactly once.
@@ -79,16 +83,18 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
         F.col("_j.Session.Client").alias("client"),
         F.col("_j.Session.DeviceName").alias("device_name"),
         F.col("_j.Session.RemoteEndPoint").alias("remote_ip"),
+        F.col("_j._corrupt").alias("_corrupt"),
     )
-    valid = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("event").isNotNull()
+    valid = (F.col("_corrupt").isNull() & F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
+             & F.col("event").isNotNull())
     # The second parse only runs for the rare invalid rows (CASE evaluates lazily).
-    is_object = F.coalesce(
+    is_object = F.col("_corrupt").isNull() & F.coalesce(
         F.schema_of_variant(F.try_parse_json("payload")).startswith("OBJECT"), F.lit(False))
     reason = (F.when(valid, F.lit(None).cast("string"))
               .when(F.col("payload").isNull(), "null_payload")
               .when(is_object, "missing_field")
               .otherwise("not_json"))
-    return flat.withColumn("reason", reason)
+    return flat.withColumn("reason", reason).drop("_corrupt")
 
 
 def dedupe_events(parsed_valid: DataFrame) -> DataFrame:
