@@ -56,3 +56,10 @@ ORACLE = {
     "verify_conversions": VERIFY_CONVERSIONS,
     "upsert_conversion_events": CONV + "SELECT * FROM c",
 }
+
+RECOMMEND_RELEASE_GROUPS = "WITH s AS (" + RELEASE_GROUP_SCORES + """)
+SELECT release_group, files, score,
+       CASE WHEN files >= 5 AND failed_pct <= 5 THEN 'prefer' WHEN files >= 5 AND failed_pct >= 15 THEN 'avoid'
+            ELSE 'neutral' END AS label,
+       dense_rank() OVER (ORDER BY score DESC) AS rank FROM s"""
+ORACLE["recommend_release_groups"] = RECOMMEND_RELEASE_GROUPS

@@ -30,3 +30,43 @@ ORACLE = {
     "match_client_ranges": MATCH_CLIENT_RANGES,
     "parse_filter_lists": PARSE_FILTER_LISTS,
 }
+
+_RULES = "WITH bl AS (" + PARSE_FILTER_LISTS + """),
+rl AS (SELECT list_filter(regexp_split_to_array(trim(regexp_replace(line, '#.*$', ''), ' ' || chr(9) || chr(10) || chr(13)), '\\s+'),
+                          lambda x: x <> '') AS fs, line_no FROM filter_lists WHERE list_name = 'rewrites'),
+rw AS (SELECT regexp_replace(lower(fs[1]), '\\.$', '') AS pattern, fs[2] AS answer, line_no FROM rl WHERE len(fs) >= 2),
+q AS (SELECT query_id, ts, client_ip, regexp_replace(lower(qname), '\\.$', '') AS name FROM dns_queries),
+bm AS (SELECT q.query_id, arg_max(bl.domain, (len(string_split(bl.domain, '.')), length(bl.domain))) AS block_rule
+       FROM q JOIN bl ON q.name = bl.domain OR ends_with(q.name, '.' || bl.domain) GROUP BY 1),
+rm AS (SELECT q.query_id, arg_max({'p': rw.pattern, 'a': rw.answer},
+                (len(string_split(replace(rw.pattern, '*.', ''), '.')), length(replace(rw.pattern, '*.', '')), -rw.line_no)) AS r
+       FROM q JOIN rw ON (NOT starts_with(rw.pattern, '*.') AND q.name = rw.pattern)
+                      OR (starts_with(rw.pattern, '*.') AND ends_with(q.name, substr(rw.pattern, 2)))
+       GROUP BY 1),
+m AS (SELECT q.*, bm.block_rule, rm.r.p AS rewrite_rule, rm.r.a AS rewrite_answer
+      FROM q LEFT JOIN bm USING (query_id) LEFT JOIN rm USING (query_id)),
+ranges AS (SELECT query_id, range FROM (""" + MATCH_CLIENT_RANGES + """)),
+v AS (SELECT m.*, CASE WHEN r.range IS NULL THEN 'refused' WHEN rewrite_rule IS NOT NULL THEN 'rewritten'
+                       WHEN block_rule IS NOT NULL THEN 'blocked' ELSE 'forwarded' END AS verdict
+      FROM m JOIN ranges r USING (query_id))
+"""
+MATCH_DOMAINS = _RULES + "SELECT query_id, name, block_rule, rewrite_rule, rewrite_answer FROM m"
+DNS_VERDICTS = _RULES + """
+SELECT query_id, ts, client_ip, name, verdict,
+       CASE verdict WHEN 'rewritten' THEN rewrite_answer WHEN 'blocked' THEN '0.0.0.0' END AS answer,
+       CASE verdict WHEN 'rewritten' THEN rewrite_rule WHEN 'blocked' THEN block_rule END AS rule FROM v"""
+DNS_CLIENT_DAILY = _RULES + """
+SELECT client_ip, CAST(ts AS DATE) AS day, count(*) AS queries, count(*) FILTER (WHERE verdict = 'blocked') AS blocked,
+       count(*) FILTER (WHERE verdict = 'refused') AS refused,
+       (count(*) FILTER (WHERE verdict = 'blocked'))::DOUBLE / count(*) AS blocked_share FROM v GROUP BY 1, 2"""
+TOP_BLOCKED_DOMAINS = _RULES + """
+SELECT row_number() OVER (ORDER BY count(*) DESC, block_rule) AS rank, block_rule AS rule, count(*) AS blocked,
+       count(DISTINCT client_ip) AS clients
+FROM v WHERE verdict = 'blocked' GROUP BY block_rule ORDER BY blocked DESC, rule LIMIT 10"""
+
+ORACLE.update({
+    "match_domains": MATCH_DOMAINS,
+    "dns_verdicts": DNS_VERDICTS,
+    "dns_client_daily": DNS_CLIENT_DAILY,
+    "top_blocked_domains": TOP_BLOCKED_DOMAINS,
+})

@@ -181,3 +181,90 @@ ORACLE = {
     "stale_titles": STALE_TITLES,
     "resolve_watch_counts": RESOLVE_WATCH_COUNTS,
 }
+
+TAG_TRACKED_USERS = EVENTS + """
+SELECT e.event_id, e.user_id, e.user_name, coalesce(e.user_name = 'admin', false) AS is_tracked FROM ev e"""
+CLASSIFY_CLIENT_NETWORK = EVENTS + """
+SELECT event_id, remote_ip, CASE WHEN starts_with(remote_ip, '192.168.') THEN 'local'
+  WHEN starts_with(remote_ip, '100.64.') THEN 'vpn' WHEN remote_ip IS NOT NULL THEN 'remote' END AS network FROM ev"""
+RARE_TITLE_FLAGS = """
+WITH t AS (SELECT *, lower(replace(name, '’', '''')) AS n FROM titles)
+SELECT item_id,
+  coalesce(contains(n, 'criterion') OR contains(n, 'director''s cut') OR contains(n, 'restored')
+    OR contains(n, 'remastered') OR contains(n, 'limited edition') OR contains(n, 'uncut') OR contains(n, 'extended')
+    OR contains(n, 'collector''s edition') OR contains(n, 'special edition'), false) AS kw_rare,
+  coalesce(production_year < 1990 AND lower(trim(language, ' ' || chr(9) || chr(10) || chr(13))) <> 'en', false) AS old_foreign,
+  coalesce(community_rating >= 8.0 AND votes < 50000, false) AS hidden_gem,
+  coalesce(list_has_any(genres, ['Foreign', 'World Cinema', 'Silent']), false) AS genre_rare,
+  coalesce(seeders < 10, false) AS low_seeders,
+  kw_rare OR old_foreign OR hidden_gem OR genre_rare AS rare
+FROM t"""
+ENRICH_PLAYS = EVENTS + """
+SELECT d.event_id, d.user_id, d.item_id, d.received_at, t.name, t.item_type, t.production_year, t.community_rating,
+       t.votes, t.language, t.genres, t.is_favorite, t.size_bytes
+FROM done d LEFT JOIN titles t USING (item_id)"""
+WATCH_COUNT_HISTOGRAM = EVENTS + "SELECT watch_count, count(*) AS decisions FROM dec GROUP BY 1"
+USER_WATCH_PATTERNS = EVENTS + """
+, p AS (SELECT d.user_id, d.item_id, e.client, e.play_method, d.position_ticks, isodow(d.received_at) AS weekday
+        FROM done d JOIN (SELECT event_id, json_extract_string(j, '$.Session.Client') AS client,
+                                 json_extract_string(j, '$.PlaybackInfo.PlayMethod') AS play_method FROM events) e
+        USING (event_id))
+SELECT CASE WHEN grouping(weekday) = 0 THEN 'weekday' WHEN grouping(client) = 0 THEN 'client'
+            WHEN grouping(play_method) = 0 THEN 'method' ELSE 'user' END AS level,
+       user_id, weekday, client, play_method, count(*) AS plays, count(DISTINCT item_id) AS titles,
+       sum(position_ticks::DOUBLE) / 36e9 AS hours
+FROM p GROUP BY GROUPING SETS ((user_id), (user_id, weekday), (user_id, client), (user_id, play_method))"""
+WEEKLY_DOWNLOAD_SUMMARY = EVENTS + """
+, w AS (SELECT CAST(date_trunc('week', t.received_at) AS DATE) AS week_start, count(*) AS downloads,
+               coalesce(sum(coalesce(ti.size_bytes, 0)), 0)::BIGINT AS bytes
+        FROM trig t LEFT JOIN titles ti USING (item_id) GROUP BY 1)
+SELECT week_start, downloads, bytes, sum(bytes) OVER (ORDER BY week_start)::BIGINT AS cumulative_bytes FROM w"""
+THRESHOLD_SWEEP = EVENTS + """
+, grid AS (SELECT w AS watch_threshold, c AS classic_rating FROM (VALUES (1), (2), (3)) a(w), (VALUES (8.0), (8.5), (9.0)) b(c)),
+k AS (SELECT g.watch_threshold, g.classic_rating, d.item_id, d.size_bytes FROM dec d, grid g
+      WHERE coalesce(d.community_rating >= g.classic_rating, false) OR coalesce(d.rare, false)
+         OR coalesce(d.is_family, false) OR (d.is_tracked AND d.watch_count >= g.watch_threshold)),
+pt AS (SELECT watch_threshold, classic_rating, item_id, count(*) AS n, max(coalesce(size_bytes, 0)) AS b FROM k GROUP BY 1, 2, 3)
+SELECT g.watch_threshold, g.classic_rating, coalesce(sum(pt.n), 0)::BIGINT AS plays_kept,
+       count(pt.item_id) AS titles_kept, coalesce(sum(pt.b), 0)::BIGINT AS bytes_kept
+FROM grid g LEFT JOIN pt USING (watch_threshold, classic_rating) GROUP BY 1, 2"""
+PLAYBACK_QUARANTINE = """
+WITH p AS (SELECT event_id, ingested_at, payload, TRY_CAST(payload AS JSON) AS j FROM playback_events)
+SELECT event_id, ingested_at, payload,
+  CASE WHEN payload IS NULL THEN 'null_payload'
+       WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'not_json'
+       ELSE 'missing_field' END AS reason
+FROM p WHERE payload IS NULL OR j IS NULL OR json_type(j) <> 'OBJECT'
+   OR coalesce(json_type(j, '$.Event'), '') <> 'VARCHAR' OR coalesce(json_type(j, '$.UserId'), '') <> 'VARCHAR'
+   OR coalesce(json_type(j, '$.ItemId'), '') <> 'VARCHAR'"""
+PLAYBACK_SESSIONS = EVENTS + """
+, s AS (SELECT *, CASE WHEN lag(received_at) OVER w IS NULL
+                         OR received_at - lag(received_at) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS brk
+        FROM ev WHERE event IN ('PlaybackStart', 'PlaybackProgress', 'PlaybackStop')
+        WINDOW w AS (PARTITION BY user_id, item_id ORDER BY received_at, event_id)),
+r AS (SELECT *, sum(brk) OVER (PARTITION BY user_id, item_id ORDER BY received_at, event_id) AS sid FROM s)
+SELECT user_id, item_id, min(received_at) AS session_start, max(received_at) AS session_end, count(*) AS events,
+       max(position_ticks) AS max_position_ticks,
+       bool_or(coalesce(event = 'PlaybackStop' AND run_time_ticks > 0
+               AND position_ticks::HUGEINT * 100 > run_time_ticks::HUGEINT * 90, false)) AS completed
+FROM r GROUP BY user_id, item_id, sid"""
+MISSING_MEDIA = """
+WITH f AS (SELECT DISTINCT regexp_extract(path, '^movies/([^/]*)/', 1) AS folder FROM storage_files
+           WHERE upstream IN ('local', 'cloud_a', 'cloud_b') AND regexp_matches(path, '^movies/[^/]*/')),
+l AS (SELECT movie_id, has_file, path, regexp_extract(path, '([^/]*)$', 1) AS folder FROM movie_library)
+SELECT movie_id, CASE WHEN NOT coalesce(has_file, false) THEN 'no_file' ELSE 'not_in_inventory' END AS reason
+FROM l WHERE NOT coalesce(has_file, false) OR path IS NULL OR folder NOT IN (SELECT folder FROM f)"""
+
+ORACLE.update({
+    "tag_tracked_users": TAG_TRACKED_USERS,
+    "classify_client_network": CLASSIFY_CLIENT_NETWORK,
+    "rare_title_flags": RARE_TITLE_FLAGS,
+    "enrich_plays": ENRICH_PLAYS,
+    "watch_count_histogram": WATCH_COUNT_HISTOGRAM,
+    "user_watch_patterns": USER_WATCH_PATTERNS,
+    "weekly_download_summary": WEEKLY_DOWNLOAD_SUMMARY,
+    "threshold_sweep": THRESHOLD_SWEEP,
+    "playback_quarantine": PLAYBACK_QUARANTINE,
+    "playback_sessions": PLAYBACK_SESSIONS,
+    "missing_media": MISSING_MEDIA,
+})

@@ -60,3 +60,10 @@ ORACLE = {
     "cache_retention": CACHE_RETENTION,
     "sync_diff": SYNC_DIFF,
 }
+
+NIGHTLY_BACKUP_PLAN = ("WITH sel AS (" + SELECT_BACKUP + "), diff AS (" + SYNC_DIFF + "), arch AS ("
+                       + KEEP_LAST_BACKUPS + """)
+SELECT 'copy' AS action, s.file_id, s.path FROM sel s JOIN diff d USING (path) WHERE d.status IN ('new', 'changed')
+UNION ALL
+SELECT 'prune', file_id, path FROM arch WHERE NOT keep""")
+ORACLE["nightly_backup_plan"] = NIGHTLY_BACKUP_PLAN
