@@ -1,10 +1,14 @@
 """Will a user rewatch a title within 90 days of first finishing it?
 
-First plays before a cutoff (whose 90-day label window also ends before it)
-train a logistic regression; features come only from data before the cutoff:
-the user's and the title's rewatch history, their activity, and the title's
-catalog attributes. First plays at or after the cutoff that have 90 days of
-data after them are scored.
+The model is trained the way it is used. Scoring rows are first plays at or
+after the cutoff, described by history strictly before the cutoff. Training
+rows are first plays in the window that starts ``history_days`` before the
+cutoff and whose 90-day label ends before it, described by history strictly
+before that window. So no feature, and no training label, reads data at or
+after the cutoff, and a row's own outcome never leaks into its features.
+Features: the pair's earlier events (interest shown before finishing it), the
+user's and the title's earlier first plays and rewatch rates, the user's
+recent activity, and the title's catalog attributes.
 """
 
 from __future__ import annotations
@@ -17,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HORIZON = "INTERVAL 90 DAYS"
-FEATURES = ["user_plays", "user_rewatch_rate", "title_plays", "title_rewatch_rate", "rating", "year",
-            "is_family", "rare", "is_tracked"]
+FEATURES = ["pair_events", "pair_stops", "user_plays", "user_rewatch_rate", "user_recent", "title_plays",
+            "title_rewatch_rate", "rating", "year", "is_family", "rare", "is_tracked"]
 
 
 def first_plays(completed: DataFrame) -> DataFrame:
@@ -32,40 +36,62 @@ def first_plays(completed: DataFrame) -> DataFrame:
     return first.join(label, ["user_id", "item_id"], "left").fillna(0.0, ["label"])
 
 
-def history_features(completed: DataFrame, titles: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Per-user and per-title features built only from plays before ``cutoff``."""
-    before = completed.filter(F.col("received_at") < F.to_timestamp(F.lit(cutoff)))
+def history_features(completed: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+    """Per-user and per-title features from plays strictly before ``as_of`` (a timestamp column)."""
+    before = completed.filter(F.col("received_at") < as_of)
     past = first_plays(before)
     user = past.groupBy("user_id").agg(F.count(F.lit(1)).alias("user_plays"),
                                        F.avg("label").alias("user_rewatch_rate"))
+    recent = (before.filter(F.col("received_at") >= as_of - F.expr(HORIZON)).groupBy("user_id")
+              .agg(F.count(F.lit(1)).alias("user_recent")))
     tracked = before.groupBy("user_id").agg(F.max(F.col("user_name") == "admin").cast("double").alias("is_tracked"))
     title = past.groupBy("item_id").agg(F.count(F.lit(1)).alias("title_plays"),
                                         F.avg("label").alias("title_rewatch_rate"))
-    attrs = titles.select("item_id", F.col("community_rating").alias("rating"),
-                          F.col("production_year").cast("double").alias("year"),
-                          F.col("is_family").cast("double").alias("is_family"),
-                          F.col("rare").cast("double").alias("rare"))
-    return user.join(tracked, "user_id", "left"), title, attrs
+    users = user.join(recent, "user_id", "full").join(tracked, "user_id", "full")
+    return users, title
 
 
-def rewatch_dataset(completed: DataFrame, titles: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
-    """(training rows, rows to score), both with the feature columns."""
+def title_attributes(titles: DataFrame) -> DataFrame:
+    return titles.select("item_id", F.col("community_rating").alias("rating"),
+                         F.col("production_year").cast("double").alias("year"),
+                         F.col("is_family").cast("double").alias("is_family"),
+                         F.col("rare").cast("double").alias("rare"))
+
+
+def pair_history(events: DataFrame, as_of) -> DataFrame:
+    """Earlier interest in the pair: its events (starts, progress, stops) strictly before ``as_of``."""
+    return (events.filter(F.col("received_at") < as_of).groupBy("user_id", "item_id")
+            .agg(F.count(F.lit(1)).alias("pair_events"),
+                 F.count_if(F.col("event") == "PlaybackStop").alias("pair_stops")))
+
+
+def _describe(rows: DataFrame, completed: DataFrame, events: DataFrame, attrs: DataFrame, as_of) -> DataFrame:
+    users, title = history_features(completed, as_of)
+    return (rows.join(pair_history(events, as_of), ["user_id", "item_id"], "left")
+            .join(users, "user_id", "left").join(title, "item_id", "left")
+            .join(attrs, "item_id", "left").fillna(0.0, FEATURES))
+
+
+def rewatch_dataset(completed: DataFrame, events: DataFrame, titles: DataFrame, cutoff: str,
+                    history_days: int = 180) -> tuple[DataFrame, DataFrame]:
+    """(training rows, rows to score), both with the feature columns and ``label``."""
     cut = F.to_timestamp(F.lit(cutoff))
+    train_start = cut - F.expr(f"INTERVAL {int(history_days)} DAYS")
     firsts = first_plays(completed)
     end = completed.agg(F.max("received_at").alias("_end"))
-    user, title, attrs = history_features(completed, titles, cutoff)
-    rows = (firsts.crossJoin(F.broadcast(end)).join(user, "user_id", "left").join(title, "item_id", "left")
-            .join(attrs, "item_id", "left").fillna(0.0, FEATURES))
-    train = rows.filter(F.col("first_play") + F.expr(HORIZON) < cut)
-    score = rows.filter((F.col("first_play") >= cut) & (F.col("first_play") + F.expr(HORIZON) <= F.col("_end")))
-    return train, score
+    attrs = title_attributes(titles)
+    train = firsts.filter((F.col("first_play") >= train_start) & (F.col("first_play") + F.expr(HORIZON) < cut))
+    score = (firsts.crossJoin(F.broadcast(end))
+             .filter((F.col("first_play") >= cut) & (F.col("first_play") + F.expr(HORIZON) <= F.col("_end"))))
+    return (_describe(train, completed, events, attrs, train_start),
+            _describe(score, completed, events, attrs, cut))
 
 
 def fit_rewatch_model(train: DataFrame) -> PipelineModel:
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.1),
     ])
     return pipeline.fit(train)
 

@@ -219,9 +219,10 @@ def predict_rewatch(spark: SparkSession, root: str, cutoff: str = "2026-01-01 00
     """Fit the rewatch model on first plays before ``cutoff``, save it and score later first plays."""
     from reelhouse.operators import rewatch as RW
     from reelhouse.session import scratch_path
-    plays = completed(spark, root).select("user_id", "user_name", "item_id", "received_at")
+    evs = events(spark, root).select("user_id", "item_id", "event", "received_at")
+    plays = P.completed_plays(events(spark, root)).select("user_id", "user_name", "item_id", "received_at")
     feats = D.title_features(titles(spark, root))
-    train, score = RW.rewatch_dataset(plays, feats, cutoff)
+    train, score = RW.rewatch_dataset(plays, evs, feats, cutoff)
     model = RW.fit_rewatch_model(train)
     model.write().overwrite().save(model_path or scratch_path(spark, "rewatch-model"))
     return RW.score_rewatch(model, score)
