@@ -52,21 +52,15 @@ def user_watch_patterns(plays: DataFrame, tz: str = "UTC") -> DataFrame:
     """
     df = plays.select("user_id", "item_id", "client", "play_method", "position_ticks",
                       ((F.dayofweek(F.from_utc_timestamp("received_at", tz)) + 5) % 7 + 1).alias("weekday"))
-    df.createOrReplaceTempView("_plays_for_patterns")
-    spark = plays.sparkSession
-    return spark.sql("""
-        SELECT CASE
-                 WHEN grouping(weekday) = 0 THEN 'weekday'
-                 WHEN grouping(client) = 0 THEN 'client'
-                 WHEN grouping(play_method) = 0 THEN 'method'
-                 ELSE 'user' END AS level,
-               user_id, weekday, client, play_method,
-               count(*) AS plays,
-               count(DISTINCT item_id) AS titles,
-               sum(CAST(position_ticks AS DOUBLE)) / 36e9 AS hours
-        FROM _plays_for_patterns
-        GROUP BY GROUPING SETS ((user_id), (user_id, weekday), (user_id, client), (user_id, play_method))
-    """)
+    sets = [[F.col("user_id")], [F.col("user_id"), F.col("weekday")], [F.col("user_id"), F.col("client")],
+            [F.col("user_id"), F.col("play_method")]]
+    agg = df.groupingSets(sets, "user_id", "weekday", "client", "play_method").agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("item_id").alias("titles"),
+        (F.sum(F.col("position_ticks").cast("double")) / 36e9).alias("hours"),
+        F.grouping("weekday").alias("_gw"), F.grouping("client").alias("_gc"), F.grouping("play_method").alias("_gm"))
+    level = (F.when(F.col("_gw") == 0, "weekday").when(F.col("_gc") == 0, "client")
+             .when(F.col("_gm") == 0, "method").otherwise("user"))
+    return agg.select(level.alias("level"), "user_id", "weekday", "client", "play_method", "plays", "titles", "hours")
 
 
 def weekly_download_summary(triggers: DataFrame, titles: DataFrame) -> DataFrame:
