@@ -56,10 +56,10 @@ def rolling_watch_count(plays: DataFrame, days: int | None = 90) -> DataFrame:
     t = F.unix_micros("received_at")
     keyed = plays.withColumn("_t", t).withColumn("_chunk", F.floor(F.col("_t") / F.lit(span)))
     keys = ["user_id", "item_id"]
-    real = keyed.withColumn("_ctx", F.lit(0))
-    ctx = (keyed.select(*keys, "_t", "_chunk")
-           .withColumn("_chunk", F.col("_chunk") + 1).withColumn("_ctx", F.lit(1)))
-    both = real.unionByName(ctx, allowMissingColumns=True)
+    # One pass emits each play twice (as itself, and as context in the next
+    # chunk), so the input plan is computed once rather than per branch.
+    both = (keyed.withColumn("_ctx", F.explode(F.array(F.lit(0), F.lit(1))))
+            .withColumn("_chunk", F.col("_chunk") + F.col("_ctx")))
     w = Window.partitionBy(*keys, "_chunk").orderBy("_t")
     counted = both.withColumn("_in_window", F.count(F.lit(1)).over(w.rangeBetween(-span, 0)))
     counted = counted.withColumn(
