@@ -134,14 +134,15 @@ def is_local(has_file: Column, path: Column) -> Column:
     return F.coalesce(has_file & path.startswith(LOCAL_MOVIES_ROOT), F.lit(False))
 
 
-def actionable_downloads(triggers: DataFrame, titles: DataFrame, library: DataFrame) -> DataFrame:
-    """Label each title to download: queue, not_in_library or already_local."""
-    keyed = triggers.select("item_id").join(title_keys(titles), "item_id", "left")
+def actionable_downloads(triggers: DataFrame, titles: DataFrame, library: DataFrame,
+                         carry: tuple[str, ...] = ()) -> DataFrame:
+    """Label each title to download: queue, not_in_library or already_local (``carry`` columns pass through)."""
+    keyed = triggers.select("item_id", *carry).join(title_keys(titles), "item_id", "left")
     matched = keyed.join(library_by_key(library), ["_key", "_year"], "left")
     status = (F.when(F.col("movie_id").isNull(), "not_in_library")
               .when(is_local(F.col("has_file"), F.col("path")), "already_local")
               .otherwise("queue"))
-    return matched.select("item_id", "movie_id", status.alias("status"))
+    return matched.select("item_id", "movie_id", status.alias("status"), *carry)
 
 
 def never_rewatched(triggers: DataFrame, completed: DataFrame) -> DataFrame:
@@ -156,6 +157,20 @@ def never_rewatched(triggers: DataFrame, completed: DataFrame) -> DataFrame:
             .select("item_id", "downloaded_at"))
 
 
+def never_rewatched_from_decisions(decisions: DataFrame) -> DataFrame:
+    """The same result from decisions alone, in one grouped pass.
+
+    Every completed play has a decision, so the trigger (earliest positive
+    decision) and the latest completed play of each title come out of one
+    aggregate over the decisions, with no second read of the plays.
+    """
+    per_title = decisions.groupBy("item_id").agg(
+        F.min(F.when(F.col("download"), F.col("received_at"))).alias("downloaded_at"),
+        F.max("received_at").alias("_last"))
+    return (per_title.filter(F.col("downloaded_at").isNotNull() & (F.col("_last") <= F.col("downloaded_at")))
+            .select("item_id", "downloaded_at"))
+
+
 def stale_titles(library: DataFrame, titles: DataFrame, completed: DataFrame, as_of: str,
                  days: int = 180, keep_rating: float = 8.5) -> DataFrame:
     """Local library films idle for ``days`` (by last completed play, else the add date).

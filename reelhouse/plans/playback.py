@@ -108,7 +108,7 @@ def actionable_downloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def never_rewatched(spark: SparkSession, root: str) -> DataFrame:
-    return D.never_rewatched(first_trigger(spark, root), completed(spark, root))
+    return D.never_rewatched_from_decisions(download_decisions_for(spark, root))
 
 
 def stale_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -198,10 +198,9 @@ def write_decisions(decisions: DataFrame, table_path: str, log_folder: str) -> N
 
 def queued_movies(spark: SparkSession, root: str) -> DataFrame:
     """Distinct queued movie ids with the earliest trigger time over their titles."""
-    triggers = first_trigger(spark, root)
-    act = D.actionable_downloads(triggers, titles(spark, root), library(spark, root))
-    return (act.filter(F.col("status") == "queue").join(triggers.select("item_id", "received_at"), "item_id")
-            .groupBy("movie_id").agg(F.min("received_at").alias("first_at")))
+    act = D.actionable_downloads(first_trigger(spark, root), titles(spark, root), library(spark, root),
+                                 carry=("received_at",))
+    return act.filter(F.col("status") == "queue").groupBy("movie_id").agg(F.min("received_at").alias("first_at"))
 
 
 def queue_download_commands(spark: SparkSession, root: str, outbox: str | None = None,
