@@ -225,3 +225,15 @@ def predict_rewatch(spark: SparkSession, root: str, cutoff: str = "2026-01-01 00
     model = RW.fit_rewatch_model(train)
     model.write().overwrite().save(model_path or scratch_path(spark, "rewatch-model"))
     return RW.score_rewatch(model, score)
+
+
+def write_events(spark: SparkSession, root: str, table_path: str, quarantine_path: str) -> None:
+    """Materialize the play events once, partitioned by UTC day, with the quarantine beside them.
+
+    Downstream jobs can then read this table instead of re-parsing the raw
+    deliveries. Only the days present are overwritten, so a rerun or a
+    restart never duplicates rows.
+    """
+    from reelhouse.sources.tables_io import write_by_day
+    write_by_day(events(spark, root), table_path, "received_at")
+    write_by_day(playback_quarantine(spark, root), quarantine_path, "ingested_at")

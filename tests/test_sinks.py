@@ -70,3 +70,18 @@ def test_reimport_adds_nothing(spark, sf):
     first.write.parquet(catalog)
     again = photos.import_photo_catalog_for(spark, sf, spark.read.parquet(catalog))
     assert first.count() > 0 and again.count() == 0
+
+
+def test_event_and_decision_tables_rerun_without_duplicates(spark, sf):
+    table, bad = scratch_path(spark, "events-test"), scratch_path(spark, "quarantine-test")
+    playback.write_events(spark, sf, table, bad)
+    playback.write_events(spark, sf, table, bad)
+    events = spark.read.parquet(table)
+    assert events.count() == events.select("event_id").distinct().count() == playback.events(spark, sf).count()
+    assert spark.read.parquet(bad).count() == playback.playback_quarantine(spark, sf).count()
+    decisions = playback.download_decisions(spark, sf)
+    dtable, logs = scratch_path(spark, "decisions-test"), scratch_path(spark, "decision-logs-test")
+    playback.write_decisions(decisions, dtable, logs)
+    one_day = decisions.filter(F.to_date("received_at") == decisions.select(F.min(F.to_date("received_at"))).first()[0])
+    playback.write_decisions(one_day, dtable, logs)
+    assert spark.read.parquet(dtable).count() == decisions.count()
