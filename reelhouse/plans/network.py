@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import dns as N
 from reelhouse.sources import filter_lists as FLS
-from reelhouse.tables import read_table
+from reelhouse.tables import read_table, spread
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -14,7 +14,7 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def queries(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "dns_queries", "query_id", "ts", "client_ip", "qname")
+    return spread(read_table(spark, root, "dns_queries", "query_id", "ts", "client_ip", "qname"))
 
 
 def parse_filter_lists(spark: SparkSession, root: str) -> DataFrame:

@@ -10,14 +10,14 @@ from reelhouse.operators import decisions as D
 from reelhouse.operators import plays as P
 from reelhouse.operators import reports as R
 from reelhouse.sources import playback as S
-from reelhouse.tables import read_table
+from reelhouse.tables import read_table, spread
 
 DECISION_COLUMNS = ["event_id", "received_at", "user_id", "item_id", "is_tracked", "watch_count",
                     "download", "reason_code", "reason"]
 
 
 def deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "playback_events", "event_id", "received_at", "ingested_at", "payload")
+    return spread(read_table(spark, root, "playback_events", "event_id", "received_at", "ingested_at", "payload"))
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
