@@ -47,27 +47,30 @@ def _suffixes(name: Column) -> Column:
 
 
 def match_names(names: DataFrame, blocklist: DataFrame, rewrites: DataFrame) -> DataFrame:
-    """Best block and rewrite rule for each distinct normalized ``name``.
+    """Best block and rewrite rule for each distinct normalized ``name`` that matches any rule.
 
-    Names are expanded to their suffixes and equi-joined with the rules, so
-    parent-domain matching needs no scan of the rule list per name.
+    Names are expanded to their suffixes and equi-joined once with both rule
+    sets (stacked into one table), and one grouped pass picks the most
+    specific rule of each kind, so parent-domain matching needs no scan of the
+    rule list per name and the names are read once.
     """
     sfx = names.select("name", F.explode(_suffixes(F.col("name"))).alias("_s")).select(
         "name", "_s.pos", "_s.suffix", "_s.labels")
-    blocks = (sfx.join(blocklist.select(F.col("domain").alias("suffix")), "suffix")
-              .groupBy("name").agg(F.max(F.struct("labels", F.length("suffix").alias("_len"), "suffix")).alias("_b"))
-              .select("name", F.col("_b.suffix").alias("block_rule")))
-    rules = rewrites.select(
-        F.col("pattern").alias("rewrite_rule"), "answer", "line_no",
-        F.col("pattern").startswith("*.").alias("_wild"),
-        F.regexp_replace("pattern", r"^\*\.", "").alias("suffix"))
-    rw = (sfx.join(rules, "suffix")
-          .filter((~F.col("_wild") & (F.col("pos") == 1)) | (F.col("_wild") & (F.col("pos") >= 2)))
-          .groupBy("name")
-          .agg(F.max(F.struct("labels", F.length("suffix").alias("_len"), (-F.col("line_no")).alias("_first"),
-                              "rewrite_rule", "answer")).alias("_r"))
-          .select("name", F.col("_r.rewrite_rule").alias("rewrite_rule"), F.col("_r.answer").alias("rewrite_answer")))
-    return names.join(blocks, "name", "left").join(rw, "name", "left")
+    rules = (blocklist.select(F.col("domain").alias("suffix"), F.lit(True).alias("_block"),
+                              F.lit(False).alias("_wild"), F.col("domain").alias("_rule"),
+                              F.lit(None).cast("string").alias("answer"), F.lit(0).alias("line_no"))
+             .unionByName(rewrites.select(
+                 F.regexp_replace("pattern", r"^\*\.", "").alias("suffix"), F.lit(False).alias("_block"),
+                 F.col("pattern").startswith("*.").alias("_wild"), F.col("pattern").alias("_rule"),
+                 "answer", "line_no")))
+    hits = (sfx.join(rules, "suffix")
+            .filter(F.col("_block") | (~F.col("_wild") & (F.col("pos") == 1)) | (F.col("_wild") & (F.col("pos") >= 2))))
+    rank = [F.col("labels"), F.length("suffix").alias("_len"), (-F.col("line_no")).alias("_first")]
+    best = hits.groupBy("name").agg(
+        F.max(F.when(F.col("_block"), F.struct(*rank, F.col("_rule").alias("rule")))).alias("_b"),
+        F.max(F.when(~F.col("_block"), F.struct(*rank, F.col("_rule").alias("rule"), "answer"))).alias("_r"))
+    return best.select("name", F.col("_b.rule").alias("block_rule"), F.col("_r.rule").alias("rewrite_rule"),
+                       F.col("_r.answer").alias("rewrite_answer"))
 
 
 def match_domains(queries: DataFrame, blocklist: DataFrame, rewrites: DataFrame) -> DataFrame:
@@ -78,9 +81,7 @@ def match_domains(queries: DataFrame, blocklist: DataFrame, rewrites: DataFrame)
     """
     q = queries.withColumn("name", domain_name(F.col("qname")))
     names = q.select("name").filter(F.col("name").isNotNull()).distinct()
-    matched = match_names(names, blocklist, rewrites).filter(
-        F.col("block_rule").isNotNull() | F.col("rewrite_rule").isNotNull())
-    return q.join(matched, "name", "left")
+    return q.join(match_names(names, blocklist, rewrites), "name", "left")
 
 
 def dns_verdicts(queries: DataFrame, blocklist: DataFrame, rewrites: DataFrame,

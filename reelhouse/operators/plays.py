@@ -11,17 +11,21 @@ from reelhouse.functions.scans import label_runs
 MICROS_PER_DAY = 24 * 3600 * 1_000_000
 
 
-def completed_plays(events: DataFrame, min_pct: int = 90, inclusive: bool = False) -> DataFrame:
-    """Stop events with more than ``min_pct`` percent watched (at least, when inclusive).
+def is_completed(min_pct: int = 90, inclusive: bool = False):
+    """True for a stop event with more than ``min_pct`` percent watched (at least, when inclusive).
 
     The test is done in exact decimals, so a position far past the end still
-    counts and nothing overflows.
+    counts and nothing overflows; null inputs give false.
     """
     pos = F.col("position_ticks").cast("decimal(20,0)") * 100
     bound = F.col("run_time_ticks").cast("decimal(20,0)") * min_pct
     watched = (pos >= bound) if inclusive else (pos > bound)
-    cond = (F.col("event") == "PlaybackStop") & (F.col("run_time_ticks") > 0) & watched
-    return (events.filter(cond)
+    return F.coalesce((F.col("event") == "PlaybackStop") & (F.col("run_time_ticks") > 0) & watched, F.lit(False))
+
+
+def completed_plays(events: DataFrame, min_pct: int = 90, inclusive: bool = False) -> DataFrame:
+    """Stop events with more than ``min_pct`` percent watched (see ``is_completed``)."""
+    return (events.filter(is_completed(min_pct, inclusive))
             .withColumn("pct_watched",
                         F.col("position_ticks").cast("double") * 100.0 / F.col("run_time_ticks").cast("double")))
 
@@ -111,10 +115,8 @@ def resolve_watch_counts(events: DataFrame, user_data: DataFrame, min_pct: int =
     Events and the server's per-user records are stacked and grouped once, so
     the whole resolution is one pre-aggregated shuffle on (user, item).
     """
-    done = completed_plays(events, min_pct).select("event_id", F.lit(1).alias("_done"))
-    from_events = (events.join(done, "event_id", "left")
-                   .select("user_id", "item_id", F.coalesce("_done", F.lit(0)).alias("_done"),
-                           F.lit(None).cast("int").alias("_server")))
+    from_events = events.select("user_id", "item_id", is_completed(min_pct).cast("int").alias("_done"),
+                                F.lit(None).cast("int").alias("_server"))
     from_server = user_data.select("user_id", "item_id", F.lit(0).alias("_done"),
                                    F.col("play_count").cast("int").alias("_server"))
     grouped = (from_events.unionByName(from_server)
@@ -134,11 +136,15 @@ def playback_loops(events: DataFrame, max_gap_minutes: int = 30, min_len: int =
 
     Consecutive stops continue a run while the title is the same and each is
     at most ``max_gap_minutes`` after the previous one. Users are split by day
-    (see ``functions.scans``), so a very active user is not one task.
+    (see ``functions.scans``), so a very active user is not one task. The
+    two-level scan reads its input in several branches, so the narrow stop
+    rows are checkpointed once rather than re-derived from raw deliveries.
     """
+    from reelhouse.session import checkpoint_root
+    checkpoint_root(events.sparkSession)
     stops = (events.filter(F.col("event") == "PlaybackStop")
              .select("user_id", "item_id", "received_at", "event_id")
-             .withColumn("_day", F.to_date("received_at")))
+             .withColumn("_day", F.to_date("received_at"))).checkpoint()
     gap = max_gap_minutes * 60 * 1_000_000
 
     def breaks(prev, cur):
