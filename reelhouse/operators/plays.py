@@ -46,7 +46,7 @@ def classify_network(events: DataFrame, local_prefix: str = LOCAL_PREFIX,
         .when(ip.isNotNull(), "remote"))
 
 
-def rolling_watch_count(plays: DataFrame, days: int | None = 90) -> DataFrame:
+def rolling_watch_count(plays: DataFrame, days: int | None = 90, all_time: bool = True) -> DataFrame:
     """Add ``watch_count`` (same user and title, trailing ``days``) and ``all_time_count``.
 
     Both ends of the window are inclusive to the microsecond, and plays at the
@@ -54,11 +54,17 @@ def rolling_watch_count(plays: DataFrame, days: int | None = 90) -> DataFrame:
     length, keyed by (user, item, chunk); each play is copied once into the
     next chunk as context, so every window sees everything it needs while one
     heavy (user, title) pair is still spread over many tasks. All-time counts
-    add the plays of earlier chunks, taken from a small per-chunk table.
+    add the plays of earlier chunks, taken from a small per-chunk table; that
+    second branch reads the plays again, so they are checkpointed first when
+    ``all_time`` is requested (callers that need only the window pass False).
     """
     span = (days if days is not None else 90) * MICROS_PER_DAY
     t = F.unix_micros("received_at")
     keyed = plays.withColumn("_t", t).withColumn("_chunk", F.floor(F.col("_t") / F.lit(span)))
+    if all_time:
+        from reelhouse.session import checkpoint_root
+        checkpoint_root(plays.sparkSession)
+        keyed = keyed.checkpoint()
     keys = ["user_id", "item_id"]
     # One pass emits each play twice (as itself, and as context in the next
     # chunk), so the input plan is computed once rather than per branch.
@@ -69,6 +75,9 @@ def rolling_watch_count(plays: DataFrame, days: int | None = 90) -> DataFrame:
     counted = counted.withColumn(
         "_in_chunk", F.sum(1 - F.col("_ctx")).over(w.rangeBetween(Window.unboundedPreceding, 0)))
     counted = counted.filter(F.col("_ctx") == 0)
+    if not all_time:
+        return counted.withColumn("watch_count", F.col("_in_window").cast("long")).drop(
+            "_t", "_chunk", "_ctx", "_in_window", "_in_chunk")
 
     per_chunk = keyed.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     w_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

@@ -35,7 +35,9 @@ def titles(spark: SparkSession, root: str) -> DataFrame:
 def decision_inputs(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Completed plays with tracking, rolling watch count and title features."""
     plays = P.tag_tracked(completed(spark, root, policy), policy.tracked_users)
-    plays = P.rolling_watch_count(plays, policy.window_days)
+    plays = P.rolling_watch_count(plays, policy.window_days, all_time=policy.window_days is None)
+    if policy.window_days is None:
+        plays = plays.drop("all_time_count")
     return P.enrich_plays(plays, D.title_features(titles(spark, root), policy), D.FEATURE_COLUMNS)
 
 
