@@ -19,35 +19,54 @@ from reelhouse.session import local_path
 LINE = r"^(\d{4}-\d{2}-\d{2})?(?: \d{2}:\d{2}:\d{2})? ?(.*)$"
 
 
-def _write_day(folder: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["received_at", "event_id"])
-        day = pdf["day"].iloc[0]
-        name = f"decisions_{day.replace('-', '')}.log"
+def _write_days(folder: str):
+    """Per task: lines arrive sorted by (day, time, event); each day's file is streamed out.
+
+    Only one Arrow batch is in memory at a time; a day's file is written under
+    a temporary name and renamed when the day is complete, so a retried task
+    replaces it whole.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.makedirs(folder, exist_ok=True)
-        tmp = os.path.join(folder, f".{name}.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for stamp, item, n, download, reason in zip(pdf["stamp"], pdf["item_id"], pdf["watch_count"],
-                                                        pdf["download"], pdf["reason"]):
-                fh.write(f"{stamp} Watch count for {item}: {n}\n")
+        fh, day, tmp, n, done = None, None, None, 0, []
+
+        def close():
+            if fh is not None:
+                fh.close()
+                name = f"decisions_{day.replace('-', '')}.log"
+                os.replace(tmp, os.path.join(folder, name))
+                done.append((day, name, n))
+
+        for batch in batches:
+            for d, stamp, item, count, download, reason in zip(
+                    batch["day"], batch["stamp"], batch["item_id"], batch["watch_count"],
+                    batch["download"], batch["reason"]):
+                if d != day:
+                    close()
+                    day, n = d, 0
+                    tmp = os.path.join(folder, f".{d}.{os.getpid()}.tmp")
+                    fh = open(tmp, "w", encoding="utf-8")
+                fh.write(f"{stamp} Watch count for {item}: {count}\n")
                 verb = "DOWNLOAD TRIGGERED for" if download else "No download needed for"
                 fh.write(f"{stamp} {verb} {item} - Reason: {reason}\n")
-        os.replace(tmp, os.path.join(folder, name))
-        return pd.DataFrame({"day": [day], "file": [name], "decisions": [len(pdf)]})
+                n += 1
+        close()
+        yield pd.DataFrame(done, columns=["day", "file", "decisions"])
     return run
 
 
 def write_decision_logs(decisions: DataFrame, folder: str) -> DataFrame:
     """Write one log file per UTC day (rewriting a day replaces its file); returns the files written.
 
-    Each day's lines are written by one task, in time order, to a shared folder.
+    Rows are hash-partitioned by day and sorted, so each day is written by one
+    task, in time order, to a shared folder, without holding the day in memory.
     """
     rows = decisions.select(
         "event_id", "received_at", "item_id", "watch_count", "download", "reason",
         F.date_format("received_at", "yyyy-MM-dd").alias("day"),
         F.date_format("received_at", "yyyy-MM-dd HH:mm:ss").alias("stamp"))
-    return rows.groupBy("day").applyInPandas(_write_day(local_path(folder)),
-                                             "day string, file string, decisions long")
+    ordered = rows.repartition("day").sortWithinPartitions("day", "received_at", "event_id")
+    return ordered.mapInPandas(_write_days(local_path(folder)), "day string, file string, decisions long")
 
 
 def read_decision_logs(spark: SparkSession, folder: str) -> DataFrame:
