@@ -73,18 +73,30 @@ def _describe(rows: DataFrame, completed: DataFrame, events: DataFrame, attrs: D
 
 
 def rewatch_dataset(completed: DataFrame, events: DataFrame, titles: DataFrame, cutoff: str,
-                    history_days: int = 180) -> tuple[DataFrame, DataFrame]:
-    """(training rows, rows to score), both with the feature columns and ``label``."""
+                    history_days: int = 180, windows: int = 1) -> tuple[DataFrame, DataFrame]:
+    """(training rows, rows to score), both with the feature columns and ``label``.
+
+    Training stacks ``windows`` consecutive 90-day windows of first plays, the
+    latest starting ``history_days`` before the cutoff; each window's rows are
+    described as of that window's start, the way scoring rows are described as
+    of the cutoff. Every label window ends before the cutoff. One window is the
+    default: older windows see a shorter history than scoring rows do, so their
+    feature values drift from those the model is applied to.
+    """
     cut = F.to_timestamp(F.lit(cutoff))
-    train_start = cut - F.expr(f"INTERVAL {int(history_days)} DAYS")
     firsts = first_plays(completed)
     end = completed.agg(F.max("received_at").alias("_end"))
     attrs = title_attributes(titles)
-    train = firsts.filter((F.col("first_play") >= train_start) & (F.col("first_play") + F.expr(HORIZON) < cut))
+    train = None
+    for k in range(windows):
+        start = cut - F.expr(f"INTERVAL {int(history_days) + 90 * k} DAYS")
+        rows = firsts.filter((F.col("first_play") >= start) & (F.col("first_play") < start + F.expr(HORIZON))
+                             & (F.col("first_play") + F.expr(HORIZON) < cut))
+        part = _describe(rows, completed, events, attrs, start)
+        train = part if train is None else train.unionByName(part)
     score = (firsts.crossJoin(F.broadcast(end))
              .filter((F.col("first_play") >= cut) & (F.col("first_play") + F.expr(HORIZON) <= F.col("_end"))))
-    return (_describe(train, completed, events, attrs, train_start),
-            _describe(score, completed, events, attrs, cut))
+    return train, _describe(score, completed, events, attrs, cut)
 
 
 def fit_rewatch_model(train: DataFrame) -> PipelineModel:
