@@ -46,3 +46,9 @@ def dns_client_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def top_blocked_domains(spark: SparkSession, root: str) -> DataFrame:
     return N.top_blocked_domains(verdicts(spark, root))
+
+
+def write_verdicts(spark: SparkSession, root: str, table_path: str) -> None:
+    """Persist the verdicts partitioned by UTC day; rerunning replaces only the days written."""
+    from reelhouse.sources.tables_io import write_by_day
+    write_by_day(verdicts(spark, root), table_path, "ts")

@@ -47,3 +47,10 @@ def split_catalog(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     user_data = (items.filter(F.col("user_id").isNotNull()).dropDuplicates(["user_id", "item_id"])
                  .select("user_id", "item_id", "play_count", "is_favorite"))
     return titles, user_data
+
+
+def load_api_dump(spark: SparkSession, path: str, user_data_path: str) -> DataFrame:
+    """Read the dump, write the per-user table alongside, and return the title table."""
+    titles, user_data = split_catalog(read_api_dump(spark, path))
+    user_data.write.mode("overwrite").parquet(user_data_path)
+    return titles

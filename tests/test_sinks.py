@@ -85,3 +85,29 @@ def test_event_and_decision_tables_rerun_without_duplicates(spark, sf):
     one_day = decisions.filter(F.to_date("received_at") == decisions.select(F.min(F.to_date("received_at"))).first()[0])
     playback.write_decisions(one_day, dtable, logs)
     assert spark.read.parquet(dtable).count() == decisions.count()
+
+
+def test_verdicts_and_backup_plan_writers(spark, sf):
+    from reelhouse.operators import files as FL
+    from reelhouse.plans import network, storage
+    table = scratch_path(spark, "verdicts-test")
+    network.write_verdicts(spark, sf, table)
+    network.write_verdicts(spark, sf, table)
+    written = spark.read.parquet(table)
+    assert written.count() == network.dns_verdicts(spark, sf).count()
+    assert "day" in written.columns
+    plan = storage.nightly_backup_plan(spark, sf)
+    manifest, prune = scratch_path(spark, "manifest"), scratch_path(spark, "prune")
+    FL.write_backup_plan(plan, manifest, prune)
+    assert spark.read.text(manifest).count() == plan.filter("action = 'copy'").count()
+    assert spark.read.text(prune).count() == plan.filter("action = 'prune'").count()
+
+
+def test_photo_import_writes_catalog_and_plan(spark, sf):
+    catalog, plan = scratch_path(spark, "catalog-import"), scratch_path(spark, "plan-import")
+    photos.import_photos(spark, sf, catalog, plan)
+    first = spark.read.parquet(catalog).count()
+    skipped = spark.read.parquet(plan).count()
+    assert first > 0 and skipped > 0
+    photos.import_photos(spark, sf, catalog, plan)
+    assert spark.read.parquet(catalog).count() == first
