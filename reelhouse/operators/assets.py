@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.functions.time import month_start, utc_instant
+
 
 def parse_sidecars(sidecars: DataFrame) -> DataFrame:
     """One row per sidecar path: the parsed body with the smallest photoTakenTime.
@@ -72,8 +74,8 @@ def search_assets(assets: DataFrame, labels: list[str], start_day: str, end_day:
                   lat_range: tuple[float, float], lon_range: tuple[float, float]) -> DataFrame:
     """Assets with any of ``labels``, taken within the days (inclusive) and inside the box."""
     matched = F.filter(F.array(*[F.lit(x) for x in labels]), lambda x: F.array_contains(F.col("labels"), x))
-    start = F.to_timestamp(F.lit(start_day))
-    end = F.to_timestamp(F.lit(end_day)) + F.expr("INTERVAL 1 DAY")
+    start = utc_instant(start_day)
+    end = utc_instant(end_day) + F.expr("INTERVAL 1 DAY")
     cond = ((F.col("taken_at") >= start) & (F.col("taken_at") < end)
             & F.col("lat").between(*lat_range) & F.col("lon").between(*lon_range))
     return (assets.filter(cond).select("asset_id", "taken_at", matched.alias("matched"))
@@ -82,7 +84,7 @@ def search_assets(assets: DataFrame, labels: list[str], start_day: str, end_day:
 
 def asset_timeline(assets: DataFrame, cell: float = 1.0) -> DataFrame:
     """Asset counts per month ('time') and per map cell ('map'), from one grouped pass."""
-    month = F.to_date(F.date_trunc("month", "taken_at"))
+    month = month_start("taken_at")
     time_key = F.when(F.col("taken_at").isNotNull(),
                       F.struct(F.lit("time").alias("level"), month.alias("month"),
                                F.lit(None).cast("double").alias("cell_lat"), F.lit(None).cast("double").alias("cell_lon")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelhouse.config import (DEFAULT_POLICY, FAMILY_GENRES, LOCAL_MOVIES_ROOT, RARE_GENRES,
                               RARE_KEYWORDS, REASON_TEXT, REWATCH_FORMAT, Policy)
 from reelhouse.functions.text import strip_ws, title_key
+from reelhouse.functions.time import utc_instant
 
 
 def _has_any(arr: Column, values: tuple[str, ...]) -> Column:
@@ -188,7 +189,7 @@ def stale_titles(library: DataFrame, titles: DataFrame, completed: DataFrame, as
               .groupBy("movie_id", "added_at")
               .agg(F.max("_last").alias("last_play"),
                    F.max(F.coalesce(F.col("community_rating") >= keep_rating, F.lit(False))).alias("_keep")))
-    as_of_ts = F.to_timestamp(F.lit(as_of))
+    as_of_ts = utc_instant(as_of)
     ref = F.coalesce("last_play", "added_at")
     idle_micros = F.unix_micros(as_of_ts) - F.unix_micros(ref)
     limit = days * 24 * 3600 * 1_000_000

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.config import LOCAL_PREFIX, VPN_PREFIX
+from reelhouse.functions.time import utc_date
 from reelhouse.functions.scans import label_runs
 
 MICROS_PER_DAY = 24 * 3600 * 1_000_000
@@ -153,7 +154,7 @@ def playback_loops(events: DataFrame, max_gap_minutes: int = 30, min_len: int =
     checkpoint_root(events.sparkSession)
     stops = (events.filter(F.col("event") == "PlaybackStop")
              .select("user_id", "item_id", "received_at", "event_id")
-             .withColumn("_day", F.to_date("received_at"))).checkpoint()
+             .withColumn("_day", utc_date("received_at"))).checkpoint()
     gap = max_gap_minutes * 60 * 1_000_000
 
     def breaks(prev, cur):

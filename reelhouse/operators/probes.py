@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.scans import label_runs
+from reelhouse.functions.time import utc_date
 
 
 def flag_runs(probes: DataFrame, flag: Column, value: Column | None = None) -> DataFrame:
@@ -17,7 +18,7 @@ def flag_runs(probes: DataFrame, flag: Column, value: Column | None = None) -> D
     rows = (probes.select("target", "ts", "probe_id", flag.alias("_flag"),
                           (value if value is not None else F.lit(None).cast("double")).alias("_value"))
             .filter(F.col("_flag").isNotNull())
-            .withColumn("_day", F.to_date("ts")))
+            .withColumn("_day", utc_date("ts")))
     runs = label_runs(rows, ["target"], "_day", ["ts", "probe_id"], ["_flag"],
                       lambda prev, cur: prev["_flag"] != cur["_flag"])
     return (runs.filter("_flag").groupBy("target", "run")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.functions.time import local_date, month_start, week_start
+
 
 def local_day(ts: Column, tz: str = "UTC") -> Column:
-    return F.to_date(F.from_utc_timestamp(ts, tz)) if tz != "UTC" else F.to_date(ts)
+    return local_date(ts, tz)
 
 
 def daily_decisions(decisions: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -51,7 +53,7 @@ def user_watch_patterns(plays: DataFrame, tz: str = "UTC") -> DataFrame:
     One grouping-sets aggregate: a single shuffle feeds all four levels.
     """
     df = plays.select("user_id", "item_id", "client", "play_method", "position_ticks",
-                      ((F.dayofweek(F.from_utc_timestamp("received_at", tz)) + 5) % 7 + 1).alias("weekday"))
+                      ((F.dayofweek(local_date("received_at", tz)) + 5) % 7 + 1).alias("weekday"))
     sets = [[F.col("user_id")], [F.col("user_id"), F.col("weekday")], [F.col("user_id"), F.col("client")],
             [F.col("user_id"), F.col("play_method")]]
     agg = df.groupingSets(sets, "user_id", "weekday", "client", "play_method").agg(
@@ -70,7 +72,7 @@ def weekly_download_summary(triggers: DataFrame, titles: DataFrame) -> DataFrame
     small however large the input.
     """
     weekly = (triggers.join(titles.select("item_id", "size_bytes"), "item_id", "left")
-              .groupBy(F.to_date(F.date_trunc("week", "received_at")).alias("week_start"))
+              .groupBy(week_start("received_at").alias("week_start"))
               .agg(F.count(F.lit(1)).alias("downloads"),
                    F.coalesce(F.sum(F.coalesce("size_bytes", F.lit(0))), F.lit(0)).cast("long").alias("bytes")))
     w = Window.orderBy("week_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -105,5 +107,5 @@ def approx_title_reach(completed: DataFrame, rsd: float = 0.01) -> DataFrame:
     Sketches merge in the partial aggregate, so the shuffle carries a
     fixed-size register set per (title, month) and task, not user ids.
     """
-    return (completed.groupBy("item_id", F.to_date(F.date_trunc("month", "received_at")).alias("month"))
+    return (completed.groupBy("item_id", month_start("received_at").alias("month"))
             .agg(F.approx_count_distinct("user_id", rsd).alias("viewers")))

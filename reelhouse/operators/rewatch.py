@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.functions.time import utc_instant
+
 HORIZON = "INTERVAL 90 DAYS"
 FEATURES = ["pair_events", "pair_stops", "user_plays", "user_rewatch_rate", "user_recent", "title_plays",
             "title_rewatch_rate", "rating", "year", "is_family", "rare", "is_tracked"]
@@ -83,7 +85,7 @@ def rewatch_dataset(completed: DataFrame, events: DataFrame, titles: DataFrame,
     default: older windows see a shorter history than scoring rows do, so their
     feature values drift from those the model is applied to.
     """
-    cut = F.to_timestamp(F.lit(cutoff))
+    cut = utc_instant(cutoff)
     firsts = first_plays(completed)
     end = completed.agg(F.max("received_at").alias("_end"))
     attrs = title_attributes(titles)

@@ -9,8 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC calendar days, adaptive execution (runtime
-# coalescing, broadcast switching and skew-join splitting), and Arrow for the
-# few pandas-backed steps.
+# coalescing, broadcast switching and skew-join splitting), Arrow for the few
+# pandas-backed steps, and a disk-backed state store for the streams.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +18,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Stream state (play histories, seen event ids) lives in RocksDB on local
+    # disk with changelog checkpoints, not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

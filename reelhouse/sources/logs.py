@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelhouse.functions.time import utc_date, utc_stamp
 from reelhouse.session import local_path
 
 LINE = r"^(\d{4}-\d{2}-\d{2})?(?: \d{2}:\d{2}:\d{2})? ?(.*)$"
@@ -63,8 +64,8 @@ def write_decision_logs(decisions: DataFrame, folder: str) -> DataFrame:
     """
     rows = decisions.select(
         "event_id", "received_at", "item_id", "watch_count", "download", "reason",
-        F.date_format("received_at", "yyyy-MM-dd").alias("day"),
-        F.date_format("received_at", "yyyy-MM-dd HH:mm:ss").alias("stamp"))
+        utc_date("received_at").cast("string").alias("day"),
+        utc_stamp("received_at").alias("stamp"))
     ordered = rows.repartition("day").sortWithinPartitions("day", "received_at", "event_id")
     return ordered.mapInPandas(_write_days(local_path(folder)), "day string, file string, decisions long")
 

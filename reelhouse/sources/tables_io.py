@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from reelhouse.functions.time import utc_date
+
 
 def write_by_day(df: DataFrame, path: str, ts_col: str, day_col: str = "day") -> None:
     """Write ``df`` partitioned by the UTC day of ``ts_col``, replacing only those days."""
-    (df.withColumn(day_col, F.to_date(ts_col))
+    (df.withColumn(day_col, utc_date(ts_col))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_col).parquet(path))
 
@@ -35,7 +37,7 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str, ts_
     and the days are overwritten together. Loading a batch twice, or batches
     in any order, gives the same table.
     """
-    incoming = (batch.dropDuplicates([key]).withColumn(day_col, F.to_date(ts_col))
+    incoming = (batch.dropDuplicates([key]).withColumn(day_col, utc_date(ts_col))
                 .withColumn("_prio", F.lit(0)))
     existing = read_if_exists(spark, path)
     if existing is not None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.operators import dns as N
+from reelhouse.functions.time import utc_date
 
 QUERY_SCHEMA = T.StructType([
     T.StructField("query_id", T.LongType()), T.StructField("ts", T.TimestampType()),
@@ -27,7 +28,7 @@ def run_verdicts(spark: SparkSession, source_dir: str, blocklist: DataFrame, rew
 
     def write(batch: DataFrame, batch_id: int) -> None:
         v = N.dns_verdicts(batch, bl, rw).select("query_id", "ts", "verdict", "answer")
-        (v.withColumn("day", F.to_date("ts")).withColumn("batch_id", F.lit(batch_id))
+        (v.withColumn("day", utc_date("ts")).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}"))
 
     stream = spark.readStream.schema(QUERY_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
