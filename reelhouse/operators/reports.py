@@ -101,11 +101,13 @@ def ranked(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(w))
 
 
-def approx_title_reach(completed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_title_reach(completed: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct viewers per title and UTC month (HyperLogLog++ sketches).
 
     Sketches merge in the partial aggregate, so the shuffle carries a
-    fixed-size register set per (title, month) and task, not user ids.
+    fixed-size register set per (title, month) and task, not user ids. At
+    rsd 0.02 a sketch has 4,096 registers (about 3 KB): a standard error near
+    1.6%, so about 95% of estimates fall within 3.2% of the exact count.
     """
     return (completed.groupBy("item_id", month_start("received_at").alias("month"))
             .agg(F.approx_count_distinct("user_id", rsd).alias("viewers")))
