@@ -111,3 +111,31 @@ def top_blocked_domains(verdicts: DataFrame, k: int = 10) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("blocked"), F.count_distinct("client_ip").alias("clients")))
     return ranked(per_rule, [F.col("blocked").desc(), F.col("rule").asc()], k).select(
         "rank", "rule", "blocked", "clients")
+
+
+def match_range_table(rows: DataFrame, key: str, ip_col: str, ranges: DataFrame, max_prefixes: int = 33) -> DataFrame:
+    """Add ``range``: the longest matching CIDR from a table of ranges (column ``cidr``), or null.
+
+    ``key`` must identify a row of ``rows`` (the matches are joined back on it).
+
+    For a range table of any size: each address is keyed by its masked value
+    at every prefix length used in the table (at most 33 of them) and
+    equi-joined, so there is no nested-loop range join; the longest match per
+    row wins. The prefix lengths are a bounded list read from the table.
+    """
+    cidr = F.col("cidr")
+    net = ipv4_to_long(F.split(cidr, "/").getItem(0))
+    plen = F.split(cidr, "/").getItem(1).try_cast("int")
+    table = (ranges.select("cidr", net.alias("_net"), plen.alias("_p"))
+             .filter(F.col("_net").isNotNull() & F.col("_p").between(0, 32))
+             .select("cidr", "_p", F.expr("shiftright(_net, 32 - _p)").alias("_key")))
+    prefixes = sorted(r["_p"] for r in table.select("_p").distinct().limit(max_prefixes + 1).collect())
+    if len(prefixes) > max_prefixes:
+        raise ValueError("more prefix lengths than an IPv4 range can have")
+    keyed = rows.withColumn("_ip", ipv4_to_long(F.col(ip_col)))
+    lengths = [F.lit(p) for p in prefixes] or [F.lit(None).cast("int")]
+    probes = keyed.select(F.col(key).alias("_row"), "_ip", F.explode(F.array(*lengths)).alias("_p"))
+    probes = probes.filter(F.col("_ip").isNotNull()).withColumn("_key", F.expr("shiftright(_ip, 32 - _p)"))
+    best = (probes.join(table, ["_p", "_key"]).groupBy("_row")
+            .agg(F.max(F.struct("_p", "cidr")).alias("_b")).select("_row", F.col("_b.cidr").alias("range")))
+    return keyed.join(best.withColumnRenamed("_row", key), key, "left").drop("_ip")

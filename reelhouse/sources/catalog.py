@@ -54,3 +54,41 @@ def load_api_dump(spark: SparkSession, path: str, user_data_path: str) -> DataFr
     titles, user_data = split_catalog(read_api_dump(spark, path))
     user_data.write.mode("overwrite").parquet(user_data_path)
     return titles
+
+
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("UserId", T.StringType()),
+    T.StructField("ItemId", T.StringType()),
+    T.StructField("Items", T.ArrayType(T.StructType([
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("playDuration", T.LongType()),
+        T.StructField("percentWatched", T.DoubleType()),
+    ]))),
+])
+LIBRARY_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("tmdbId", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("hasFile", T.BooleanType()),
+    T.StructField("tags", T.ArrayType(T.IntegerType())),
+])
+
+
+def read_history_dump(spark: SparkSession, path: str) -> DataFrame:
+    """Play-history responses (one per user and item) as (user_id, item_id, ts, play_duration_ms, pct_watched)."""
+    docs = (spark.read.schema(HISTORY_SCHEMA).option("multiLine", True).option("recursiveFileLookup", True)
+            .json(path))
+    return docs.select(F.col("UserId").alias("user_id"), F.col("ItemId").alias("item_id"),
+                       F.explode("Items").alias("h")).select(
+        "user_id", "item_id", F.col("h.timestamp").alias("ts"), F.col("h.playDuration").alias("play_duration_ms"),
+        F.col("h.percentWatched").alias("pct_watched"))
+
+
+def read_library_dump(spark: SparkSession, path: str) -> DataFrame:
+    """The download manager's movie list (a JSON array per file) as a typed library table."""
+    rows = (spark.read.schema(LIBRARY_SCHEMA).option("multiLine", True).option("recursiveFileLookup", True)
+            .json(path))
+    return rows.select(F.col("id").alias("movie_id"), "title", "year", F.col("tmdbId").alias("tmdb_id"), "path",
+                       F.col("hasFile").alias("has_file"), "tags")
