@@ -30,13 +30,17 @@ COUNTS_SCHEMA = ("user_id string, item_id string, event_id string, t bigint, is_
                  "watch_count bigint, prev_watch_count bigint, revision int")
 
 
-def _count_plays(span: int | None):
+def _count_plays(span: int | None, keep: int | None = None):
+    """State update per (user, title): count new plays, raise the counts of stored plays.
+
+    A stored play's count grows by the number of new plays inside its window,
+    so counts only rise; a new play is counted against every play the state
+    holds. The state keeps (time, id, tracked, revision, count) per play.
+    """
     def update(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         user_id, item_id = key
         if state.exists:
-            t, ids, tracked, revs, counts = state.get
-            t, ids, tracked = list(t), list(ids), list(tracked)
-            revs, counts = list(revs), list(counts)
+            t, ids, tracked, revs, counts = (list(x) for x in state.get)
         else:
             t, ids, tracked, revs, counts = [], [], [], [], []
         seen = set(ids)
@@ -44,28 +48,29 @@ def _count_plays(span: int | None):
         fresh = fresh[~fresh["event_id"].isin(seen)].drop_duplicates("event_id")
         if fresh.empty:
             return
-        old_n = len(t)
-        t += fresh["t"].tolist()
-        ids += fresh["event_id"].tolist()
-        tracked += fresh["is_tracked"].tolist()
-        revs += [-1] * len(fresh)
-        counts += [0] * len(fresh)
-        order = np.lexsort((np.array(ids, dtype=object), np.array(t, dtype=np.int64)))
-        ta = np.array(t, dtype=np.int64)[order]
-        hi = np.searchsorted(ta, ta, side="right")
-        lo = np.searchsorted(ta, ta - span, side="left") if span is not None else np.zeros_like(hi)
-        new_counts = (hi - lo).astype(np.int64)
+        ft = np.sort(fresh["t"].to_numpy(dtype=np.int64))
         out = []
-        t2, ids2, tr2, rv2, ct2 = [], [], [], [], []
-        for pos, idx in enumerate(order):
-            prev = counts[idx] if idx < old_n else None
-            rev = revs[idx]
-            c = int(new_counts[pos])
-            if idx >= old_n or c != prev:
-                rev += 1
-                out.append((user_id, item_id, ids[idx], t[idx], tracked[idx], c, prev, rev))
-            t2.append(t[idx]); ids2.append(ids[idx]); tr2.append(tracked[idx]); rv2.append(rev); ct2.append(c)
-        state.update((t2, ids2, tr2, rv2, ct2))
+        old = np.array(t, dtype=np.int64)
+        if len(old):
+            lo = np.searchsorted(ft, old - span, side="left") if span is not None else np.zeros(len(old), dtype=np.int64)
+            inc = np.searchsorted(ft, old, side="right") - lo
+            for i in np.nonzero(inc > 0)[0]:
+                counts[i] += int(inc[i])
+                revs[i] += 1
+                out.append((user_id, item_id, ids[i], t[i], tracked[i], counts[i], counts[i] - int(inc[i]), revs[i]))
+        all_t = np.sort(np.concatenate([old, ft]))
+        for et, eid, etr in zip(fresh["t"].tolist(), fresh["event_id"].tolist(), fresh["is_tracked"].tolist()):
+            hi = np.searchsorted(all_t, et, side="right")
+            lo = np.searchsorted(all_t, et - span, side="left") if span is not None else 0
+            c = int(hi - lo)
+            t.append(et); ids.append(eid); tracked.append(etr); revs.append(0); counts.append(c)
+            out.append((user_id, item_id, eid, et, etr, c, None, 0))
+        if keep is not None:
+            horizon = max(t) - keep
+            kept = [i for i, ti in enumerate(t) if ti >= horizon]
+            t, ids, tracked = [t[i] for i in kept], [ids[i] for i in kept], [tracked[i] for i in kept]
+            revs, counts = [revs[i] for i in kept], [counts[i] for i in kept]
+        state.update((t, ids, tracked, revs, counts))
         yield pd.DataFrame(out, columns=["user_id", "item_id", "event_id", "t", "is_tracked",
                                          "watch_count", "prev_watch_count", "revision"])
     return update
@@ -77,19 +82,27 @@ def read_delivery_stream(spark: SparkSession, source_dir: str, files_per_batch:
             .parquet(source_dir))
 
 
-def decision_stream(deliveries: DataFrame, titles: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def decision_stream(deliveries: DataFrame, titles: DataFrame, policy: Policy = DEFAULT_POLICY,
+                    retention_days: int | None = None) -> DataFrame:
     """Revisioned decisions (with ``prev_download``) from a stream of deliveries.
 
     Redelivered copies are dropped on event id before anything else, so the
     copy that arrives first is the one decided; the per-pair state also
     ignores ids it has already counted.
+
+    With ``retention_days``, a pair's state keeps only plays within the window
+    plus that many days of its newest play, which bounds the state; a play or
+    redelivered copy arriving later than that is then treated as new. Without
+    it every completed play stays in the state, which is exact however late
+    data arrives.
     """
     parsed = S.parse_deliveries(deliveries).filter(F.col("reason").isNull()).dropDuplicates(["event_id"])
     done = P.tag_tracked(P.completed_plays(parsed, policy.min_pct, policy.inclusive), policy.tracked_users)
     keyed = done.select("user_id", "item_id", "event_id", F.unix_micros("received_at").alias("t"), "is_tracked")
     span = policy.window_days * MICROS_PER_DAY if policy.window_days is not None else None
+    keep = (span + retention_days * MICROS_PER_DAY) if (span is not None and retention_days is not None) else None
     counted = keyed.groupBy("user_id", "item_id").applyInPandasWithState(
-        _count_plays(span), COUNTS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        _count_plays(span, keep), COUNTS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     enriched = P.enrich_plays(counted.withColumn("received_at", F.timestamp_micros("t")),
                               D.title_features(titles, policy), D.FEATURE_COLUMNS)
     download, code, reason = D.decision_expr(policy)
@@ -112,10 +125,11 @@ OUTPUT_COLUMNS = ["event_id", "received_at", "user_id", "item_id", "is_tracked",
 
 def start_decisions(spark: SparkSession, source_dir: str, titles: DataFrame, out_dir: str,
                     checkpoint_dir: str, quarantine_dir: str | None = None, files_per_batch: int = 1,
-                    available_now: bool = True, policy: Policy = DEFAULT_POLICY) -> list:
+                    available_now: bool = True, policy: Policy = DEFAULT_POLICY,
+                    retention_days: int | None = None) -> list:
     """Start the decision query (and the quarantine query) and return their handles."""
     stream = read_delivery_stream(spark, source_dir, files_per_batch)
-    decisions = decision_stream(stream, titles, policy).select(*OUTPUT_COLUMNS, "prev_download")
+    decisions = decision_stream(stream, titles, policy, retention_days).select(*OUTPUT_COLUMNS, "prev_download")
     writer = (decisions.writeStream.format("parquet").option("path", out_dir)
               .option("checkpointLocation", f"{checkpoint_dir}/decisions").outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="2 seconds")
@@ -139,9 +153,10 @@ def latest_revisions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_decisions(spark: SparkSession, source_dir: str, titles: DataFrame, out_dir: str,
-                  checkpoint_dir: str, quarantine_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                  checkpoint_dir: str, quarantine_dir: str | None = None, files_per_batch: int = 1,
+                  retention_days: int | None = None) -> DataFrame:
     """Process everything available, then return the final decision per event."""
     for h in start_decisions(spark, source_dir, titles, out_dir, checkpoint_dir, quarantine_dir,
-                             files_per_batch, available_now=True):
+                             files_per_batch, available_now=True, retention_days=retention_days):
         h.awaitTermination()
     return latest_revisions(spark, out_dir)
