@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.stats import pct, wilson_lower_bound
@@ -118,3 +118,26 @@ def verify_conversions(conv: DataFrame, lo: int = 90, hi: int = 105) -> DataFram
     failed = F.array_compact(F.array(*[F.when(~F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in checks]))
     return conv.select("conversion_id", (F.size(failed) == 0).alias("may_delete"),
                        failed.alias("failed_checks"))
+
+
+def error_kind(message: Column) -> Column:
+    """The kind of a converter error: the text before any captured ' | stderr' tail, numbers as '#'."""
+    head = F.substring_index(message, " | ", 1)
+    return strip_ws(F.regexp_replace(head, r"[0-9]+", "#"))
+
+
+def error_breakdown(conv: DataFrame) -> DataFrame:
+    """Failed conversions per kind of error: count, groups affected, share of failures, first and last seen.
+
+    The long captured encoder output is cut off before grouping, so the
+    shuffle carries short keys, and a failure without a message is its own kind.
+    """
+    failed = conv.filter(~F.col("succeeded")).select(
+        F.coalesce(error_kind(F.col("error_message")), F.lit("(no message)")).alias("error_kind"),
+        "release_group", "timestamp")
+    per_kind = failed.groupBy("error_kind").agg(
+        F.count(F.lit(1)).alias("failures"), F.count_distinct("release_group").alias("release_groups"),
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    total = F.sum("failures").over(Window.partitionBy())
+    return per_kind.withColumn("share_pct", F.round(100.0 * F.col("failures") / total, 2)).select(
+        "error_kind", "failures", "release_groups", "share_pct", "first_seen", "last_seen")

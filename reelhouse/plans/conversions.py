@@ -59,3 +59,7 @@ def plan_conversions(spark: SparkSession, root: str) -> DataFrame:
 
 def verify_conversions(spark: SparkSession, root: str) -> DataFrame:
     return C.verify_conversions(conversions(spark, root))
+
+
+def conversion_error_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return C.error_breakdown(conversions(spark, root))

@@ -63,3 +63,11 @@ SELECT release_group, files, score,
             ELSE 'neutral' END AS label,
        dense_rank() OVER (ORDER BY score DESC) AS rank FROM s"""
 ORACLE["recommend_release_groups"] = RECOMMEND_RELEASE_GROUPS
+
+CONVERSION_ERROR_BREAKDOWN = CONV + """
+, f AS (SELECT coalesce(trim(regexp_replace(split_part(error_message, ' | ', 1), '[0-9]+', '#', 'g')), '(no message)')
+               AS error_kind, release_group, timestamp FROM c WHERE NOT succeeded)
+SELECT error_kind, count(*) AS failures, count(DISTINCT release_group) AS release_groups,
+       round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS share_pct, min(timestamp) AS first_seen,
+       max(timestamp) AS last_seen FROM f GROUP BY 1"""
+ORACLE["conversion_error_breakdown"] = CONVERSION_ERROR_BREAKDOWN
