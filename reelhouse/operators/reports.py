@@ -111,3 +111,21 @@ def approx_title_reach(completed: DataFrame, rsd: float = 0.02) -> DataFrame:
     """
     return (completed.groupBy("item_id", month_start("received_at").alias("month"))
             .agg(F.approx_count_distinct("user_id", rsd).alias("viewers")))
+
+
+def delivery_latency(events: DataFrame, target_s: float = 5.0, accuracy: int = 10_000) -> DataFrame:
+    """How fast play events land, per UTC day of the event: the part of the decision delay
+    spent before the event reaches the table.
+
+    ``events`` are distinct valid events with ``received_at`` and ``first_ingested_at``.
+    Percentiles come from bounded sketches (``percentile_approx`` with ``accuracy``), so a
+    busy day is summarized without gathering its delays in one place.
+    """
+    delay = ((F.unix_micros("first_ingested_at") - F.unix_micros("received_at")) / 1e6).alias("_delay")
+    rows = events.select(local_date("received_at").alias("day"), delay)
+    return rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.round(100.0 * F.count_if(F.col("_delay") <= target_s) / F.count(F.lit(1)), 2).alias("within_target_pct"),
+        F.percentile_approx("_delay", 0.5, accuracy).alias("p50_s"),
+        F.percentile_approx("_delay", 0.95, accuracy).alias("p95_s"),
+        F.max("_delay").alias("max_s"))

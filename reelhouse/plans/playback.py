@@ -239,3 +239,8 @@ def write_events(spark: SparkSession, root: str, table_path: str, quarantine_pat
     from reelhouse.sources.tables_io import write_by_day
     write_by_day(events(spark, root), table_path, "received_at")
     write_by_day(playback_quarantine(spark, root), quarantine_path, "ingested_at")
+
+
+def delivery_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: events, share landing within 5 s, and delay percentiles."""
+    return R.delivery_latency(events(spark, root))

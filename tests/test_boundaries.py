@@ -224,3 +224,22 @@ def test_history_and_library_dumps(spark, tmp_path):
          "hasFile": True, "tags": [], "extra": "ignored"}], indent=2))
     m = CAT.read_library_dump(spark, str(lib)).collect()[0]
     assert (m.movie_id, m.has_file, m.tags) == (85, True, [])
+
+
+def test_delivery_latency_against_exact(spark, sf):
+    from reelhouse.plans import playback
+    got = {r.day: r for r in playback.delivery_latency(spark, sf).collect()}
+    ev = playback.events(spark, sf).select("received_at", "first_ingested_at").collect()
+    per_day = {}
+    for r in ev:
+        per_day.setdefault(r.received_at.date(), []).append((r.first_ingested_at - r.received_at).total_seconds())
+    assert set(got) == set(per_day)
+    for day, delays in per_day.items():
+        g, d = got[day], sorted(delays)
+        assert g.events == len(d)
+        assert g.within_target_pct == round(100.0 * sum(x <= 5.0 for x in d) / len(d), 2)
+        assert abs(g.max_s - d[-1]) < 1e-6
+        for q, v in ((0.5, g.p50_s), (0.95, g.p95_s)):
+            rank = sum(x <= v for x in d) / len(d)
+            assert v in [round(x, 6) for x in d] or any(abs(v - x) < 1e-6 for x in d)
+            assert abs(rank - q) <= 1.0 / len(d) + 0.01 or len(d) < 3
