@@ -23,7 +23,9 @@ def spread(df: DataFrame) -> DataFrame:
     rebalanced round-robin. With many input splits, as on a cluster, the scan
     is returned unchanged and nothing is shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access: keep the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
