@@ -185,7 +185,7 @@ def stale_titles(library: DataFrame, titles: DataFrame, completed: DataFrame, as
     per_title = (title_keys(titles).filter(F.col("_year").isNotNull())
                  .join(titles.select("item_id", "community_rating"), "item_id")
                  .join(last, "item_id", "left"))
-    judged = (local.join(per_title, ["_key", "_year"], "left")
+    per_movie = (local.join(per_title, ["_key", "_year"], "left")
               .groupBy("movie_id", "added_at")
               .agg(F.max("_last").alias("last_play"),
                    F.max(F.coalesce(F.col("community_rating") >= keep_rating, F.lit(False))).alias("_keep")))
@@ -193,7 +193,7 @@ def stale_titles(library: DataFrame, titles: DataFrame, completed: DataFrame, as
     ref = F.coalesce("last_play", "added_at")
     idle_micros = F.unix_micros(as_of_ts) - F.unix_micros(ref)
     limit = days * 24 * 3600 * 1_000_000
-    return (judged.filter((idle_micros >= limit) & ~F.col("_keep"))
+    return (per_movie.filter((idle_micros >= limit) & ~F.col("_keep"))
             .select("movie_id", "last_play",
                     F.floor(idle_micros / F.lit(86_400_000_000)).cast("int").alias("idle_days")))
 
