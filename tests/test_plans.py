@@ -30,3 +30,19 @@ def test_scan_reads_only_needed_columns(spark, sf):
 def test_threshold_grid_is_broadcast(spark, sf):
     plan = _plan(playback.threshold_sweep(spark, sf))
     assert "BroadcastNestedLoopJoin" in plan and "CartesianProduct" not in plan
+
+
+def _scans(plan: str, table: str) -> int:
+    return plan.count(f"/{table}.parquet]")
+
+
+@pytest.mark.parametrize("job,table,most", [
+    (playback.download_decisions, "playback_events", 1),
+    (playback.resolve_watch_counts, "playback_events", 1),
+    (playback.never_rewatched, "playback_events", 1),
+    (network.dns_verdicts, "dns_queries", 2),
+    (network.top_blocked_domains, "dns_queries", 2),
+])
+def test_large_tables_are_read_at_most_as_planned(spark, sf, job, table, most):
+    plan = _plan(job(spark, sf))
+    assert 1 <= _scans(plan, table) <= most
