@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators import plays as P
@@ -83,13 +84,77 @@ def sessions(events: DataFrame, gap: str = "30 minutes", min_pct: int = 90) -> D
                     "max_position_ticks", "completed"))
 
 
+def final_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Sessions as they stand at the end of the updates.
+
+    The newest update of each (user, title, start) is kept. When a late event
+    bridged two sessions, the merged session was written under the earlier
+    start and the later session's old row is stale; sessions of one pair never
+    overlap, so a row starting inside an earlier session is dropped.
+    """
+    latest = latest_by_key(spark, out_dir, ["user_id", "item_id", "session_start"])
+    w = (Window.partitionBy("user_id", "item_id").orderBy("session_start")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    return (latest.withColumn("_reach", F.max("session_end").over(w))
+            .filter(F.col("_reach").isNull() | (F.col("session_start") > F.col("_reach")))
+            .drop("_reach"))
+
+
+SESSION_STATE = ("starts array<bigint>, ends array<bigint>, events array<bigint>, "
+                 "maxpos array<bigint>, done array<boolean>")
+SESSION_OUT = ("user_id string, item_id string, session_start bigint, session_end bigint, events bigint, "
+               "max_position_ticks bigint, completed boolean")
+
+
+def _merge_sessions(gap_micros: int):
+    """Per (user, title): fold new events into sessions, merging any that an event bridges."""
+    def update(key, pdfs, state):
+        user_id, item_id = key
+        if state.exists:
+            sessions = [list(x) for x in zip(*state.get)]
+        else:
+            sessions = []
+        touched = set()
+        rows = pd.concat(list(pdfs), ignore_index=True).sort_values("t")
+        for t, pos, done in zip(rows["t"].tolist(), rows["pos"].tolist(), rows["done"].tolist()):
+            pos = None if pos is None or pd.isna(pos) else int(pos)
+            near = [x for x in sessions if x[0] - gap_micros < t < x[1] + gap_micros]
+            merged = [min([t] + [x[0] for x in near]), max([t] + [x[1] for x in near]),
+                      1 + sum(x[2] for x in near),
+                      max([p for p in [pos] + [x[3] for x in near] if p is not None], default=None),
+                      bool(done) or any(x[4] for x in near)]
+            sessions = [x for x in sessions if x not in near] + [merged]
+            touched = {k for k in touched if any(k == x[0] for x in sessions)} | {merged[0]}
+        sessions.sort(key=lambda x: x[0])
+        state.update(tuple(list(col) for col in zip(*sessions)) if sessions else ([], [], [], [], []))
+        out = [(user_id, item_id, *x) for x in sessions if x[0] in touched]
+        if out:
+            yield pd.DataFrame(out, columns=["user_id", "item_id", "session_start", "session_end", "events",
+                                             "max_position_ticks", "completed"])
+    return update
+
+
 def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                 gap: str = "30 minutes", max_lateness: str = "3650 days", files_per_batch: int = 1) -> DataFrame:
-    """Sessions as a stream in append mode: each session is written once, when closed by the watermark."""
+                 gap_minutes: int = 30, files_per_batch: int = 1) -> DataFrame:
+    """Sessions as a stream; returns the sessions after everything available.
+
+    Per (user, title) the open sessions are state; every event is folded in
+    (a late event may extend or bridge sessions) and the touched sessions are
+    written under the micro-batch id, so a replay overwrites itself.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
     stream = (spark.readStream.schema(S.DELIVERY_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
-    valid = valid_stream(stream, max_lateness)
-    q = (sessions(valid, gap).writeStream.format("parquet").option("path", out_dir)
-         .option("checkpointLocation", checkpoint_dir).outputMode("append").trigger(availableNow=True).start())
+    evs = (valid_stream(stream).filter(F.col("event").isin("PlaybackStart", "PlaybackProgress", "PlaybackStop"))
+           .select("user_id", "item_id", F.unix_micros("received_at").alias("t"),
+                   F.col("position_ticks").alias("pos"), P.is_completed().alias("done")))
+    merged = evs.groupBy("user_id", "item_id").applyInPandasWithState(
+        _merge_sessions(gap_minutes * 60 * 1_000_000), SESSION_OUT, SESSION_STATE, "append",
+        GroupStateTimeout.NoTimeout)
+    q = (merged.writeStream.outputMode("append").foreachBatch(_upsert_batches(out_dir))
+         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(out_dir)
+    final = final_sessions(spark, out_dir)
+    return final.select("user_id", "item_id", F.timestamp_micros("session_start").alias("session_start"),
+                        F.timestamp_micros("session_end").alias("session_end"), "events", "max_position_ticks",
+                        "completed")
