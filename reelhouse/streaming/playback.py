@@ -106,7 +106,7 @@ SESSION_OUT = ("user_id string, item_id string, session_start bigint, session_en
                "max_position_ticks bigint, completed boolean")
 
 
-def _merge_sessions(gap_micros: int):
+def _merge_sessions(gap_micros: int, keep_micros: int | None = None):
     """Per (user, title): fold new events into sessions, merging any that an event bridges."""
     def update(key, pdfs, state):
         user_id, item_id = key
@@ -126,8 +126,11 @@ def _merge_sessions(gap_micros: int):
             sessions = [x for x in sessions if x not in near] + [merged]
             touched = {k for k in touched if any(k == x[0] for x in sessions)} | {merged[0]}
         sessions.sort(key=lambda x: x[0])
-        state.update(tuple(list(col) for col in zip(*sessions)) if sessions else ([], [], [], [], []))
         out = [(user_id, item_id, *x) for x in sessions if x[0] in touched]
+        if keep_micros is not None and sessions:
+            newest = max(x[1] for x in sessions)
+            sessions = [x for x in sessions if x[1] >= newest - keep_micros]
+        state.update(tuple(list(col) for col in zip(*sessions)) if sessions else ([], [], [], [], []))
         if out:
             yield pd.DataFrame(out, columns=["user_id", "item_id", "session_start", "session_end", "events",
                                              "max_position_ticks", "completed"])
@@ -135,12 +138,15 @@ def _merge_sessions(gap_micros: int):
 
 
 def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                 gap_minutes: int = 30, files_per_batch: int = 1) -> DataFrame:
+                 gap_minutes: int = 30, files_per_batch: int = 1, retention_days: int | None = None) -> DataFrame:
     """Sessions as a stream; returns the sessions after everything available.
 
     Per (user, title) the open sessions are state; every event is folded in
     (a late event may extend or bridge sessions) and the touched sessions are
-    written under the micro-batch id, so a replay overwrites itself.
+    written under the micro-batch id, so a replay overwrites itself. With
+    ``retention_days``, sessions that ended that long before the pair's newest
+    one leave the state (they were written when last touched); an event later
+    than that starts a new session.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
     stream = (spark.readStream.schema(S.DELIVERY_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
@@ -149,7 +155,8 @@ def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_
            .select("user_id", "item_id", F.unix_micros("received_at").alias("t"),
                    F.col("position_ticks").alias("pos"), P.is_completed().alias("done")))
     merged = evs.groupBy("user_id", "item_id").applyInPandasWithState(
-        _merge_sessions(gap_minutes * 60 * 1_000_000), SESSION_OUT, SESSION_STATE, "append",
+        _merge_sessions(gap_minutes * 60 * 1_000_000,
+                        retention_days * 86_400_000_000 if retention_days is not None else None), SESSION_OUT, SESSION_STATE, "append",
         GroupStateTimeout.NoTimeout)
     q = (merged.writeStream.outputMode("append").foreachBatch(_upsert_batches(out_dir))
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
