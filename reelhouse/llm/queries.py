@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelhouse.llm import bpe, discriminant, outliers, packing, urls
+from reelhouse.llm import bpe, discriminant, outliers, packing, passages, suffixes, urls
 from reelhouse.tables import read_table
 
 
@@ -40,3 +41,15 @@ def quality_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document."""
     return discriminant.classify_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels")).select(
         "doc_id", "held_out", "score", "predicted")
+
+
+def substring_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document after removing 13-word windows that an earlier document has."""
+    kept = passages.remove_repeated_words(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def suffix_array_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document after removing 50-byte strings that an earlier document has."""
+    kept = suffixes.remove_repeated_bytes(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
