@@ -95,15 +95,14 @@ def remove_repeated_words(docs: DataFrame, width: int = 13) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for raw, spans in zip(batch.column("_raw"), batch.column("_spans")):
+            for raw, spans in zip(batch.column("raw"), batch.column("spans")):
                 words = (raw.as_py() or b"").split()
                 gone = covered(spans.as_py(), width, len(words)) if spans.is_valid else None
                 kept = words if gone is None else [w for w, g in zip(words, gone.tolist()) if not g]
                 out.append((len(words), len(words) - len(kept), b" ".join(kept)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([o[0] for o in out], pa.int64()), pa.array([o[1] for o in out], pa.int64()),
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array([o[0] for o in out], pa.int64()), pa.array([o[1] for o in out], pa.int64()),
                                               pa.array([o[2] for o in out], pa.binary())], names=["doc_id", "n_words", "n_removed", "kept_text"])
-    rows = with_spans(docs.select("doc_id", "text"), repeated_spans(docs, cut_words(width), sort_windows(width)))
+    rows = with_spans(docs, F.col("doc_id"), repeated_spans(docs, cut_words(width), sort_windows(width)))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (rows.select("doc_id", F.col("text").cast("binary").alias("_raw"), "_spans")
-            .mapInArrow(apply, f"doc_id {kind}, n_words long, n_removed long, kept_text binary")
+    return (rows.mapInArrow(apply, f"doc_id {kind}, n_words long, n_removed long, kept_text binary")
             .withColumn("kept_text", F.col("kept_text").cast("string")))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import bpe, discriminant, outliers, packing, passages, suffixes, urls
+from reelhouse.llm import bpe, discriminant, jaccard, outliers, packing, passages, pitman_yor, suffixes, urls, vectors
 from reelhouse.tables import read_table
 
 
@@ -53,3 +53,18 @@ def suffix_array_dedup(spark: SparkSession, root: str) -> DataFrame:
     """What stays of every document after removing 50-byte strings that an earlier document has."""
     kept = suffixes.remove_repeated_bytes(read_table(spark, root, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_near_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of nearly equal vectors within each label."""
+    return vectors.near_duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
+def ngram_jaccard_join(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share most of their word 5-grams."""
+    return jaccard.similar_documents(read_table(spark, root, "documents")).select("doc_id", "class_id", "n_links", "kept")
+
+
+def lm_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a model of the corpus."""
+    return pitman_yor.score_texts(read_table(spark, root, "documents"))

@@ -26,10 +26,16 @@ def with_row_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.withColumns({"_id": order_id(id_col), "_hash": F.xxhash64(F.col(text_col))})
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns as one struct, so that no column can clash with those an operator adds."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose key is in ``kept`` (columns ``_id`` and ``_hash``), columns unchanged."""
     keys = kept.select("_id", "_hash").distinct()
-    return with_row_key(docs).join(keys, ["_id", "_hash"], "left_semi").select(*[f"`{c}`" for c in docs.columns])
+    keyed = docs.select(whole_row(docs).alias("row"), order_id("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
+    return keyed.join(keys, ["_id", "_hash"], "left_semi").select("row.*")
 
 
 def pack(*arrays: np.ndarray) -> bytes:

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.rows import pack, unpack, with_row_key
+from reelhouse.llm.rows import order_id, pack, unpack, with_row_key
 
 #: No UTF-8 text holds this byte, so it ends each text and each packed string.
 END = 255
@@ -187,10 +187,11 @@ def spans_of(valid: np.ndarray, run: np.ndarray, start: np.ndarray) -> tuple[np.
     return run[a], a - start[run[a]], b - start[run[a]]
 
 
-def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``docs`` with ``_spans``, the array of (first, last) found for each row, or null."""
-    found = spans.groupBy("_id", "_hash").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("_spans"))
-    return with_row_key(docs).join(found, ["_id", "_hash"], "left").select(*[f"`{c}`" for c in docs.columns], "_spans")
+def with_spans(docs: DataFrame, carry: Column, spans: DataFrame) -> DataFrame:
+    """(row, raw, spans) for each row: what ``carry`` takes along, the text's bytes, and the (first, last) found, or null."""
+    found = spans.groupBy("_id", "_hash").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans"))
+    rows = docs.select(carry.alias("row"), F.col("text").cast("binary").alias("raw"), order_id("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
+    return rows.join(found, ["_id", "_hash"], "left").select("row", "raw", "spans")
 
 
 def covered(spans: list[dict] | None, width: int, size: int) -> np.ndarray:
