@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.links import allowed_pairs, block_pairs, by_group, forest
-from reelhouse.llm.passages import grams, word_hashes, words_of
+from reelhouse.llm.passages import grams, words_of
 from reelhouse.llm.rows import NO_ID, order_id
+from reelhouse.llm.superkmers import range_hashes
 from reelhouse.operators.similarity import connected_components
 from reelhouse.session import checkpoint_root
 
@@ -30,7 +31,7 @@ def shingles(raw: bytes, width: int) -> np.ndarray:
     """Distinct hashes of the text's word n-grams; a shorter text is one n-gram, an empty one has none."""
     text = np.frombuffer(raw, np.uint8)
     starts, ends = words_of(text)
-    return np.unique(grams(word_hashes(text, starts, ends, 0), min(width, len(starts)))) if len(starts) else np.zeros(0, np.uint64)
+    return np.unique(grams(range_hashes(text, starts, ends, 0), min(width, len(starts)))) if len(starts) else np.zeros(0, np.uint64)
 
 
 def signature(values: np.ndarray) -> np.ndarray:

@@ -9,11 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.superkmers import END, Runs, covered, mix, repeated_spans, run_edges, sliding_min, spans_of, with_spans
+from reelhouse.llm.superkmers import END, STEP, Runs, covered, mix, range_hashes, repeated_spans, run_edges, sliding_min, spans_of, with_spans
 
 GRAM = 4
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-_BACK = np.uint64(pow(int(_STEP), -1, 2**64))
 
 
 def words_of(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -25,35 +23,27 @@ def words_of(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def word_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
-    """64-bit hash of each word, from prefix sums of a polynomial over its bytes."""
-    table = mix(np.arange(256, dtype=np.uint64) + np.uint64(seed * 256 + 1))
-    up, down = (np.cumprod(np.r_[np.uint64(1), np.full(len(text), x, np.uint64)]) for x in (_STEP, _BACK))
-    sums = np.r_[np.uint64(0), np.cumsum(table[text] * up[:-1])]
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-
-
 def grams(values: np.ndarray, width: int) -> np.ndarray:
     """Hash of every ``width`` neighbours."""
     n = max(0, len(values) - width + 1)
     out = np.zeros(n, np.uint64)
     for i in range(width):
-        out = out * _STEP + values[i:i + n]
+        out = out * STEP + values[i:i + n]
     return mix(out)
 
 
 def cut_words(width: int):
-    def cut(text: np.ndarray, offsets: np.ndarray) -> Runs:
+    def cut(text: np.ndarray, offsets: np.ndarray) -> tuple[Runs, np.ndarray]:
         starts, ends = words_of(text)
         doc = np.searchsorted(offsets, starts, side="right") - 1
         none = np.zeros(0, np.int64)
         if len(starts) < width:
-            return Runs(none, none, none, none, none, none.astype(np.uint64))
-        low = sliding_min(grams(word_hashes(text, starts, ends, 0), GRAM), width - GRAM + 1)
+            return Runs(none, none, none, none, none), none.astype(np.uint64)
+        low = sliding_min(grams(range_hashes(text, starts, ends, 0), GRAM), width - GRAM + 1)
         a, b = run_edges(low, doc[:len(low)] == doc[width - 1:])
         before = np.searchsorted(doc, np.arange(len(offsets)))
         # One more byte, so that the packed string ends in a blank or in END.
-        return Runs(starts[a], ends[b + width - 1] + 1, doc[a], a - before[doc[a]], b - a + 1, low[a])
+        return Runs(starts[a], ends[b + width - 1] + 1, doc[a], a - before[doc[a]], b - a + 1), low[a]
     return cut
 
 
@@ -68,7 +58,7 @@ def sort_windows(width: int):
         run = np.searchsorted(np.cumsum(sizes), starts, side="right")
         n = max(0, len(starts) - width + 1)
         valid = np.flatnonzero(run[:n] == run[width - 1:]) if n else np.zeros(0, np.int64)
-        one, two = (grams(word_hashes(text, starts, ends, seed), width)[valid] for seed in (1, 2)) if n else (valid, valid)
+        one, two = (grams(range_hashes(text, starts, ends, seed), width)[valid] for seed in (1, 2)) if n else (valid, valid)
         by = np.argsort(one, kind="stable")
         same = one[by][1:] == one[by][:-1]
         if (same & (two[by][1:] != two[by][:-1])).any():

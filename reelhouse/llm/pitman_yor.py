@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.passages import word_hashes, words_of
+from reelhouse.llm.passages import words_of
 from reelhouse.llm.rows import NO_ID, order_id, pack, unpack
+from reelhouse.llm.superkmers import range_hashes
 from reelhouse.session import checkpoint_root
 
 CONTEXTS = 64
@@ -40,7 +41,7 @@ def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = np.bincount(doc, minlength=len(texts))
     at, last = np.arange(len(starts)) + doc, np.cumsum(words) + np.arange(len(texts))
     token, owner, context = np.empty(len(starts) + len(texts), np.uint64), np.empty(len(starts) + len(texts), np.int64), np.zeros(len(starts) + len(texts), np.int64)
-    token[at], token[last], owner[at], owner[last] = word_hashes(text, starts, ends, 0), END_TOKEN, doc, np.arange(len(texts))
+    token[at], token[last], owner[at], owner[last] = range_hashes(text, starts, ends, 0), END_TOKEN, doc, np.arange(len(texts))
     context[at + 1] = ending
     return token, context, owner
 

@@ -44,7 +44,7 @@ def pack(*arrays: np.ndarray) -> bytes:
     for a in arrays:
         np.save(out, np.ascontiguousarray(a), allow_pickle=False)
     raw = out.getvalue()
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", compression_level=3).compress(raw, asbytes=True)
 
 
 def unpack(value: bytes) -> list[np.ndarray]:

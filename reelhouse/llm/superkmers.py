@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from reelhouse.llm.rows import order_id, pack, unpack, with_row_key
 
 #: No UTF-8 text holds this byte, so it ends each text and each packed string.
 END = 255
+STEP = np.uint64(0x9E3779B97F4A7C15)
+BACK = np.uint64(pow(int(STEP), -1, 2**64))
 KEYS = "_id long, _hash long, first int, last int"
 
 
@@ -38,6 +41,20 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:len(x) - width + span], x[width - span:]) if width > span else x
 
 
+@lru_cache(maxsize=1)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2**64."""
+    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(size, x, np.uint64)]) for x in (STEP, BACK))
+
+
+def range_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
+    """64-bit hash of each byte range, from prefix sums of a polynomial over the bytes."""
+    table = mix(np.arange(256, dtype=np.uint64) + np.uint64(seed * 256 + 1))
+    up, down = powers(1 << len(text).bit_length())
+    sums = np.r_[np.uint64(0), np.cumsum(table[text] * up[:len(text)])]
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def slices(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Indexes of all given slices, one after another."""
     ends = np.cumsum(sizes)
@@ -53,7 +70,6 @@ class Runs:
     doc: np.ndarray
     first: np.ndarray
     windows: np.ndarray
-    minimiser: np.ndarray
 
     def take(self, index: np.ndarray) -> Runs:
         return Runs(*[getattr(self, f)[index] for f in self.__dataclass_fields__])
@@ -74,12 +90,7 @@ def surplus_copies(text: np.ndarray, runs: Runs, order: np.ndarray) -> np.ndarra
     Their windows all repeat, and the two that stay stand for them, so a string
     that fills a third of the corpus is soon down to two copies per task.
     """
-    sizes = runs.stop - runs.start
-    # Three samples and the minimiser find likely copies, a full comparison decides.
-    eight = [text[np.minimum(runs.start + s, len(text) - 1)].astype(np.uint64) for s in (0, 5, 11, 17, 23, 29, 37)]
-    key = runs.minimiser + sizes.astype(np.uint64)
-    for x in eight:
-        key = mix(key ^ x)
+    sizes, key = runs.stop - runs.start, range_hashes(text, runs.start, runs.stop, 0)
     by = np.lexsort((order[runs.doc], key))
     new = np.r_[True, key[by][1:] != key[by][:-1]]
     head = np.maximum.accumulate(np.where(new, np.arange(len(by)), 0))
@@ -99,12 +110,13 @@ def surplus_copies(text: np.ndarray, runs: Runs, order: np.ndarray) -> np.ndarra
     return mark
 
 
-def repeated_spans(docs: DataFrame, cut: Callable[[np.ndarray, np.ndarray], Runs],
+def repeated_spans(docs: DataFrame, cut: Callable[[np.ndarray, np.ndarray], tuple[Runs, np.ndarray]],
                    judge: Callable[[np.ndarray, Runs, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]],
                    batch_bytes: int = 3_000_000, bucket_bytes: int = 1_500_000) -> DataFrame:
     """(``_id``, ``_hash``, first, last): windows of a row that also start in a row with a smaller id.
 
-    ``cut`` turns a text (bytes, with the offsets of its documents) into runs;
+    ``cut`` turns a text (bytes, with the offsets of its documents) into runs
+    and their minimisers;
     ``judge`` gets a bucket's text, which its runs fill in order, and the
     documents' ids, and returns run, first and last window of what repeats.
     """
@@ -115,10 +127,10 @@ def repeated_spans(docs: DataFrame, cut: Callable[[np.ndarray, np.ndarray], Runs
         ids, hashes = (np.array([r[i] for r in rows], np.int64) for i in (0, 1))
         text = np.frombuffer(b"".join(r[2] + b"\xff" for r in rows), np.uint8)
         offsets = np.r_[0, np.cumsum([len(r[2]) + 1 for r in rows])]
-        runs = cut(text, offsets)
+        runs, minimiser = cut(text, offsets)
         surplus = surplus_copies(text, runs, ids) if len(runs.start) else np.zeros(0, bool)
         settled, runs = runs.take(np.flatnonzero(surplus)), runs.take(np.flatnonzero(~surplus))
-        goal = (runs.minimiser % np.uint64(buckets)).astype(np.int64)
+        goal = (minimiser[~surplus] % np.uint64(buckets)).astype(np.int64)
         by = np.argsort(goal, kind="stable")
         runs, goal = runs.take(by), goal[by]
         edges = np.r_[0, np.flatnonzero(np.diff(goal)) + 1, len(goal)] if len(goal) else np.zeros(1, int)
@@ -129,9 +141,9 @@ def repeated_spans(docs: DataFrame, cut: Callable[[np.ndarray, np.ndarray], Runs
         for _, part, live in out:
             used, doc = np.unique(part.doc, return_inverse=True)
             sizes = part.stop - part.start
-            body = text[slices(part.start, sizes)] if live else np.zeros(0, np.uint8)
-            values.append(pack(ids[used], hashes[used], doc.astype(np.int32), part.first.astype(np.int32),
-                               part.windows.astype(np.int32), sizes.astype(np.int32), part.minimiser if live else np.zeros(0, np.uint64), body))
+            body = text.take(slices(part.start, sizes)) if live else np.zeros(0, np.uint8)
+            values.append(pack(ids[used], hashes[used], np.diff(doc, prepend=0).astype(np.int32), part.first.astype(np.int32),
+                               part.windows.astype(np.int32), sizes.astype(np.int32), body))
         return pa.RecordBatch.from_arrays([pa.array([o[0] for o in out], pa.int64()), pa.array(values, pa.binary())], names=["bucket", "strings"])
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,25 +159,26 @@ def repeated_spans(docs: DataFrame, cut: Callable[[np.ndarray, np.ndarray], Runs
             yield send(rows)
 
     def meet(table: pa.Table) -> pa.Table:
-        ids, hashes, doc, first, windows, sizes, minimiser, body = [], [], [], [], [], [], [], []
+        ids, hashes, doc, first, windows, sizes, body = [], [], [], [], [], [], []
         found, base = [], 0
         for value in table.column("strings"):
-            i, h, d, f, w, s, m, text = unpack(value.as_py())
-            if not len(m):
+            i, h, d, f, w, s, text = unpack(value.as_py())
+            d = np.cumsum(d)
+            if not len(text):
                 found.append((i[d], h[d], f, f + w - 1))
                 continue
-            for to, x in zip((ids, hashes, doc, first, windows, sizes, minimiser, body), (i, h, d + base, f, w, s, m, text)):
+            for to, x in zip((ids, hashes, doc, first, windows, sizes, body), (i, h, d + base, f, w, s, text)):
                 to.append(x)
             base += len(i)
         if ids:
-            ids, hashes, doc, first, windows, sizes, minimiser, body = map(np.concatenate, (ids, hashes, doc, first, windows, sizes, minimiser, body))
+            ids, hashes, doc, first, windows, sizes, body = map(np.concatenate, (ids, hashes, doc, first, windows, sizes, body))
             stop = np.cumsum(sizes, dtype=np.int64)
-            runs = Runs(stop - sizes, stop, doc, first, windows, minimiser)
+            runs = Runs(stop - sizes, stop, doc, first, windows)
             surplus = surplus_copies(body, runs, ids)
             whole, runs = runs.take(np.flatnonzero(surplus)), runs.take(np.flatnonzero(~surplus))
             found.append((ids[whole.doc], hashes[whole.doc], whole.first, whole.first + whole.windows - 1))
             # The others move together, so that runs and text are one sequence.
-            body, sizes = body[slices(runs.start, runs.stop - runs.start)], runs.stop - runs.start
+            body, sizes = body.take(slices(runs.start, runs.stop - runs.start)), runs.stop - runs.start
             runs.stop = np.cumsum(sizes)
             runs.start = runs.stop - sizes
             run, a, b = judge(body, runs, ids)
