@@ -26,7 +26,10 @@ def block_pairs(members: DataFrame, group: str, id_col: str, size: str, block: i
 
 
 def by_group(rows: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Apply ``work`` to the rows of each ``_group``; many small groups share one call from Spark."""
+    """Apply ``work`` to the rows of each ``_group``, ordered by ``node``; many small groups share one call from Spark.
+
+    With one order everywhere, forests of groups that overlap repeat the same edges.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
 
@@ -47,7 +50,7 @@ def by_group(rows: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], sche
             held = [whole[last]]
         if held:
             yield from done(pd.concat(held, ignore_index=True))
-    return rows.repartition("_group").sortWithinPartitions("_group").mapInPandas(run, schema)
+    return rows.repartition("_group").sortWithinPartitions("_group", "node").mapInPandas(run, schema)
 
 
 def allowed_pairs(side: np.ndarray) -> np.ndarray:
