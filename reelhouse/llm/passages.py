@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.superkmers import END, STEP, Runs, covered, mix, range_hashes, repeated_spans, run_edges, sliding_min, spans_of, with_spans
 
-GRAM = 4
+GRAM = 3
 
 
 def words_of(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
