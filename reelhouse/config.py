@@ -53,3 +53,6 @@ class Policy:
 
 
 DEFAULT_POLICY = Policy()
+
+#: Files a stream takes per batch unless told otherwise: all that wait.
+MANY_FILES = 2**31 - 1

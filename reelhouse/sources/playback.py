@@ -1,9 +1,9 @@
 """Webhook deliveries of the media server, parsed with a fixed schema.
 
 A delivery row is ``(event_id, received_at, ingested_at, payload)`` where the
-payload is the raw JSON body. The three fields that identify an event are
-read as variants so that a number or object sent in their place is caught
-instead of being silently turned into text.
+payload is the raw JSON body. All fields are read as variants: an event needs
+text in the three that identify it, and any other field of the wrong type is
+null without costing the event.
 """
 
 from __future__ import annotations
@@ -12,34 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The payload is read inside an object of our own: text after it, or a second
+# object, then breaks the JSON or hides the closing mark.
 PAYLOAD_SCHEMA = T.StructType([
-    T.StructField("Event", T.VariantType()),
-    T.StructField("User", T.StructType([
-        T.StructField("Name", T.StringType()),
-        T.StructField("Id", T.StringType()),
-    ])),
-    T.StructField("UserId", T.VariantType()),
-    T.StructField("ItemId", T.VariantType()),
-    T.StructField("Item", T.StructType([
-        T.StructField("Name", T.StringType()),
-        T.StructField("Type", T.StringType()),
-        T.StructField("ProductionYear", T.IntegerType()),
-        T.StructField("RunTimeTicks", T.LongType()),
-    ])),
-    T.StructField("PlaybackInfo", T.StructType([
-        T.StructField("PositionTicks", T.LongType()),
-        T.StructField("PlayMethod", T.StringType()),
-    ])),
-    T.StructField("Session", T.StructType([
-        T.StructField("RemoteEndPoint", T.StringType()),
-        T.StructField("Client", T.StringType()),
-        T.StructField("DeviceName", T.StringType()),
-    ])),
-    # Set to the raw text when the body is not well-formed JSON; partial
-    # results of a truncated body must never pass as a valid event.
+    T.StructField("p", T.StructType([T.StructField(name, T.VariantType()) for name in (
+        "Event", "User", "UserId", "ItemId", "Item", "PlaybackInfo", "Session")])),
+    T.StructField("~end", T.IntegerType()),
+    # Set when the body is not well-formed JSON; partial results of a truncated
+    # body must never pass as a valid event.
     T.StructField("_corrupt", T.StringType()),
 ])
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
 
 DELIVERY_SCHEMA = T.StructType([
     T.StructField("event_id", T.StringType()),
@@ -60,9 +43,19 @@ def _text(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
+def _field(block: str, name: str) -> Column:
+    return F.try_variant_get(F.col(f"_j.p.{block}"), f"$.{name}", "string")
+
+
+def _whole(block: str, name: str, kind: str) -> Column:
+    """A whole number; text and fractions are null."""
+    v = F.try_variant_get(F.col(f"_j.p.{block}"), f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", kind))
+
+
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     """One row per delivery with the flat typed fields and ``reason`` (null when valid)."""
-    j = F.from_json("payload", PAYLOAD_SCHEMA, JSON_OPTIONS)
+    j = F.from_json(F.concat(F.lit('{"p":'), "payload", F.lit(',"~end":1}')), PAYLOAD_SCHEMA, JSON_OPTIONS)
     # The parse is produced by a generator (a one-element explode): filters on
     # its fields cannot be pushed below it, so the optimizer never copies the
     # parse into a predicate and each payload is parsed exactly once.
@@ -70,25 +63,25 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
                                F.explode(F.array(j)).alias("_j"))
     flat = parsed.select(
         "event_id", "received_at", "ingested_at", "payload",
-        _text(F.col("_j.UserId")).alias("user_id"),
-        F.col("_j.User.Name").alias("user_name"),
-        _text(F.col("_j.ItemId")).alias("item_id"),
-        _text(F.col("_j.Event")).alias("event"),
-        F.col("_j.Item.Name").alias("item_name"),
-        F.col("_j.Item.Type").alias("item_type"),
-        F.col("_j.Item.ProductionYear").alias("production_year"),
-        F.col("_j.Item.RunTimeTicks").alias("run_time_ticks"),
-        F.col("_j.PlaybackInfo.PositionTicks").alias("position_ticks"),
-        F.col("_j.PlaybackInfo.PlayMethod").alias("play_method"),
-        F.col("_j.Session.Client").alias("client"),
-        F.col("_j.Session.DeviceName").alias("device_name"),
-        F.col("_j.Session.RemoteEndPoint").alias("remote_ip"),
-        F.col("_j._corrupt").alias("_corrupt"),
+        _text(F.col("_j.p.UserId")).alias("user_id"),
+        _field("User", "Name").alias("user_name"),
+        _text(F.col("_j.p.ItemId")).alias("item_id"),
+        _text(F.col("_j.p.Event")).alias("event"),
+        _field("Item", "Name").alias("item_name"),
+        _field("Item", "Type").alias("item_type"),
+        _whole("Item", "ProductionYear", "int").alias("production_year"),
+        _whole("Item", "RunTimeTicks", "bigint").alias("run_time_ticks"),
+        _whole("PlaybackInfo", "PositionTicks", "bigint").alias("position_ticks"),
+        _field("PlaybackInfo", "PlayMethod").alias("play_method"),
+        _field("Session", "Client").alias("client"),
+        _field("Session", "DeviceName").alias("device_name"),
+        _field("Session", "RemoteEndPoint").alias("remote_ip"),
+        (F.col("_j._corrupt").isNotNull() | F.col("_j.`~end`").isNull()).alias("_corrupt"),
     )
-    valid = (F.col("_corrupt").isNull() & F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
+    valid = (~F.col("_corrupt") & F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
              & F.col("event").isNotNull())
     # The second parse only runs for the rare invalid rows (CASE evaluates lazily).
-    is_object = F.col("_corrupt").isNull() & F.coalesce(
+    is_object = ~F.col("_corrupt") & F.coalesce(
         F.schema_of_variant(F.try_parse_json("payload")).startswith("OBJECT"), F.lit(False))
     reason = (F.when(valid, F.lit(None).cast("string"))
               .when(F.col("payload").isNull(), "null_payload")

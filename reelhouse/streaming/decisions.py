@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from reelhouse.config import DEFAULT_POLICY, Policy
+from reelhouse.config import DEFAULT_POLICY, MANY_FILES, Policy
 from reelhouse.operators import decisions as D
 from reelhouse.operators import plays as P
 from reelhouse.sources import playback as S
@@ -76,7 +76,7 @@ def _count_plays(span: int | None, keep: int | None = None):
     return update
 
 
-def read_delivery_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_delivery_stream(spark: SparkSession, source_dir: str, files_per_batch: int = MANY_FILES) -> DataFrame:
     """Delivery files (event_id, received_at, ingested_at, payload) as a stream, fixed schema."""
     return (spark.readStream.schema(S.DELIVERY_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir))
@@ -124,7 +124,7 @@ OUTPUT_COLUMNS = ["event_id", "received_at", "user_id", "item_id", "is_tracked",
 
 
 def start_decisions(spark: SparkSession, source_dir: str, titles: DataFrame, out_dir: str,
-                    checkpoint_dir: str, quarantine_dir: str | None = None, files_per_batch: int = 1,
+                    checkpoint_dir: str, quarantine_dir: str | None = None, files_per_batch: int = MANY_FILES,
                     available_now: bool = True, policy: Policy = DEFAULT_POLICY,
                     retention_days: int | None = None) -> list:
     """Start the decision query (and the quarantine query) and return their handles."""
@@ -153,7 +153,7 @@ def latest_revisions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_decisions(spark: SparkSession, source_dir: str, titles: DataFrame, out_dir: str,
-                  checkpoint_dir: str, quarantine_dir: str | None = None, files_per_batch: int = 1,
+                  checkpoint_dir: str, quarantine_dir: str | None = None, files_per_batch: int = MANY_FILES,
                   retention_days: int | None = None) -> DataFrame:
     """Process everything available, then return the final decision per event."""
     for h in start_decisions(spark, source_dir, titles, out_dir, checkpoint_dir, quarantine_dir,

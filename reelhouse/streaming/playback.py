@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelhouse.config import MANY_FILES
 from reelhouse.operators import plays as P
 from reelhouse.sources import playback as S
 
@@ -48,7 +49,7 @@ def latest_by_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFra
 
 
 def run_throttle(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                 interval: str = "10 minutes", files_per_batch: int = 1) -> DataFrame:
+                 interval: str = "10 minutes", files_per_batch: int = MANY_FILES) -> DataFrame:
     """Run the dedup-and-throttle stream over what is available; return the final rows.
 
     The aggregate runs in update mode; each micro-batch's updated rows are
@@ -76,7 +77,9 @@ def sessions(events: DataFrame, gap: str = "30 minutes", min_pct: int = 90) -> D
             & (pos > F.col("run_time_ticks").cast("decimal(20,0)") * min_pct))
     evs = (events.filter(F.col("event").isin("PlaybackStart", "PlaybackProgress", "PlaybackStop"))
            .withColumn("_done", F.coalesce(done, F.lit(False))))
-    return (evs.groupBy("user_id", "item_id", F.session_window("received_at", gap).alias("s"))
+    # Windows that touch are merged, so a pause of exactly ``gap`` needs one that is shorter by the clock's unit.
+    width = f"{gap} -1 microseconds"
+    return (evs.groupBy("user_id", "item_id", F.session_window("received_at", width).alias("s"))
             .agg(F.min("received_at").alias("session_start"), F.max("received_at").alias("session_end"),
                  F.count(F.lit(1)).alias("events"), F.max("position_ticks").alias("max_position_ticks"),
                  F.max("_done").alias("completed"))
@@ -138,7 +141,7 @@ def _merge_sessions(gap_micros: int, keep_micros: int | None = None):
 
 
 def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                 gap_minutes: int = 30, files_per_batch: int = 1, retention_days: int | None = None) -> DataFrame:
+                 gap_minutes: int = 30, files_per_batch: int = MANY_FILES, retention_days: int | None = None) -> DataFrame:
     """Sessions as a stream; returns the sessions after everything available.
 
     Per (user, title) the open sessions are state; every event is folded in

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from reelhouse.config import MANY_FILES
 from reelhouse.streaming.playback import _upsert_batches, latest_by_key
 
 PROBE_SCHEMA = T.StructType([
@@ -50,7 +51,7 @@ def _runs(min_run: int):
 
 
 def run_alerts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-               min_run: int = 5, files_per_batch: int = 1) -> DataFrame:
+               min_run: int = 5, files_per_batch: int = MANY_FILES) -> DataFrame:
     stream = spark.readStream.schema(PROBE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     rows = stream.filter(F.col("ok").isNotNull()).select("target", "probe_id", "ok", F.unix_micros("ts").alias("t"))
     runs = rows.groupBy("target").applyInPandasWithState(_runs(min_run), OUT, STATE, "append",

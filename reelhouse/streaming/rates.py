@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.config import MANY_FILES
 from reelhouse.streaming.decisions import decision_stream, read_delivery_stream
 from reelhouse.streaming.playback import _upsert_batches, latest_by_key
 
@@ -37,7 +38,7 @@ def windowed_rates(deltas: DataFrame, size: str = "1 hour", slide: str | None =
 
 
 def run_rates(spark: SparkSession, source_dir: str, titles: DataFrame, out_dir: str, checkpoint_dir: str,
-              size: str = "1 hour", slide: str | None = None, files_per_batch: int = 1) -> DataFrame:
+              size: str = "1 hour", slide: str | None = None, files_per_batch: int = MANY_FILES) -> DataFrame:
     decisions = decision_stream(read_delivery_stream(spark, source_dir, files_per_batch), titles)
     q = (windowed_rates(decision_deltas(decisions), size, slide).writeStream.outputMode("update")
          .foreachBatch(_upsert_batches(out_dir)).option("checkpointLocation", checkpoint_dir)

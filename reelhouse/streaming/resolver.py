@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.config import MANY_FILES
 from reelhouse.operators import dns as N
 from reelhouse.functions.time import utc_date
 
@@ -17,7 +18,7 @@ QUERY_SCHEMA = T.StructType([
 
 
 def run_verdicts(spark: SparkSession, source_dir: str, blocklist: DataFrame, rewrites: DataFrame,
-                 out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+                 out_dir: str, checkpoint_dir: str, files_per_batch: int = MANY_FILES) -> DataFrame:
     """Append verdicts of each micro-batch to a day-partitioned table; return the table.
 
     Each micro-batch is a static DataFrame, so the batch operator runs on it

@@ -14,7 +14,7 @@ from reelhouse.operators import conversions as C
 from reelhouse.sources import filter_lists as FLS
 from reelhouse.sources import playback as S
 
-T0 = dt.datetime(2025, 11, 10, 20, 15)
+T0 = dt.datetime(2026, 3, 2, 8, 30)
 
 
 def _delivery(eid, payload, received=T0, ingested=None):
@@ -24,7 +24,7 @@ def _delivery(eid, payload, received=T0, ingested=None):
 
 def _payload(event="PlaybackStop", user="admin", uid="u1", item="i1", pos=85234567890, rt=91234567890):
     return {"Event": event, "User": {"Name": user, "Id": uid}, "UserId": uid, "ItemId": item,
-            "Item": {"Name": "The Long Walk", "Type": "Movie", "ProductionYear": 2025, "RunTimeTicks": rt},
+            "Item": {"Name": "Paper Harbour", "Type": "Movie", "ProductionYear": 2011, "RunTimeTicks": rt},
             "PlaybackInfo": {"PositionTicks": pos, "PlayMethod": "DirectPlay"},
             "Session": {"RemoteEndPoint": "192.168.1.5", "Client": "web", "DeviceName": "tv"}}
 
@@ -39,15 +39,23 @@ def test_ingest_quarantine_and_dedupe(spark):
         _delivery("e5", {"Event": 7, "UserId": "u1", "ItemId": "i1"}),       # Event not a string
         _delivery("e6", {"Event": "PlaybackStart", "UserId": "u1", "ItemId": "i1", "Extra": {"x": 1}}),
         _delivery("e7", "[1, 2]"),
+        _delivery("f1", _payload() | {"Item": {"Name": "x", "ProductionYear": "2011", "RunTimeTicks": 100.5}}),
+        _delivery("f2", _payload() | {"Item": "x", "Session": 3}),
+        _delivery("f3", json.dumps(_payload()) + " more"),
+        _delivery("f4", json.dumps(_payload()) + json.dumps(_payload())),
+        _delivery("f5", json.dumps(_payload()) + "} more"),
+        _delivery("f6", "{'Event': 'PlaybackStop', 'UserId': 'u1', 'ItemId': 'i1'}"),
     ]
     df = spark.createDataFrame(rows, S.DELIVERY_SCHEMA)
     events = {r.event_id: r for r in S.ingest_playback(df).collect()}
-    assert set(events) == {"e1", "e6"}
+    assert set(events) == {"e1", "e6", "f1", "f2"}
+    assert (events["f1"].item_name, events["f1"].production_year, events["f1"].run_time_ticks) == ("x", None, None)
+    assert events["f2"].item_name is None and events["f2"].position_ticks == 85234567890
     assert events["e1"].first_ingested_at == T0
     assert events["e6"].item_name is None
     bad = {r.event_id: r.reason for r in S.playback_quarantine(df).collect()}
     assert bad == {"e2": "null_payload", "e3": "not_json", "e4": "missing_field", "e5": "missing_field",
-                   "e7": "not_json"}
+                   "e7": "not_json", "f3": "not_json", "f4": "not_json", "f5": "not_json", "f6": "not_json"}
 
 
 def test_completion_threshold(spark):
@@ -107,11 +115,11 @@ def test_rare_flags(spark):
 
 
 def test_decision_rules_and_golden_rewatch(spark):
-    t = _titles(spark, [("i1", "The Long Walk", "Movie", 2025, 7.8, 900000, "en", ["Thriller", "Sci-Fi"], 50, False, 15),
+    t = _titles(spark, [("i1", "Paper Harbour", "Movie", 2011, 6.9, 700000, "en", ["Mystery"], 50, False, 15),
                         ("i2", "Classic", "Movie", 2000, 8.5, 900000, "en", ["Family"], 50, False, 15),
                         ("i3", "Near", "Movie", 2000, 8.45, 900000, "en", ["Drama"], 50, False, 15)])
     plays = spark.createDataFrame(
-        [("h1", "u1", "admin", "i1", T0), ("h2", "u1", "admin", "i1", T0 + dt.timedelta(days=4, hours=14, minutes=15)),
+        [("h1", "u1", "admin", "i1", T0), ("h2", "u1", "admin", "i1", T0 + dt.timedelta(days=9, hours=3)),
          ("g1", "u2", "guest", "i2", T0), ("n1", "u1", "admin", "i3", T0)],
         "event_id string, user_id string, user_name string, item_id string, received_at timestamp")
     enriched = P.rolling_watch_count(P.tag_tracked(plays)).join(D.title_features(t), "item_id", "left")
@@ -133,18 +141,18 @@ def test_storage_savings_golden(spark):
 
 
 def test_conversion_golden(spark):
-    rows = ([(i, dt.datetime(2025, 10, 11, 1), "SDR" if i < 7 else ("Dolby Vision" if i < 16 else "HDR10"), True)
-             for i in range(16)]
-            + [(16, dt.datetime(2025, 10, 13, 1), "HDR10", True), (17, dt.datetime(2025, 10, 14, 1), "SDR", False)])
+    day = lambda d: dt.datetime(2026, 5, d, 6)
+    rows = ([(i, day(3), "SDR", i > 0) for i in range(8)] + [(i, day(4), "HDR10+", True) for i in range(8, 15)]
+            + [(i, day(9), "HLG", True) for i in range(15, 18)])
     df = spark.createDataFrame(rows, "conversion_id long, timestamp timestamp, hdr_type string, succeeded boolean") \
-        .withColumn("release_group", F.lit("G")).withColumn("input_bytes", F.lit(9330000000)) \
-        .withColumn("duration_s", F.lit(127 * 60))
+        .withColumn("release_group", F.lit("G")).withColumn("input_bytes", F.lit(4_000_000_000)) \
+        .withColumn("duration_s", F.lit(88 * 60))
     s = C.conversion_summary(df).collect()[0]
-    assert (s.total, s.succeeded_pct, s.failed_pct, s.avg_duration_min) == (18, 94.44, 5.56, 127.0)
+    assert (s.total, s.succeeded_pct, s.failed_pct, s.avg_duration_min) == (18, 94.44, 5.56, 88.0)
     hdr = {r.hdr_type: r.failed_pct for r in C.hdr_reliability(df).filter("level = 'hdr'").collect()}
-    assert hdr == {"SDR": 12.5, "Dolby Vision": 0.0, "HDR10": 0.0}
+    assert hdr == {"SDR": 12.5, "HDR10+": 0.0, "HLG": 0.0}
     days = [(r.day.day, r.files) for r in C.conversion_activity(df).collect()]
-    assert days == [(14, 1), (13, 1), (11, 16)]
+    assert days == [(9, 3), (4, 7), (3, 8)]
 
 
 def test_verify_size_ratio_edges(spark):
@@ -171,17 +179,17 @@ def test_globs_and_backups_golden(spark):
 
 def test_dns_rules_golden(spark):
     lines = spark.createDataFrame([
-        ("ads-hosts", 1, "0.0.0.0 ads.google.com  # made-up entry"), ("ads-hosts", 2, "127.0.0.1\tlocalhost"),
+        ("ads-hosts", 1, "0.0.0.0 banners.shop.example  # comment"), ("ads-hosts", 2, "127.0.0.1\tlocalhost"),
         ("adblock-style", 1, "||Tracker.Example.^"), ("tracking-domains", 1, "  ads.example  "),
         ("rewrites", 1, "*.lan.test 192.0.2.10"), ("rewrites", 2, "# comment"), ("rewrites", 3, "solo"),
     ], "list_name string, line_no int, line string")
     bl, rw = FLS.blocked_domains(lines), FLS.rewrite_rules(lines)
-    assert {r.domain for r in bl.collect()} == {"ads.google.com", "tracker.example", "ads.example"}
+    assert {r.domain for r in bl.collect()} == {"banners.shop.example", "tracker.example", "ads.example"}
     q = spark.createDataFrame([
-        (1, T0, "192.168.1.5", "ads.google.com"), (2, T0, "192.168.1.5", "google.com"),
+        (1, T0, "192.168.1.5", "banners.shop.example"), (2, T0, "192.168.1.5", "shop.example"),
         (3, T0, "10.0.0.2", "nas.lan.test."), (4, T0, "10.0.0.2", "lan.test"), (5, T0, "10.0.0.2", "NOTADS.EXAMPLE"),
-        (6, T0, "100.127.255.255", "x.ads.example"), (7, T0, "100.128.0.0", "google.com"),
-        (8, T0, "192.168.1.300", "google.com"), (9, T0, "fe80::1", "google.com"),
+        (6, T0, "100.127.255.255", "x.ads.example"), (7, T0, "100.128.0.0", "shop.example"),
+        (8, T0, "192.168.1.300", "shop.example"), (9, T0, "fe80::1", "shop.example"),
     ], "query_id long, ts timestamp, client_ip string, qname string")
     got = {r.query_id: (r.verdict, r.answer) for r in N.dns_verdicts(q, bl, rw).collect()}
     assert got == {1: ("blocked", "0.0.0.0"), 2: ("forwarded", None), 3: ("rewritten", "192.0.2.10"),
@@ -213,17 +221,17 @@ def test_history_and_library_dumps(spark, tmp_path):
     hist.mkdir()
     (hist / "h1.json").write_text(json.dumps({  # a made-up history response
         "UserId": "u1", "ItemId": "i1",
-        "Items": [{"timestamp": "2025-11-10T20:15:00Z", "playDuration": 7200000, "percentWatched": 100.0},
-                  {"timestamp": "2025-11-15T10:30:00Z", "playDuration": 6800000, "percentWatched": 95.0}]}, indent=2))
+        "Items": [{"timestamp": "2026-02-01T07:00:00Z", "playDuration": 5400000, "percentWatched": 98.5},
+                  {"timestamp": "2026-04-09T21:40:00Z", "playDuration": 1260000, "percentWatched": 23.0}]}, indent=2))
     rows = CAT.read_history_dump(spark, str(hist)).collect()
-    assert [(r.user_id, r.play_duration_ms, r.pct_watched) for r in rows] == [("u1", 7200000, 100.0), ("u1", 6800000, 95.0)]
+    assert [(r.user_id, r.play_duration_ms, r.pct_watched) for r in rows] == [("u1", 5400000, 98.5), ("u1", 1260000, 23.0)]
     lib = tmp_path / "library"
     lib.mkdir()
     (lib / "movies.json").write_text(json.dumps([  # a made-up library listing
-        {"id": 85, "title": "The Long Walk", "year": 2025, "tmdbId": 1, "path": "/data/symlinks/movies/x",
+        {"id": 4, "title": "Paper Harbour", "year": 2011, "tmdbId": 1, "path": "/data/symlinks/movies/x",
          "hasFile": True, "tags": [], "extra": "ignored"}], indent=2))
     m = CAT.read_library_dump(spark, str(lib)).collect()[0]
-    assert (m.movie_id, m.has_file, m.tags) == (85, True, [])
+    assert (m.movie_id, m.has_file, m.tags) == (4, True, [])
 
 
 def test_delivery_latency_against_exact(spark, sf):
@@ -243,3 +251,12 @@ def test_delivery_latency_against_exact(spark, sf):
             rank = sum(x <= v for x in d) / len(d)
             assert v in [round(x, 6) for x in d] or any(abs(v - x) < 1e-6 for x in d)
             assert abs(rank - q) <= 1.0 / len(d) + 0.01 or len(d) < 3
+
+
+def test_sessions_split_at_the_gap(spark):
+    from reelhouse.streaming.playback import sessions
+    gap, unit = dt.timedelta(minutes=30), dt.timedelta(microseconds=1)
+    times = [T0, T0 + gap - unit, T0 + 2 * gap - unit]
+    df = spark.createDataFrame([("u", "i", "PlaybackStart", t, 1, 100) for t in times],
+                               "user_id string, item_id string, event string, received_at timestamp, position_ticks long, run_time_ticks long")
+    assert sorted(r.events for r in sessions(df).collect()) == [1, 2]
