@@ -16,11 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.links import allowed_pairs, block_pairs, by_group, forest
+from reelhouse.llm.links import allowed_pairs, block_pairs, by_group, components, forest
 from reelhouse.llm.passages import grams, words_of
 from reelhouse.llm.rows import NO_ID, order_id
 from reelhouse.llm.superkmers import range_hashes
-from reelhouse.operators.similarity import connected_components
 from reelhouse.session import checkpoint_root
 
 BANDS, ROWS = 32, 4  # a pair at 0.8 agrees on no band with probability 5e-8
@@ -133,8 +132,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5, t
     members = listed.join(chosen, "band").join(signed, "node")
     near = by_group(block_pairs(members, "band", "node", "size", block).select("_group", "_side", "node", "sig"),
                     _prune(threshold, tolerance), "id_a string, id_b string").distinct().checkpoint()
-    nodes = near.select(F.col("id_a").alias("id")).union(near.select("id_b"))
-    groups = connected_components(nodes, near).withColumnRenamed("id", "node")
+    groups = components(near).withColumnRenamed("id", "node")
     group_sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     least = classes.checkpoint()
     texts = (rows.join(groups.join(group_sizes, "component").join(least, "node"), "node").filter(F.col("_id") == F.col("least"))
@@ -142,7 +140,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5, t
     found = by_group(block_pairs(texts, "component", "node", "size", block // 2).select("_group", "_side", "node", "raw", "copies"),
                      _verify(threshold, width), "id_a string, id_b string, links long").checkpoint()
     edges = found.filter("id_b is not null").select("id_a", "id_b").distinct()
-    linked = connected_components(edges.select(F.col("id_a").alias("id")).union(edges.select("id_b")), edges).withColumnRenamed("id", "node")
+    linked = components(edges).withColumnRenamed("id", "node")
     links = found.groupBy(F.col("id_a").alias("node")).agg(F.sum("links").alias("links"))
     joined = least.join(linked, "node", "left").join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = joined.groupBy("component").agg(F.min("least").alias("class_id"))

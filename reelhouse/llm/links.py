@@ -75,3 +75,22 @@ def forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             fresh[new] = False
             front = new
     return (np.concatenate(parents), np.concatenate(children)) if parents else (np.zeros(0, int), np.zeros(0, int))
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(id, component) for every node of ``edges`` (id_a, id_b); nodes that are connected share a component.
+
+    Each round joins every node with its smallest neighbour, rewrites the edges and
+    drops those that became loops or repeats, so the graph shrinks until no edge is
+    left. Ids should be hashes: in random order few rounds suffice.
+    """
+    pairs = edges.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    pairs = pairs.union(pairs.select("b", "a")).distinct().checkpoint()
+    labels = pairs.select(F.col("a").alias("id"), F.col("a").alias("component")).distinct()
+    while not pairs.isEmpty():
+        least = pairs.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")).checkpoint()
+        labels = (labels.join(least.withColumnRenamed("a", "component"), "component", "left")
+                  .select("id", F.coalesce("m", "component").alias("component"))).checkpoint()
+        pairs = (pairs.join(least, "a").select("b", F.col("m").alias("x")).join(least.select(F.col("a").alias("b"), F.col("m").alias("y")), "b")
+                 .filter("x <> y").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct()).checkpoint()
+    return labels

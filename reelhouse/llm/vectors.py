@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.links import allowed_pairs, block_pairs, by_group, forest
-from reelhouse.operators.similarity import connected_components
+from reelhouse.llm.links import allowed_pairs, block_pairs, by_group, components, forest
 from reelhouse.session import checkpoint_root
 
 
@@ -87,7 +86,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, near: i
     found = by_group(block_pairs(listed.join(sizes, "list"), "list", "node", "size", block).select("_group", "_side", "node", "vec", "copies", "points", "point"),
                      _compare(min_cosine, shared), "id_a string, id_b string, links long").checkpoint()
     edges = found.filter("id_b is not null").select("id_a", "id_b").distinct()
-    groups = connected_components(edges.select(F.col("id_a").alias("id")).union(edges.select("id_b")), edges)
+    groups = components(edges)
     joined = (distinct.select("node", "least", "copies").join(groups.withColumnRenamed("id", "node"), "node", "left")
               .join(found.groupBy(F.col("id_a").alias("node")).agg(F.sum("links").alias("links")), "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
