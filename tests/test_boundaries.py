@@ -115,7 +115,7 @@ def test_rare_flags(spark):
 
 
 def test_decision_rules_and_golden_rewatch(spark):
-    t = _titles(spark, [("i1", "Paper Harbour", "Movie", 2011, 6.9, 700000, "en", ["Mystery"], 50, False, 15),
+    t = _titles(spark, [("i1", "Paper Harbour", "Movie", 2011, 8.1, 700000, "en", ["Mystery"], 50, False, 15),
                         ("i2", "Classic", "Movie", 2000, 8.5, 900000, "en", ["Family"], 50, False, 15),
                         ("i3", "Near", "Movie", 2000, 8.45, 900000, "en", ["Drama"], 50, False, 15)])
     plays = spark.createDataFrame(
