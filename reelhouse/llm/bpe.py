@@ -48,7 +48,7 @@ class _Words(dict):
 class Codec:
     """Encodes texts to token ids as 32-bit little-endian integers, and back."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, leaf_chars: int = 8192, cached_words: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, leaf_chars: int = 8192, cached_words: int = 700_000):
         self.encoding = tiktoken.Encoding("bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         self.pieces = [b""] * (max(ranks.values()) + 1)
         for piece, rank in ranks.items():
