@@ -50,6 +50,9 @@ class Policy:
     old_year: int = 1990
     min_seeders: int = 10
     use_seeders: bool = False
+    # Remedies for too many downloads: switch the rare rule off, or never download some genres.
+    detect_rare: bool = True
+    excluded_genres: tuple[str, ...] = ()
 
 
 DEFAULT_POLICY = Policy()

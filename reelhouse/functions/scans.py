@@ -16,13 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def _join_back(df: DataFrame, small: DataFrame, cols: Sequence[str]) -> DataFrame:
     renamed = small.select(*[F.col(c).alias(f"_k_{c}") for c in cols],
                            *[c for c in small.columns if c not in cols])

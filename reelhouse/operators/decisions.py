@@ -3,7 +3,9 @@ library matching, overrides and what-if sweeps."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.config import (DEFAULT_POLICY, FAMILY_GENRES, LOCAL_MOVIES_ROOT, RARE_GENRES,
@@ -57,7 +59,10 @@ def title_features(titles: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
 
 def decision_expr(policy: Policy = DEFAULT_POLICY, watch_threshold: Column | None = None,
                   classic_rating: Column | float | None = None) -> tuple[Column, Column, Column]:
-    """(download, reason_code, reason) as one ordered CASE; the first matching rule wins."""
+    """(download, reason_code, reason) as one ordered CASE; the first matching rule wins.
+
+    Titles of an excluded genre are only streamed, whatever the other rules say.
+    """
     threshold = watch_threshold if watch_threshold is not None else F.lit(policy.watch_threshold)
     classic = classic_rating if classic_rating is not None else policy.classic_rating
     rules = [
@@ -66,6 +71,10 @@ def decision_expr(policy: Policy = DEFAULT_POLICY, watch_threshold: Column | Non
         (F.col("is_family"), "family"),
         (F.col("is_tracked") & (F.col("watch_count") >= threshold), "rewatch"),
     ]
+    if not policy.detect_rare:
+        rules = [r for r in rules if r[1] != "rare"]
+    if policy.excluded_genres:
+        rules.insert(0, (_has_any(F.col("genres"), policy.excluded_genres), "stream_only"))
     code = None
     for cond, name in rules:
         cond = F.coalesce(cond, F.lit(False))
@@ -239,28 +248,77 @@ def apply_overrides(enriched: DataFrame, user_policy: DataFrame, title_overrides
             .drop("_threshold", "_force"))
 
 
+def replay_policies(enriched: DataFrame, cases: list[tuple[dict[str, object], Policy]]) -> DataFrame:
+    """What each policy would have kept: one row per case, with its labels, plays, titles and bytes.
+
+    Plays that every policy treats alike (same title, tracking and watch count) are
+    counted together first, so no play is copied per policy. Each title counts its
+    size once.
+    """
+    alike = enriched.groupBy("item_id", "is_tracked", "watch_count").agg(
+        F.count(F.lit(1)).alias("_plays"),
+        F.first(F.struct("community_rating", "rare", "is_family", "genres", "size_bytes")).alias("_t"))
+    alike = alike.select("item_id", "is_tracked", "watch_count", "_plays", "_t.*")
+    kept = [F.sum(F.when(decision_expr(policy)[0], F.col("_plays")).otherwise(0)).alias(f"_{i}")
+            for i, (_, policy) in enumerate(cases)]
+    per_title = alike.groupBy("item_id").agg(F.max(F.coalesce("size_bytes", F.lit(0))).alias("_bytes"), *kept)
+
+    def total(value: Column, name: str) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long").alias(name)
+    totals = [F.struct(*[F.lit(v).alias(k) for k, v in labels.items()],
+                       total(F.col(f"_{i}"), "plays_kept"),
+                       total(F.when(F.col(f"_{i}") > 0, 1), "titles_kept"),
+                       total(F.when(F.col(f"_{i}") > 0, F.col("_bytes")), "bytes_kept"))
+              for i, (labels, _) in enumerate(cases)]
+    return per_title.agg(F.array(*totals).alias("_cases")).select(F.inline("_cases"))
+
+
 def threshold_sweep(enriched: DataFrame, watch_thresholds=(1, 2, 3), classic_ratings=(8.0, 8.5, 9.0),
                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Plays, titles and bytes kept at each (watch threshold, classic rating) grid point.
+    """Plays, titles and bytes kept at each (watch threshold, classic rating) grid point."""
+    return replay_policies(enriched, [
+        ({"watch_threshold": int(w), "classic_rating": float(c)}, replace(policy, watch_threshold=w, classic_rating=c))
+        for w in watch_thresholds for c in classic_ratings])
+
+
+def compare_policies(enriched: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """What stricter policies would have kept, one remedy at a time and all together."""
+    remedies = {
+        "watch_3": {"watch_threshold": 3},
+        "no_rare": {"detect_rare": False},
+        "no_documentary": {"excluded_genres": ("Documentary",)},
+        "rating_9": {"classic_rating": 9.0},
+    }
+    together = {k: v for changes in remedies.values() for k, v in changes.items()}
+    cases = {"current": {}, **remedies, "all": together}
+    found = replay_policies(enriched, [({"policy": name}, replace(policy, **changes)) for name, changes in cases.items()])
+    # One row per policy, so a single group holds them all.
+    current = F.max(F.when(F.col("policy") == "current", F.col("bytes_kept"))).over(Window.partitionBy(F.lit(1)))
+    return found.withColumn("bytes_saved", current - F.col("bytes_kept"))
+
 
-    The grid is a fixed handful of literal rows, so it is broadcast; each play
-    is re-decided once per point and the result pre-aggregated per title.
+def film_overview(library: DataFrame, titles: DataFrame, files: DataFrame, conversions: DataFrame,
+                  completed: DataFrame) -> DataFrame:
+    """Per managed film: distinct files by place, outcome of the latest conversion, and last completed play.
+
+    Listing and conversions are reduced to one row per movie folder, plays to one row
+    per normalized title and year, before they meet the library.
     """
-    spark = enriched.sparkSession
-    grid = spark.createDataFrame([(int(w), float(c)) for w in watch_thresholds for c in classic_ratings],
-                                 "watch_threshold int, classic_rating double")
-    download, _, _ = decision_expr(policy, watch_threshold=F.col("watch_threshold"),
-                                   classic_rating=F.col("classic_rating"))
-    crossed = enriched.select("item_id", "community_rating", "rare", "is_family", "is_tracked",
-                              "watch_count", "size_bytes").crossJoin(F.broadcast(grid))
-    kept = crossed.filter(download)
-    per_title = (kept.groupBy("watch_threshold", "classic_rating", "item_id")
-                 .agg(F.count(F.lit(1)).alias("_plays"), F.max(F.coalesce("size_bytes", F.lit(0))).alias("_bytes")))
-    totals = per_title.groupBy("watch_threshold", "classic_rating").agg(
-        F.sum("_plays").alias("plays_kept"), F.count(F.lit(1)).alias("titles_kept"),
-        F.sum("_bytes").alias("bytes_kept"))
-    return (grid.join(totals, ["watch_threshold", "classic_rating"], "left")
-            .select("watch_threshold", "classic_rating",
-                    F.coalesce("plays_kept", F.lit(0)).cast("long").alias("plays_kept"),
-                    F.coalesce("titles_kept", F.lit(0)).cast("long").alias("titles_kept"),
-                    F.coalesce("bytes_kept", F.lit(0)).cast("long").alias("bytes_kept")))
+    folder = F.regexp_extract("path", r"^movies/([^/]*)/", 1)
+    def place(name: str, *upstreams: str) -> Column:
+        return F.max(F.col("upstream").isin(*upstreams).cast("int")).alias(name)
+    paths = (files.filter(F.col("link_target").isNull() & F.col("path").rlike(r"^movies/[^/]*/"))
+             .groupBy(folder.alias("_folder"), "path")
+             .agg(place("local_files", "local"), place("cloud_files", "cloud_a", "cloud_b"), place("backup_files", "backup")))
+    counts = ["local_files", "cloud_files", "backup_files"]
+    stored = paths.groupBy("_folder").agg(*[F.sum(c).alias(c) for c in counts])
+    media = r"^/data/media/movies/([^/]*)/"
+    latest = (conversions.filter(F.col("file_path").rlike(media)).groupBy(F.regexp_extract("file_path", media, 1).alias("_folder"))
+              .agg(F.max(F.struct("timestamp", "conversion_id", "succeeded")).alias("_c"))
+              .select("_folder", F.col("_c.succeeded").alias("converted")))
+    last = completed.groupBy("item_id").agg(F.max("received_at").alias("_last"))
+    plays = title_keys(titles).join(last, "item_id").groupBy("_key", "_year").agg(F.max("_last").alias("last_play"))
+    films = library.select("movie_id", F.substring_index("path", "/", -1).alias("_folder"),
+                           title_key(F.col("title")).alias("_key"), F.col("year").alias("_year"))
+    return (films.join(stored, "_folder", "left").join(latest, "_folder", "left").join(plays, ["_key", "_year"], "left")
+            .select("movie_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], "converted", "last_play"))

@@ -31,6 +31,23 @@ def completed_plays(events: DataFrame, min_pct: int = 90, inclusive: bool = Fals
                         F.col("position_ticks").cast("double") * 100.0 / F.col("run_time_ticks").cast("double")))
 
 
+def watch_history(events: DataFrame, min_pct: int = 90) -> DataFrame:
+    """Each user's record of each title: completed plays, last event and where to resume.
+
+    A title resumes at the position of its latest progress or stop event that has one,
+    or at 0 when that position is past ``min_pct`` percent.
+    """
+    known = events.filter(F.col("event").isin("PlaybackStart", "PlaybackProgress", "PlaybackStop"))
+    placed = F.col("event").isin("PlaybackProgress", "PlaybackStop") & F.col("position_ticks").isNotNull()
+    latest = F.max(F.when(placed, F.struct("received_at", "event_id", "position_ticks", "run_time_ticks"))).alias("_r")
+    records = known.groupBy("user_id", "item_id").agg(
+        F.count_if(is_completed(min_pct)).alias("play_count"), F.max("received_at").alias("last_played_at"), latest)
+    at, run = F.col("_r.position_ticks").cast("decimal(20,0)"), F.col("_r.run_time_ticks").cast("decimal(20,0)")
+    over = (run > 0) & (at * 100 > run * min_pct)
+    return records.select("user_id", "item_id", "play_count", "last_played_at",
+                          F.when(over, 0).otherwise(F.coalesce("_r.position_ticks", F.lit(0))).cast("long").alias("resume_ticks"))
+
+
 def tag_tracked(events: DataFrame, tracked: tuple[str, ...] = ("admin",)) -> DataFrame:
     """``is_tracked``: the user name is one of ``tracked`` exactly; false for guests and nulls."""
     return events.withColumn("is_tracked", F.coalesce(F.col("user_name").isin(list(tracked)), F.lit(False)))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import dns as N
+from reelhouse.session import scratch_path
 from reelhouse.sources import filter_lists as FLS
-from reelhouse.tables import read_table, spread
+from reelhouse.sources.tables_io import write_by_day
+from reelhouse.tables import read_table
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -14,7 +16,7 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def queries(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "dns_queries", "query_id", "ts", "client_ip", "qname"))
+    return read_table(spark, root, "dns_queries", "query_id", "ts", "client_ip", "qname")
 
 
 def parse_filter_lists(spark: SparkSession, root: str) -> DataFrame:
@@ -36,8 +38,11 @@ def verdicts(spark: SparkSession, root: str) -> DataFrame:
     return N.dns_verdicts(queries(spark, root), FLS.blocked_domains(lines), FLS.rewrite_rules(lines))
 
 
-def dns_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    return verdicts(spark, root)
+def dns_verdicts(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Write the verdicts by UTC day (to a fresh table unless one is named) and return what the table holds."""
+    table_path = table_path or scratch_path(spark, "dns-verdicts")
+    write_verdicts(spark, root, table_path)
+    return spark.read.parquet(table_path).drop("day")
 
 
 def dns_client_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -50,5 +55,4 @@ def top_blocked_domains(spark: SparkSession, root: str) -> DataFrame:
 
 def write_verdicts(spark: SparkSession, root: str, table_path: str) -> None:
     """Persist the verdicts partitioned by UTC day; rerunning replaces only the days written."""
-    from reelhouse.sources.tables_io import write_by_day
     write_by_day(verdicts(spark, root), table_path, "ts")

@@ -9,15 +9,18 @@ from reelhouse.config import DEFAULT_POLICY, Policy
 from reelhouse.operators import decisions as D
 from reelhouse.operators import plays as P
 from reelhouse.operators import reports as R
+from reelhouse.session import checkpoint_root, lasting_path, scratch_path
 from reelhouse.sources import playback as S
-from reelhouse.tables import read_table, spread
+from reelhouse.sources.logs import read_decision_logs, write_decision_logs
+from reelhouse.sources.tables_io import write_by_day
+from reelhouse.tables import read_table
 
 DECISION_COLUMNS = ["event_id", "received_at", "user_id", "item_id", "is_tracked", "watch_count",
                     "download", "reason_code", "reason"]
 
 
 def deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "playback_events", "event_id", "received_at", "ingested_at", "payload"))
+    return read_table(spark, root, "playback_events", "event_id", "received_at", "ingested_at", "payload")
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
@@ -47,8 +50,12 @@ def download_decisions_for(spark: SparkSession, root: str, policy: Policy = DEFA
 
 # Jobs, one per report ------------------------------------------------------
 
-def ingest_playback(spark: SparkSession, root: str) -> DataFrame:
-    return events(spark, root)
+def ingest_playback(spark: SparkSession, root: str, table_path: str | None = None,
+                    quarantine_path: str | None = None) -> DataFrame:
+    """Write events and quarantine by UTC day (to fresh tables unless named) and return the events table."""
+    table_path = table_path or scratch_path(spark, "play-events")
+    write_events(spark, root, table_path, quarantine_path or scratch_path(spark, "quarantine"))
+    return spark.read.parquet(table_path).select(*S.EVENT_COLUMNS)
 
 
 def playback_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -88,8 +95,30 @@ def resolve_watch_counts(spark: SparkSession, root: str) -> DataFrame:
     return P.resolve_watch_counts(events(spark, root), user_data)
 
 
-def download_decisions(spark: SparkSession, root: str) -> DataFrame:
-    return download_decisions_for(spark, root)
+def download_decisions(spark: SparkSession, root: str, table_path: str | None = None,
+                       log_folder: str | None = None) -> DataFrame:
+    """Decide every completed play, write table and daily logs (fresh ones unless named), return the table."""
+    table_path = table_path or scratch_path(spark, "decisions")
+    write_decisions(download_decisions_for(spark, root), table_path, log_folder or scratch_path(spark, "decision-logs"))
+    return spark.read.parquet(table_path).select(*DECISION_COLUMNS)
+
+
+def compare_policies(spark: SparkSession, root: str) -> DataFrame:
+    return D.compare_policies(decision_inputs(spark, root))
+
+
+def rebuild_watch_history(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Write every user's rebuilt records (to a fresh table unless one is named) and return them."""
+    table_path = table_path or scratch_path(spark, "watch-history")
+    P.watch_history(events(spark, root)).write.parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
+def film_overview(spark: SparkSession, root: str) -> DataFrame:
+    return D.film_overview(library(spark, root), titles(spark, root),
+                           read_table(spark, root, "storage_files", "upstream", "path", "link_target"),
+                           read_table(spark, root, "conversion_events", "conversion_id", "timestamp", "file_path", "succeeded"),
+                           completed(spark, root))
 
 
 def retention_tiers(spark: SparkSession, root: str) -> DataFrame:
@@ -183,19 +212,17 @@ def playback_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def decision_log_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write the decisions as daily logs under the checkpoint folder and read them back."""
-    from reelhouse.session import scratch_path
-    from reelhouse.sources.logs import read_decision_logs, write_decision_logs
     folder = scratch_path(spark, "decision-logs")
-    write_decision_logs(download_decisions_for(spark, root), folder).collect()
+    write_decision_logs(download_decisions_for(spark, root), folder)
     return read_decision_logs(spark, folder)
 
 
 def write_decisions(decisions: DataFrame, table_path: str, log_folder: str) -> None:
-    """Persist decisions: the day-partitioned table (a rerun of a day replaces it) and the daily logs."""
-    from reelhouse.sources.logs import write_decision_logs
-    from reelhouse.sources.tables_io import write_by_day
+    """Persist decisions: the day-partitioned table and the daily logs; a rerun of a day replaces both."""
+    checkpoint_root(decisions.sparkSession)
+    decisions = decisions.checkpoint()
     write_by_day(decisions, table_path, "received_at")
-    write_decision_logs(decisions, log_folder).collect()
+    write_decision_logs(decisions, log_folder)
 
 
 def queued_movies(spark: SparkSession, root: str) -> DataFrame:
@@ -207,11 +234,14 @@ def queued_movies(spark: SparkSession, root: str) -> DataFrame:
 
 def queue_download_commands(spark: SparkSession, root: str, outbox: str | None = None,
                             batch_size: int = 50) -> DataFrame:
-    """Queue search commands for new movies in the outbox; returns the queued movies."""
-    from reelhouse.session import scratch_path
-    from reelhouse.sources.outbox import write_commands
-    queued = queued_movies(spark, root).cache()
-    write_commands(spark, queued, outbox or scratch_path(spark, "outbox"), batch_size)
+    """Queue search commands for new movies in the outbox; returns the queued movies.
+
+    Unless an outbox is named, all runs over one folder of tables share one, so no
+    run commands a movie again.
+    """
+    checkpoint_root(spark)
+    queued = queued_movies(spark, root).checkpoint()
+    write_commands(spark, queued, outbox or lasting_path(spark, root, "outbox"), batch_size)
     return queued
 
 
@@ -219,9 +249,12 @@ def predict_rewatch(spark: SparkSession, root: str, cutoff: str = "2026-01-01 00
                     model_path: str | None = None) -> DataFrame:
     """Fit the rewatch model on first plays before ``cutoff``, save it and score later first plays."""
     from reelhouse.operators import rewatch as RW
-    from reelhouse.session import scratch_path
-    evs = events(spark, root).select("user_id", "item_id", "event", "received_at")
-    plays = P.completed_plays(events(spark, root)).select("user_id", "user_name", "item_id", "received_at")
+    checkpoint_root(spark)
+    # Training and scoring read the events many times, so the parsed columns are stored once.
+    rows = events(spark, root).select("user_id", "user_name", "item_id", "event", "received_at",
+                                      P.is_completed().alias("done")).checkpoint()
+    evs = rows.select("user_id", "item_id", "event", "received_at")
+    plays = rows.filter("done").select("user_id", "user_name", "item_id", "received_at")
     feats = D.title_features(titles(spark, root))
     train, score = RW.rewatch_dataset(plays, evs, feats, cutoff)
     model = RW.fit_rewatch_model(train)
@@ -236,7 +269,6 @@ def write_events(spark: SparkSession, root: str, table_path: str, quarantine_pat
     deliveries. Only the days present are overwritten, so a rerun or a
     restart never duplicates rows.
     """
-    from reelhouse.sources.tables_io import write_by_day
     write_by_day(events(spark, root), table_path, "received_at")
     write_by_day(playback_quarantine(spark, root), quarantine_path, "ingested_at")
 

@@ -6,7 +6,7 @@ windows, JSON functions instead of a fixed schema) and are used by the tests.
 
 EVENTS = """
 WITH parsed AS (
-  SELECT event_id, received_at, ingested_at, TRY_CAST(payload AS JSON) AS j FROM playback_events
+  SELECT event_id, received_at, ingested_at, payload, TRY_CAST(payload AS JSON) AS j FROM playback_events
 ), valid AS (
   SELECT * FROM parsed
   WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
@@ -14,9 +14,9 @@ WITH parsed AS (
     AND json_type(j, '$.ItemId') = 'VARCHAR'
 ), events AS (
   SELECT event_id,
-         arg_min(received_at, ingested_at) AS received_at,
+         arg_min(received_at, (ingested_at, received_at, payload)) AS received_at,
          min(ingested_at) AS first_ingested_at,
-         arg_min(j, ingested_at) AS j
+         arg_min(j, (ingested_at, received_at, payload)) AS j
   FROM valid GROUP BY event_id
 ), ev AS (
   SELECT event_id, received_at, first_ingested_at,
@@ -268,3 +268,47 @@ ORACLE.update({
     "playback_sessions": PLAYBACK_SESSIONS,
     "missing_media": MISSING_MEDIA,
 })
+
+COMPARE_POLICIES = EVENTS + """
+, g AS (SELECT d.item_id, d.is_tracked, d.watch_count, d.community_rating AS r, coalesce(d.rare, false) AS rare,
+               coalesce(d.is_family, false) AS fam, coalesce(list_contains(t.genres, 'Documentary'), false) AS doc, d.size_bytes
+        FROM dec d LEFT JOIN titles t USING (item_id)),
+p(policy, watch, use_rare, no_doc, rating) AS (VALUES ('current', 2, true, false, 8.5), ('watch_3', 3, true, false, 8.5),
+  ('no_rare', 2, false, false, 8.5), ('no_documentary', 2, true, true, 8.5), ('rating_9', 2, true, false, 9.0),
+  ('all', 3, false, true, 9.0)),
+k AS (SELECT p.policy, g.item_id, count(*) AS n, max(coalesce(g.size_bytes, 0)) AS b FROM g, p
+      WHERE NOT (p.no_doc AND g.doc) AND (coalesce(g.r >= p.rating, false) OR (p.use_rare AND g.rare) OR g.fam
+            OR (g.is_tracked AND g.watch_count >= p.watch)) GROUP BY 1, 2),
+s AS (SELECT p.policy, coalesce(sum(n), 0)::BIGINT AS plays_kept, count(k.item_id) AS titles_kept,
+             coalesce(sum(b), 0)::BIGINT AS bytes_kept FROM p LEFT JOIN k USING (policy) GROUP BY 1)
+SELECT *, (SELECT bytes_kept FROM s WHERE policy = 'current') - bytes_kept AS bytes_saved FROM s"""
+REBUILD_WATCH_HISTORY = EVENTS + """
+, e AS (SELECT * FROM ev WHERE event IN ('PlaybackStart', 'PlaybackProgress', 'PlaybackStop')),
+spot AS (SELECT user_id, item_id, position_ticks AS p, run_time_ticks AS r,
+              row_number() OVER (PARTITION BY user_id, item_id ORDER BY received_at DESC, event_id DESC) AS n
+       FROM e WHERE event <> 'PlaybackStart' AND position_ticks IS NOT NULL),
+plays AS (SELECT user_id, item_id, count(*) AS c FROM done GROUP BY 1, 2),
+pairs AS (SELECT user_id, item_id, max(received_at) AS last_played_at FROM e GROUP BY 1, 2)
+SELECT user_id, item_id, coalesce(c, 0) AS play_count, last_played_at,
+       CASE WHEN spot.r > 0 AND spot.p::HUGEINT * 100 > spot.r::HUGEINT * 90 THEN 0 ELSE coalesce(spot.p, 0) END AS resume_ticks
+FROM pairs LEFT JOIN plays USING (user_id, item_id) LEFT JOIN (SELECT * FROM spot WHERE n = 1) spot USING (user_id, item_id)"""
+FILM_OVERVIEW = EVENTS + """
+, l AS (SELECT movie_id, string_split(path, '/')[-1] AS folder, year,
+               lower(regexp_replace(trim(title), '\\s+', ' ', 'g')) AS k FROM movie_library),
+f AS (SELECT l.movie_id, count(DISTINCT s.path) FILTER (upstream = 'local') AS local_files,
+             count(DISTINCT s.path) FILTER (upstream IN ('cloud_a', 'cloud_b')) AS cloud_files,
+             count(DISTINCT s.path) FILTER (upstream = 'backup') AS backup_files
+      FROM l JOIN storage_files s ON s.link_target IS NULL AND split_part(s.path, '/', 1) = 'movies'
+        AND split_part(s.path, '/', 2) = l.folder AND starts_with(s.path, 'movies/' || l.folder || '/') GROUP BY 1),
+c AS (SELECT l.movie_id, arg_max(succeeded, (timestamp, conversion_id)) AS converted FROM l JOIN conversion_events e
+        ON split_part(e.file_path, '/', 5) = l.folder AND starts_with(e.file_path, '/data/media/movies/' || l.folder || '/') GROUP BY 1),
+p AS (SELECT l.movie_id, max(d.received_at) AS last_play FROM l JOIN titles t ON t.production_year = l.year
+        AND lower(regexp_replace(trim(t.name), '\\s+', ' ', 'g')) = l.k JOIN done d USING (item_id) GROUP BY 1)
+SELECT movie_id, coalesce(local_files, 0) AS local_files, coalesce(cloud_files, 0) AS cloud_files,
+       coalesce(backup_files, 0) AS backup_files, converted, last_play
+FROM l LEFT JOIN f USING (movie_id) LEFT JOIN c USING (movie_id) LEFT JOIN p USING (movie_id)"""
+ORACLE.update({
+    "compare_policies": COMPARE_POLICIES,
+    "rebuild_watch_history": REBUILD_WATCH_HISTORY,
+    "film_overview": FILM_OVERVIEW,
+})

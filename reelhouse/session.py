@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -16,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Writing a file for each day costs time per file, so small tables keep several writers.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Stream state (play histories, seen event ids) lives in RocksDB on local
@@ -72,6 +75,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/reelhouse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, root: str, name: str) -> str:
+    """A path under the checkpoint folder that every run over the tables in ``root`` shares."""
+    return f"{checkpoint_root(spark)}/reelhouse/{name}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python-side helpers can open the path."""
     if path.startswith("file://"):

@@ -61,7 +61,7 @@ def _hash(root: str):
 
 
 def scan_files(spark: SparkSession, root: str, glob: str = "*", checksum: bool = True,
-               partitions: int | None = None, max_depth: int = 64) -> DataFrame:
+               partitions: int | None = None) -> DataFrame:
     """One row per regular file under ``root`` (hidden files included).
 
     ``root`` must be visible at the same path on every executor (a shared
@@ -75,14 +75,10 @@ def scan_files(spark: SparkSession, root: str, glob: str = "*", checksum: bool =
     n = partitions or spark.sparkContext.defaultParallelism
     frontier = spark.createDataFrame([("",)], "dir string")
     levels = []
-    for _ in range(max_depth):
+    while not frontier.isEmpty():
         listed = (frontier.repartition(n).mapInPandas(_list_level(base, glob), LEVEL_SCHEMA)).checkpoint()
         levels.append(listed.filter(F.col("kind") == "file").select("path", "size_bytes", "mtime_s"))
         frontier = listed.filter(F.col("kind") == "dir").select(F.col("path").alias("dir"))
-        if frontier.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"folder tree under {root} is deeper than {max_depth} levels")
     listing = levels[0]
     for level in levels[1:]:
         listing = listing.unionByName(level)

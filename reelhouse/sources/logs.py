@@ -7,67 +7,44 @@ Lines are ``YYYY-MM-DD HH:MM:SS <message>``. Each decision writes a
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.time import utc_date, utc_stamp
-from reelhouse.session import local_path
 
 LINE = r"^(\d{4}-\d{2}-\d{2})?(?: \d{2}:\d{2}:\d{2})? ?(.*)$"
 
 
-def _write_days(folder: str):
-    """Per task: lines arrive sorted by (day, time, event); each day's file is streamed out.
+def write_decision_logs(decisions: DataFrame, folder: str) -> None:
+    """Write one log file per UTC day, in time order; writing a day again replaces its file.
 
-    Only one Arrow batch is in memory at a time; a day's file is written under
-    a temporary name and renamed when the day is complete, so a retried task
-    replaces it whole.
+    Spark writes the days beside their final place, in whichever file system holds
+    ``folder``; each finished file then takes its name.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(folder, exist_ok=True)
-        fh, day, tmp, n, done = None, None, None, 0, []
-
-        def close():
-            if fh is not None:
-                fh.close()
-                name = f"decisions_{day.replace('-', '')}.log"
-                os.replace(tmp, os.path.join(folder, name))
-                done.append((day, name, n))
-
-        for batch in batches:
-            for d, stamp, item, count, download, reason in zip(
-                    batch["day"], batch["stamp"], batch["item_id"], batch["watch_count"],
-                    batch["download"], batch["reason"]):
-                if d != day:
-                    close()
-                    day, n = d, 0
-                    tmp = os.path.join(folder, f".{d}.{os.getpid()}.tmp")
-                    fh = open(tmp, "w", encoding="utf-8")
-                fh.write(f"{stamp} Watch count for {item}: {count}\n")
-                verb = "DOWNLOAD TRIGGERED for" if download else "No download needed for"
-                fh.write(f"{stamp} {verb} {item} - Reason: {reason}\n")
-                n += 1
-        close()
-        yield pd.DataFrame(done, columns=["day", "file", "decisions"])
-    return run
-
-
-def write_decision_logs(decisions: DataFrame, folder: str) -> DataFrame:
-    """Write one log file per UTC day (rewriting a day replaces its file); returns the files written.
-
-    Rows are hash-partitioned by day and sorted, so each day is written by one
-    task, in time order, to a shared folder, without holding the day in memory.
-    """
-    rows = decisions.select(
-        "event_id", "received_at", "item_id", "watch_count", "download", "reason",
-        utc_date("received_at").cast("string").alias("day"),
-        utc_stamp("received_at").alias("stamp"))
-    ordered = rows.repartition("day").sortWithinPartitions("day", "received_at", "event_id")
-    return ordered.mapInPandas(_write_days(local_path(folder)), "day string, file string, decisions long")
+    spark = decisions.sparkSession
+    stamp, item = utc_stamp("received_at"), F.col("item_id")
+    verb = F.when(F.col("download"), "DOWNLOAD TRIGGERED for ").otherwise("No download needed for ")
+    lines = F.concat(stamp, F.lit(" Watch count for "), item, F.lit(": "), F.col("watch_count").cast("string"), F.lit("\n"),
+                     stamp, F.lit(" "), verb, item, F.lit(" - Reason: "), F.col("reason"))
+    staged = f"{folder.rstrip('/')}/_staged-{uuid.uuid4().hex[:12]}"
+    (decisions.select(utc_date("received_at").alias("day"), "received_at", "event_id", lines.alias("value"))
+     .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "day").sortWithinPartitions("day", "received_at", "event_id")
+     .select("day", "value").write.partitionBy("day").text(staged))
+
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    place = hadoop.Path(staged)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = hadoop.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration())
+    replace = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    replace[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    for found in files.globStatus(hadoop.Path(place, "day=*/part-*")):
+        day = found.getPath().getParent().getName().removeprefix("day=").replace("-", "")
+        goal = files.makeQualified(hadoop.Path(folder, f"decisions_{day}.log"))
+        if not files.rename(found.getPath(), goal):  # some file systems refuse where the day has a file already
+            names.rename(found.getPath(), goal, replace)
+    files.delete(place, True)
 
 
 def read_decision_logs(spark: SparkSession, folder: str) -> DataFrame:

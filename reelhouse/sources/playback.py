@@ -93,19 +93,18 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
 def dedupe_events(parsed_valid: DataFrame) -> DataFrame:
     """One row per event_id; a redelivered copy adds nothing.
 
-    Copies normally carry the same payload; if they do not, the copy ingested
-    first (then the smallest values) is kept, so reruns give the same rows.
-    ``first_ingested_at`` is the earliest ingestion among the valid copies.
+    Copies may differ: the valid copy ingested first is kept, then the one received
+    first, then the smallest payload, so reruns give the same rows.
     The grouping pre-aggregates before the shuffle.
     """
-    fields = [c for c in EVENT_COLUMNS if c not in ("event_id", "first_ingested_at")]
-    keep = F.min(F.struct(F.col("ingested_at"), *[F.col(c) for c in fields])).alias("_k")
+    fields = [c for c in EVENT_COLUMNS if c not in ("event_id", "first_ingested_at", "received_at")]
+    keep = F.min(F.struct("ingested_at", "received_at", "payload", *fields)).alias("_k")
     grouped = parsed_valid.groupBy("event_id").agg(keep)
     return grouped.select(
         "event_id",
         F.col("_k.received_at").alias("received_at"),
         F.col("_k.ingested_at").alias("first_ingested_at"),
-        *[F.col(f"_k.{c}").alias(c) for c in fields if c != "received_at"],
+        *[F.col(f"_k.{c}").alias(c) for c in fields],
     ).select(*EVENT_COLUMNS)
 
 

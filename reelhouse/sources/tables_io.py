@@ -14,8 +14,12 @@ from reelhouse.functions.time import utc_date
 
 
 def write_by_day(df: DataFrame, path: str, ts_col: str, day_col: str = "day") -> None:
-    """Write ``df`` partitioned by the UTC day of ``ts_col``, replacing only those days."""
-    (df.withColumn(day_col, utc_date(ts_col))
+    """Write ``df`` partitioned by the UTC day of ``ts_col``, replacing only those days.
+
+    Rows are rebalanced by day first, so a day becomes a few files of even size: a
+    quiet day one, a busy day as many as its size needs.
+    """
+    (df.withColumn(day_col, utc_date(ts_col)).hint("rebalance", day_col)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_col).parquet(path))
 
@@ -52,5 +56,5 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str, ts_
         combined = combined.checkpoint()
     else:
         combined = incoming
-    (combined.drop("_prio").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (combined.drop("_prio").hint("rebalance", day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_col).parquet(path))

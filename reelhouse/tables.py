@@ -14,18 +14,3 @@ def read_table(spark: SparkSession, root: str, name: str, *columns: str) -> Data
     df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Parquet splits by row group, so one large row group is one task; before a
-    costly per-row step (JSON parsing, regex expansion) such a scan is
-    rebalanced round-robin. With many input splits, as on a cluster, the scan
-    is returned unchanged and nothing is shuffled.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access: keep the scan as it is
-        return df
-    return df.repartition(cores) if splits < cores else df

@@ -4,10 +4,10 @@ import pytest
 
 from reelhouse.plans import conversions, health, network, photos, playback, storage
 
-JOBS = [playback.download_decisions, playback.rolling_watch_count, playback.first_trigger,
+JOBS = [playback.download_decisions_for, playback.rolling_watch_count, playback.first_trigger,
         playback.actionable_downloads, playback.stale_titles, playback.user_watch_patterns,
         playback.playback_loops, conversions.hdr_reliability, conversions.verify_conversions,
-        storage.union_listings, storage.cache_retention, storage.sync_diff, network.dns_verdicts,
+        storage.union_listings, storage.cache_retention, storage.sync_diff, network.verdicts,
         network.top_blocked_domains, health.probe_failure_streaks, photos.build_albums, photos.attach_sidecars]
 
 
@@ -27,9 +27,9 @@ def test_scan_reads_only_needed_columns(spark, sf):
     assert "file_path" not in plan and "error_message" not in plan
 
 
-def test_threshold_grid_is_broadcast(spark, sf):
+def test_policies_are_replayed_without_copying_plays(spark, sf):
     plan = _plan(playback.threshold_sweep(spark, sf))
-    assert "BroadcastNestedLoopJoin" in plan and "CartesianProduct" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan and "Expand" not in plan
 
 
 def _scans(plan: str, table: str) -> int:
@@ -37,10 +37,10 @@ def _scans(plan: str, table: str) -> int:
 
 
 @pytest.mark.parametrize("job,table,most", [
-    (playback.download_decisions, "playback_events", 1),
+    (playback.download_decisions_for, "playback_events", 1),
     (playback.resolve_watch_counts, "playback_events", 1),
     (playback.never_rewatched, "playback_events", 1),
-    (network.dns_verdicts, "dns_queries", 2),
+    (network.verdicts, "dns_queries", 2),
     (network.top_blocked_domains, "dns_queries", 2),
 ])
 def test_large_tables_are_read_at_most_as_planned(spark, sf, job, table, most):

@@ -29,11 +29,13 @@ def test_outbox_commands_each_movie_once(spark):
 
 
 def test_decision_logs_round_trip(spark, sf):
-    decisions = playback.download_decisions(spark, sf)
+    decisions = playback.download_decisions_for(spark, sf)
     folder = scratch_path(spark, "logs-test")
-    written = write_decision_logs(decisions, folder).collect()
-    names = os.listdir(local_path(folder))
-    assert len(names) == len(written) and all(n.startswith("decisions_") and n.endswith(".log") for n in names)
+    write_decision_logs(decisions, folder)
+    write_decision_logs(decisions, folder)  # a second run replaces every day
+    names = {n for n in os.listdir(local_path(folder)) if not n.startswith(".")}
+    days = decisions.select(F.date_format("received_at", "yyyyMMdd").alias("day")).distinct().collect()
+    assert names == {f"decisions_{r.day}.log" for r in days}
     back = read_decision_logs(spark, folder)
     want = decisions.select(F.to_date("received_at").alias("day"), "item_id",
                             F.when(F.col("download"), "triggered").otherwise("rejected").alias("kind"),
@@ -79,7 +81,7 @@ def test_event_and_decision_tables_rerun_without_duplicates(spark, sf):
     events = spark.read.parquet(table)
     assert events.count() == events.select("event_id").distinct().count() == playback.events(spark, sf).count()
     assert spark.read.parquet(bad).count() == playback.playback_quarantine(spark, sf).count()
-    decisions = playback.download_decisions(spark, sf)
+    decisions = playback.download_decisions_for(spark, sf)
     dtable, logs = scratch_path(spark, "decisions-test"), scratch_path(spark, "decision-logs-test")
     playback.write_decisions(decisions, dtable, logs)
     one_day = decisions.filter(F.to_date("received_at") == decisions.select(F.min(F.to_date("received_at"))).first()[0])
@@ -94,7 +96,7 @@ def test_verdicts_and_backup_plan_writers(spark, sf):
     network.write_verdicts(spark, sf, table)
     network.write_verdicts(spark, sf, table)
     written = spark.read.parquet(table)
-    assert written.count() == network.dns_verdicts(spark, sf).count()
+    assert written.count() == network.verdicts(spark, sf).count()
     assert "day" in written.columns
     plan = storage.nightly_backup_plan(spark, sf)
     manifest, prune = scratch_path(spark, "manifest"), scratch_path(spark, "prune")
