@@ -113,3 +113,14 @@ def test_photo_import_writes_catalog_and_plan(spark, sf):
     assert first > 0 and skipped > 0
     photos.import_photos(spark, sf, catalog, plan)
     assert spark.read.parquet(catalog).count() == first
+
+
+def test_queued_movies_are_commanded_once_across_runs(spark, sf):
+    outbox = scratch_path(spark, "queue-test")
+    first = playback.queue_download_commands(spark, sf, outbox).collect()
+    again = playback.queue_download_commands(spark, sf, outbox).collect()
+    want = playback.actionable_downloads(spark, sf).filter("status = 'queue'").select("movie_id").distinct().collect()
+    assert sorted(first) == sorted(again) and {r.movie_id for r in first} == {r.movie_id for r in want}
+    commands = spark.read.option("recursiveFileLookup", True).json(outbox)
+    commanded = [r.m for r in commands.select(F.explode("movieIds").alias("m")).collect()]
+    assert sorted(commanded) == sorted(r.movie_id for r in first)
