@@ -1,20 +1,26 @@
-"""Language-model scoring with a hierarchical Pitman-Yor model.
-
-A word's context is the ending of the word before it. Every context is a
-restaurant whose customers are the words seen there; all contexts share one
-parent restaurant over single words, which draws from a uniform base. Gibbs
-sampling seats the customers, and predictive probabilities are averaged over
-several seatings.
-
-All that concerns one word lies in one bucket: its counts in every context and
-the documents that hold it. A seating therefore needs only the restaurants' table
-totals from elsewhere, one number per context, which each round gathers anew.
-Documents' scores are sums over buckets.
+"""Language-model scoring with a hierarchical Pitman-Yor model of word pairs.
+
+Every word is the context of the one after it. A context is a restaurant whose
+customers are the words seen after it; all contexts share one parent restaurant
+over single words, which draws from a uniform base. Gibbs sampling seats the
+customers, and predictive probabilities are averaged over several seatings.
+
+Pairs of words lie in a square of blocks: the context's hash names the row and the
+word's the column, so a frequent word or context is spread over many blocks.
+Given the state of all restaurants, each pair is seated on its own. A block sends its
+table counts to the places that keep a column's words or a row's contexts, and
+gets their new state back in the order it asked.
+
+Texts travel in batches of some megabytes. A batch asks each block once for its
+distinct pairs and adds up the answers itself, so a pair that every document
+holds costs one number per batch.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,24 +32,36 @@ from reelhouse.llm.rows import NO_ID, order_id, pack, unpack
 from reelhouse.llm.superkmers import range_hashes
 from reelhouse.session import checkpoint_root
 
-CONTEXTS = 64
 DISCOUNT, STRENGTH = 0.7, 10.0
 END_TOKEN = np.uint64(0x6A09E667F3BCC909)
+STATE = "block long, words boolean, value binary, tables double, parents double, types long, tokens long"
 
 
-def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, context and document of every token: words with A-Z in lower case, then one end per text."""
+def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and document of every token: words with A-Z in lower case, then one end per text."""
     text = np.frombuffer(b"".join(t + b"\xff" for t in texts), np.uint8)
     text = np.where((text >= 65) & (text <= 90), text + 32, text).astype(np.uint8)
     starts, ends = words_of(text)
     doc = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
-    ending = 1 + (text[ends - 1].astype(np.int64) * 31 + text[np.maximum(starts, ends - 2)]) % (CONTEXTS - 1)
     words = np.bincount(doc, minlength=len(texts))
     at, last = np.arange(len(starts)) + doc, np.cumsum(words) + np.arange(len(texts))
-    token, owner, context = np.empty(len(starts) + len(texts), np.uint64), np.empty(len(starts) + len(texts), np.int64), np.zeros(len(starts) + len(texts), np.int64)
+    token, owner = np.empty(len(starts) + len(texts), np.uint64), np.empty(len(starts) + len(texts), np.int64)
     token[at], token[last], owner[at], owner[last] = range_hashes(text, starts, ends, 0), END_TOKEN, doc, np.arange(len(texts))
-    context[at + 1] = ending
-    return token, context, owner
+    return token, owner
+
+
+def pairs_of(texts: list[bytes], side: int) -> tuple[np.ndarray, ...]:
+    """Distinct pairs by block, word and context, and every token's pair and document.
+
+    Returns the words' hashes, block, word and context of each pair, and pair and
+    document of each token. A text's first word follows the end of another text.
+    """
+    token, owner = tokens_of(texts)
+    words, word = np.unique(token, return_inverse=True)
+    context = np.r_[word[-1], word[:-1]]
+    place, n = (words % np.uint64(side)).astype(np.int64), len(words)
+    keys, pair = np.unique(((place[context] * side + place[word]) * n + word) * n + context, return_inverse=True)
+    return words, keys // (n * n), keys // n % n, keys % n, pair, owner
 
 
 def draw_tables(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -63,53 +81,47 @@ def draw_tables(customers: np.ndarray, opening: np.ndarray, discount: float, rng
     return tables
 
 
-class Seating:
-    """Gibbs samples for the words of one bucket, given the totals of the whole corpus."""
+def pack_counts(*arrays: np.ndarray) -> bytes:
+    """Whole numbers from zero up, each array in as few bytes as its largest needs."""
+    return pack(*[x.astype(np.min_scalar_type(int(x.max(initial=0)))) for x in arrays])
+
+
+def unpack_counts(value: bytes) -> list[np.ndarray]:
+    return [x.astype(np.int64) for x in unpack(value)]
+
 
-    def __init__(self, counts: np.ndarray, word: np.ndarray, context: np.ndarray, totals: dict, seed: int):
-        self.counts, self.word, self.context, self.totals = counts, word, context, totals
-        self.rng = np.random.default_rng(seed)
-        self.words = np.bincount(word, counts).astype(np.int64)
-        self.prior = (self.words + 0.5) / (totals["tokens"] + 0.5 * (totals["types"] + 1))
+def parent_opening(totals: dict) -> float:
+    return (STRENGTH + DISCOUNT * totals["parents"]) / (totals["types"] + 1)
 
-    def sweep(self) -> tuple[np.ndarray, np.ndarray]:
-        t, base = self.totals, 1 / (self.totals["types"] + 1)
-        opening = (STRENGTH + DISCOUNT * t["tables"])[self.context]
-        tables = draw_tables(self.counts, opening * self.prior[self.word], DISCOUNT, self.rng)
-        sent = np.bincount(self.word, tables, len(self.words)).astype(np.int64)
-        parent = draw_tables(sent, np.full(len(sent), (STRENGTH + DISCOUNT * t["parent_tables"]) * base), DISCOUNT, self.rng)
-        self.prior = (sent - DISCOUNT * parent + (STRENGTH + DISCOUNT * t["parent_tables"]) * base) / (STRENGTH + t["tables"].sum())
-        self.predictive = (self.counts - DISCOUNT * tables + opening * self.prior[self.word]) / (STRENGTH + t["customers"][self.context])
-        return tables, parent
 
+def context_opening(tables: np.ndarray) -> np.ndarray:
+    return STRENGTH + DISCOUNT * tables
 
-def _scatter(buckets: int, batch_bytes: int):
+
+def prior(sent: np.ndarray, parents: np.ndarray, totals: dict) -> np.ndarray:
+    """Probability of each word in the parent restaurant."""
+    return (sent - DISCOUNT * parents + parent_opening(totals)) / (STRENGTH + totals["tables"])
+
+
+def seat(block: int, step: int, seen: np.ndarray, word: np.ndarray, context: np.ndarray, state: dict, totals: dict) -> np.ndarray:
+    """Tables of each pair of a block, drawn from the state before; equal arguments give equal tables."""
+    weight = context_opening(state[False][0])[context] * prior(*state[True][:2], totals)[word]
+    return draw_tables(seen, weight, DISCOUNT, np.random.default_rng([block, step]))
+
+
+def _batches(batch_bytes: int):
+    """Pack rows into batches, each named by its first row."""
     def send(rows: list[tuple]) -> pa.RecordBatch:
-        token, context, doc = tokens_of([r[3] for r in rows])
-        words, word = np.unique(token, return_inverse=True)
-        goal = (words % np.uint64(buckets)).astype(np.int64)
-        by = np.argsort(goal, kind="stable")
-        place = np.empty(len(by), np.int64)
-        place[by] = np.arange(len(by))
-        key, count = np.unique((place[word] * CONTEXTS + context) * len(rows) + doc, return_counts=True)
-        pair, doc = np.divmod(key, len(rows))
-        edges = np.searchsorted(goal[by], np.arange(buckets + 1))
-        cuts = np.searchsorted(pair, edges * CONTEXTS)
-        about = [np.array([r[i] for r in rows], np.int64) for i in (0, 1, 2)]
-        used, values = np.flatnonzero(np.diff(edges)), []
-        for b in used:
-            part = slice(cuts[b], cuts[b + 1])
-            here, local = np.unique(doc[part], return_inverse=True)
-            values.append(pack(words[by[edges[b]:edges[b + 1]]], (pair[part] - edges[b] * CONTEXTS).astype(np.int32), local.astype(np.int32),
-                               count[part].astype(np.int32), *[x[here] for x in about]))
-        return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int64)), pa.array(values, pa.binary())], names=["bucket", "counts"])
+        ids, train, sizes = np.array([r[1] for r in rows], np.int64), np.array([r[2] for r in rows], np.int64), np.array([len(r[3]) for r in rows], np.int64)
+        value = pack(ids, train, sizes, np.frombuffer(b"".join(r[3] for r in rows), np.uint8))
+        return pa.RecordBatch.from_arrays([pa.array([rows[0][0]]), pa.array([value], pa.binary())], names=["batch", "value"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
             for row in zip(*[batch.column(c) for c in ("_row", "_id", "train", "raw")]):
                 rows.append(tuple(x.as_py() for x in row))
-                size += len(rows[-1][3])
+                size += len(rows[-1][3]) + 1
                 if size >= batch_bytes:
                     yield send(rows)
                     rows, size = [], 0
@@ -118,62 +130,140 @@ def _scatter(buckets: int, batch_bytes: int):
     return run
 
 
-def _gather(table: pa.Table) -> pa.Table:
-    """Merge what all batches sent to one bucket."""
-    parts = [unpack(v.as_py()) for v in table.column("counts")]
-    words, word = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-    starts, docs = np.cumsum([0, *[len(p[0]) for p in parts]]), np.cumsum([0, *[len(p[4]) for p in parts]])
-    pair = np.concatenate([word[p[1] // CONTEXTS + s] * CONTEXTS + p[1] % CONTEXTS for p, s in zip(parts, starts)])
-    doc, count = np.concatenate([p[2] + s for p, s in zip(parts, docs)]), np.concatenate([p[3] for p in parts])
-    row, ids, train = (np.concatenate([p[i] for p in parts]) for i in (4, 5, 6))
-    pairs, pair = np.unique(pair, return_inverse=True)
-    seen = np.bincount(pair, count * train[doc], len(pairs)).astype(np.int64)
-    known = np.bincount(pairs // CONTEXTS, seen, len(words)) > 0
-    value = pack(pairs, seen, pair.astype(np.int32), doc.astype(np.int32), count, row, ids, train)
-    return pa.table({"bucket": table.column("bucket")[:1], "counts": pa.array([value], pa.binary()), "types": pa.array([int(known.sum())]),
-                     "customers": pa.array([np.bincount(pairs % CONTEXTS, seen, CONTEXTS).tolist()], pa.list_(pa.float64()))})
-
-
-def _totals(totals: dict, sweeps: int):
-    """Tables of each context (0 to CONTEXTS - 1) and of the parent (CONTEXTS) in one bucket."""
+def _open_batch(value: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    ids, train, sizes, text = unpack(value)
+    text, stops = text.tobytes(), np.cumsum(sizes)
+    return ids, train, [text[a:b] for a, b in zip(stops - sizes, stops)]
+
+
+def _ask(side: int):
+    """Send each batch's distinct pairs, with their counts in the texts learned from, to their blocks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for bucket, value in zip(batch.column("bucket"), batch.column("counts")):
-                pairs, seen, *_ = unpack(value.as_py())
-                seating = Seating(seen, pairs // CONTEXTS, pairs % CONTEXTS, totals, bucket.as_py())
-                for _ in range(sweeps):
-                    tables, parent = seating.sweep()
-                out = np.r_[np.bincount(pairs % CONTEXTS, tables, CONTEXTS), parent.sum()]
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS + 1)), pa.array(out.astype(float))], names=["context", "tables"])
+            for name, value in zip(batch.column("batch"), batch.column("value")):
+                _, train, texts = _open_batch(value.as_py())
+                words, block, word, context, pair, owner = pairs_of(texts, side)
+                seen = np.bincount(pair, train[owner], len(block)).astype(np.int64)
+                edges = np.r_[0, np.flatnonzero(np.diff(block)) + 1, len(block)]
+                values = []
+                for a, b in zip(edges, edges[1:]):
+                    (w, wi), (u, ui) = (np.unique(x[a:b], return_inverse=True) for x in (word, context))
+                    values.append(pack_counts(words[w], words[u], np.diff(wi, prepend=0), ui, seen[a:b]))
+                yield pa.RecordBatch.from_arrays([pa.array(block[edges[:-1]]), pa.array([name.as_py()] * len(values), pa.int64()), pa.array(values, pa.binary())],
+                                                 names=["block", "batch", "value"])
     return run
 
 
-def _score(totals: dict, sweeps: int, samples: int):
+def _merge(table: pa.Table) -> pa.Table:
+    """Add up the pairs of one block, and note which of them each batch asked for."""
+    batches = table.column("batch").to_numpy()
+    parts = [unpack(v.as_py()) for v in table.column("value")]
+    words, contexts = (np.unique(np.concatenate([p[i] for p in parts])) for i in (0, 1))
+    keys, pair = np.unique(np.concatenate([np.searchsorted(words, p[0])[np.cumsum(p[2], dtype=np.int64)] * len(contexts) + np.searchsorted(contexts, p[1])[p[3]] for p in parts]), return_inverse=True)
+    seen = np.bincount(pair, np.concatenate([p[4] for p in parts])).astype(np.int64)
+    counts = pack_counts(words, contexts, np.diff(keys // len(contexts), prepend=0), keys % len(contexts), seen)
+    asked = pack(batches, np.array([len(p[2]) for p in parts]), np.diff(pair, prepend=0).astype(np.int32))
+    return pa.table({"block": table.column("block")[:1], "counts": pa.array([counts], pa.binary()), "asked": pa.array([asked], pa.binary())})
+
+
+def _open_counts(value: bytes) -> tuple[np.ndarray, ...]:
+    """Hashes of a block's words and contexts, and word, context and count of each pair."""
+    words, contexts, *pairs = unpack(value)
+    word, context, seen = (x.astype(np.int64) for x in pairs)
+    return words, contexts, np.cumsum(word), context, seen
+
+
+def _states(told: pa.Scalar) -> dict[int, dict[bool, list[np.ndarray]]]:
+    """What a block was told: by step, the arrays of its contexts (False) and words (True)."""
+    out = {}
+    for x in told:
+        out.setdefault(x["step"].as_py(), {})[x["words"].as_py()] = unpack_counts(x["value"].as_py())
+    return out
+
+
+def _tables(side: int, step: int, totals: dict | None):
+    """Seat the pairs of each block and send the tables of its words and contexts to where these are kept.
+
+    In the first step every pair has one table, and the customers are sent too. Later
+    steps name words and contexts by their ranks, which are shorter than hashes.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (block, value) in enumerate(zip(batch.column("block").to_pylist(), batch.column("counts"))):
+                words, contexts, word, context, seen = _open_counts(value.as_py())
+                sent = [np.minimum(seen, 1), seen]
+                if step:
+                    state = _states(batch.column("told")[i])[step - 1]
+                    sent = [seat(block, step, seen, word, context, state, totals)]
+                    words, contexts = (np.cumsum(state[x][-1]).astype(np.uint64) for x in (True, False))
+                values = [pack_counts(np.diff(keys, prepend=np.uint64(0)), *[np.bincount(at, x, len(keys)).astype(np.int64) for x in sent])
+                          for keys, at in ((words, word), (contexts, context))]
+                yield pa.RecordBatch.from_arrays([pa.array([block % side, side + block // side]), pa.array([block] * 2), pa.array(values, pa.binary())],
+                                                 names=["place", "block", "value"])
+    return run
+
+
+def _settle(side: int, step: int, totals: dict | None):
+    """Add up the tables of one place's words or contexts, seat the parent's customers, and answer every block."""
+    def run(table: pa.Table) -> pa.Table:
+        place, blocks = table.column("place")[0].as_py(), table.column("block").to_pylist()
+        parts = [unpack(v.as_py()) for v in table.column("value")]
+        keys, at = np.unique(np.concatenate([np.cumsum(p[0], dtype=np.uint64) for p in parts]), return_inverse=True)
+        sums = [np.bincount(at, np.concatenate(x), len(keys)).astype(np.int64) for x in list(zip(*parts))[1:]]
+        found = [0, 0, 0, 0]
+        if place < side:
+            parents = np.minimum(sums[0], 1) if step == 0 else draw_tables(sums[0], np.full(len(keys), parent_opening(totals)), DISCOUNT, np.random.default_rng([place, step]))
+            sums.insert(1, parents)
+            found = [sums[0].sum(), parents.sum(), (sums[0] > 0).sum(), sums[2].sum() if step == 0 else 0]
+        values = [pack_counts(*[x[part] for x in sums], np.diff(part, prepend=0)) for part in np.split(at, np.cumsum([len(p[0]) for p in parts])[:-1])]
+        kinds = (pa.float64(), pa.float64(), pa.int64(), pa.int64())
+        once = [pa.array([x.item() if i == 0 and place < side else 0 for i in range(len(blocks))], kind) for x, kind in zip(map(np.asarray, found), kinds)]
+        return pa.table([pa.array(blocks, pa.int64()), pa.array([place < side] * len(blocks)), pa.array(values, pa.binary()), *once],
+                        names=["block", "words", "value", "tables", "parents", "types", "tokens"])
+    return run
+
+
+def _answer(steps: range, totals: list[dict]):
+    """Tell each batch the log10 probability of the pairs it asked for, and their words' counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for bucket, value in zip(batch.column("bucket"), batch.column("counts")):
-                pairs, seen, pair, doc, count, row, ids, train = unpack(value.as_py())
-                seating = Seating(seen, pairs // CONTEXTS, pairs % CONTEXTS, totals, bucket.as_py())
-                mean = np.zeros(len(pairs))
-                for i in range(sweeps + samples):
-                    seating.sweep()
-                    if i >= sweeps:
-                        mean += seating.predictive / samples
-                words = seating.words[pairs // CONTEXTS][pair]
-                sums = [np.bincount(doc, count * x, len(row)) for x in (np.ones(len(pair)), words > 0, np.log10(words + 0.5), np.log10(mean)[pair])]
-                yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(ids), pa.array(train == 0), *[pa.array(s) for s in sums]],
-                                                 names=["_row", "_id", "held_out", "n", "known", "base", "score"])
+            for i, (block, value, asked) in enumerate(zip(batch.column("block").to_pylist(), batch.column("counts"), batch.column("asked"))):
+                _, _, word, context, seen = _open_counts(value.as_py())
+                states = _states(batch.column("told")[i])
+                customers, words = states[0][False][1], states[0][True][2]
+                mean = np.zeros(len(seen))
+                for step in steps:
+                    tables, now = seat(block, step, seen, word, context, states[step - 1], totals[step - 1]), states[step]
+                    back = context_opening(now[False][0])[context] * prior(*now[True][:2], totals[step])[word]
+                    mean += (seen - DISCOUNT * tables + back) / (STRENGTH + customers[context]) / len(steps)
+                names, sizes, pair = unpack(asked.as_py())
+                score, known = np.log10(mean).astype(np.float32), words[word]
+                values = [pack(score[part], known[part].astype(np.min_scalar_type(int(known.max())))) for part in np.split(np.cumsum(pair), np.cumsum(sizes)[:-1])]
+                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([block] * len(names), pa.int64()), pa.array(values, pa.binary())], names=["batch", "block", "value"])
     return run
 
 
-def score_texts(docs: DataFrame, folds: int = 5, held_fold: int = 1, rounds: int = 2, sweeps: int = 2, samples: int = 4,
-                batch_bytes: int = 3_000_000, bucket_bytes: int = 8_000_000) -> DataFrame:
+def _score(side: int):
+    """Add up the answers for each text of one batch."""
+    def run(table: pa.Table) -> pa.Table:
+        own, *answers = [v.as_py() for v in table.sort_by("block").column("value")]
+        ids, train, texts = _open_batch(own)
+        *_, pair, owner = pairs_of(texts, side)
+        score, words = (np.concatenate(x)[pair].astype(float) for x in zip(*map(unpack, answers)))
+        sums = [np.bincount(owner, x, len(ids)) for x in (np.ones(len(pair)), words > 0, np.log10(words + 0.5), score)]
+        return pa.table([pa.array(ids), pa.array(train == 0), *[pa.array(s) for s in sums]], names=["_id", "held_out", "n", "known", "base", "score"])
+    return run
+
+
+def score_texts(docs: DataFrame, folds: int = 5, held_fold: int = 1, sweeps: int = 6, samples: int = 4,
+                batch_bytes: int = 8_000_000, block_bytes: int = 8_000_000) -> DataFrame:
     """Log10 probability of every text of ``docs`` (doc_id, text), and that of a smoothed count of single words.
 
     The model learns from rows whose crc32 of the id, modulo ``folds``, is not
     ``held_fold``; rows without an id are learned from. Returns doc_id, held_out,
     n_tokens, n_known, train_tokens, base_score and score. A missing or empty text
-    is one end token; repeated rows are learned from and scored each.
+    is one end token; repeated rows are learned from and scored each. Probabilities
+    are averaged over ``samples`` seatings after ``sweeps`` others.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -181,20 +271,26 @@ def score_texts(docs: DataFrame, folds: int = 5, held_fold: int = 1, rounds: int
     source = docs.select(F.monotonically_increasing_id().alias("_row"), order_id("doc_id").alias("_id"), (~held).cast("long").alias("train"),
                          F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("raw"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // bucket_bytes)
-    counts = (source.mapInArrow(_scatter(buckets, batch_bytes), "bucket long, counts binary").groupBy("bucket")
-              .applyInArrow(_gather, "bucket long, counts binary, types long, customers array<double>")).checkpoint()
-    customers = {r["pos"]: r["n"] for r in counts.select(F.posexplode("customers")).groupBy("pos").agg(F.sum("col").alias("n")).collect()}
-    customers = np.array([customers.get(i, 0.0) for i in range(CONTEXTS)])
-    types, tokens = counts.agg(F.sum("types")).first()[0] or 0, int(customers.sum())
-    totals = {"types": types, "tokens": tokens, "customers": customers, "tables": customers / 2, "parent_tables": float(types)}
-    for _ in range(rounds):
-        sums = counts.select("bucket", "counts").mapInArrow(_totals(totals, sweeps), "context long, tables double").groupBy("context").agg(F.sum("tables").alias("n"))
-        found = {r["context"]: r["n"] for r in sums.collect()}
-        totals = totals | {"tables": np.array([found.get(i, 0.0) for i in range(CONTEXTS)]), "parent_tables": found.get(CONTEXTS, 0.0)}
-    kinds = "_row long, _id long, held_out boolean, n double, known double, base double, score double"
-    parts = counts.select("bucket", "counts").mapInArrow(_score(totals, sweeps, samples), kinds)
+    side = math.ceil(math.sqrt(max(spark.sparkContext.defaultParallelism, size / block_bytes)))
+    batches = source.mapInArrow(_batches(batch_bytes), "batch long, value binary").checkpoint()
+    pairs = (batches.mapInArrow(_ask(side), "block long, batch long, value binary").groupBy("block")
+             .applyInArrow(_merge, "block long, counts binary, asked binary").checkpoint())
+
+    def informed(states: list[DataFrame]) -> DataFrame:
+        told = reduce(DataFrame.unionByName, states).groupBy("block").agg(F.collect_list(F.struct("step", "words", "value")).alias("told"))
+        return pairs.join(told, "block")
+    states, totals = [], []
+    for step in range(sweeps + samples + 1):
+        last = totals[-1] if totals else None
+        sent = (informed(states[-1:]) if states else pairs).mapInArrow(_tables(side, step, last), "place long, block long, value binary")
+        state = sent.groupBy("place").applyInArrow(_settle(side, step, last), STATE).withColumn("step", F.lit(step)).checkpoint()
+        found = state.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tables", "parents", "types", "tokens")]).first().asDict()
+        states.append(state)
+        totals.append(found)
+    steps, tokens, types = range(sweeps + 1, sweeps + samples + 1), totals[0]["tokens"], totals[0]["types"]
+    answers = informed([states[0], *states[max(1, sweeps):]]).mapInArrow(_answer(steps, totals), "batch long, block long, value binary")
+    parts = (batches.select("batch", F.lit(-1).cast("long").alias("block"), "value").unionByName(answers).groupBy("batch")
+             .applyInArrow(_score(side), "_id long, held_out boolean, n double, known double, base double, score double"))
     norm = float(np.log10(tokens + 0.5 * (types + 1)))
-    return (parts.groupBy("_row").agg(F.first("_id").alias("_id"), F.first("held_out").alias("held_out"), *[F.sum(c).alias(c) for c in ("n", "known", "base", "score")])
-            .select(F.nullif("_id", F.lit(NO_ID)).alias("doc_id"), "held_out", F.col("n").cast("long").alias("n_tokens"), F.col("known").cast("long").alias("n_known"),
-                    F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") - F.col("n") * norm).alias("base_score"), "score"))
+    return parts.select(F.nullif("_id", F.lit(NO_ID)).alias("doc_id"), "held_out", F.col("n").cast("long").alias("n_tokens"), F.col("known").cast("long").alias("n_known"),
+                        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") - F.col("n") * norm).alias("base_score"), "score")

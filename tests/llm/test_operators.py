@@ -128,6 +128,15 @@ def test_model_beats_word_counts_on_held_out_rows(docs, rows):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_model_tells_whole_words_apart(spark):
+    """All first words end alike, and each settles the word after it."""
+    rng = random.Random(4)
+    names = ["".join(rng.choice("bcdfgklmprst") for _ in range(4)) for _ in range(40)]
+    texts = [(i, " ".join(f"{n}ing {n[::-1]}o" for n in rng.choices(names, k=60))) for i in range(300)]
+    got = [r for r in pitman_yor.score_texts(spark.createDataFrame(texts, "doc_id long, text string")).collect() if r.held_out]
+    assert sum(r.score for r in got) > -1.1 * sum(r.n_tokens for r in got) > 0.7 * sum(r.base_score for r in got)
+
+
 def test_url_rules(spark):
     pages = [(i, f"https://{'spam' if i % 4 == 0 else 'fine'}.shop.example.com/{'win' if i % 2 == 0 else 'en'}/{i}") for i in range(400)]
     odd = [(900, "http://A.Example.NET/en/x?q"), (901, "http://x.net/a"), (902, "http://x.net"), (903, None), (904, "no scheme"), (905, "http://notnet/a"), (906, "ftp://b.example.com/de/1#z")]
