@@ -5,10 +5,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from reelhouse.llm import bpe, discriminant, jaccard, outliers, packing, pitman_yor, urls, vectors
+from reelhouse.llm.rows import unpack
 
 DOCS = "doc_id long, text string, lang string, source string, kept string, n_words int, ids string"
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -137,6 +139,12 @@ def test_model_tells_whole_words_apart(spark):
     assert sum(r.score for r in got) > -1.1 * sum(r.n_tokens for r in got) > 0.7 * sum(r.base_score for r in got)
 
 
+def test_frequent_pairs_cost_one_entry_a_batch():
+    texts = pa.RecordBatch.from_pydict({"_row": range(2000), "_id": range(2000), "train": [1] * 2000, "raw": [b"same words"] * 2000})
+    (asked,) = pitman_yor._ask(1)(pitman_yor._batches(10**6)(iter([texts])))
+    assert [unpack(v.as_py())[-1].tolist() for v in asked.column("value")] == [[2000] * 3]
+
+
 def test_url_rules(spark):
     pages = [(i, f"https://{'spam' if i % 4 == 0 else 'fine'}.shop.example.com/{'win' if i % 2 == 0 else 'en'}/{i}") for i in range(400)]
     odd = [(900, "http://A.Example.NET/en/x?q"), (901, "http://x.net/a"), (902, "http://x.net"), (903, None), (904, "no scheme"), (905, "http://notnet/a"), (906, "ftp://b.example.com/de/1#z")]
