@@ -45,11 +45,12 @@ def concentrate(rows: DataFrame, features: list[str], floors: list[float], share
     where they are; only moments and quantile sketches are gathered.
     """
     d = len(features)
-    quartiles = F.percentile_approx
-    start = rows.groupBy("_cell").agg(*[quartiles(f, F.array(F.lit(.25), F.lit(.5), F.lit(.75)), 1000).alias(f) for f in features])
-    spread = [(F.col(f)[2] - F.col(f)[0]) / F.lit(1.349) + F.lit(floor) for f, floor in zip(features, floors)]
-    fits = start.select("_cell", F.array(*[F.col(f)[1] for f in features]).alias("_center"), F.array(*[
-        F.lit(1.0) / spread[i] if i == j else F.lit(0.0) for i in range(d) for j in range(d)]).alias("_whiten"))
+    quantile = F.percentile_approx
+    centers = rows.groupBy("_cell").agg(F.array(*[quantile(f, F.lit(.5), 1000) for f in features]).alias("_center")).checkpoint()
+    # Medians of the absolute deviations, scaled to the standard deviation of a normal sample.
+    spread = [F.lit(1.4826) * quantile(F.abs(F.col(f) - F.col("_center")[i]), F.lit(.5), 1000) + F.lit(floor) for i, (f, floor) in enumerate(zip(features, floors))]
+    fits = rows.join(centers, "_cell").groupBy("_cell").agg(F.first("_center").alias("_center"), F.array(*spread).alias("_spread")).select("_cell", "_center", F.array(*[
+        F.lit(1.0) / F.col("_spread")[i] if i == j else F.lit(0.0) for i in range(d) for j in range(d)]).alias("_whiten"))
     floor = np.diag(np.square(floors))
 
     def solve(parts):
@@ -64,17 +65,17 @@ def concentrate(rows: DataFrame, features: list[str], floors: list[float], share
         return rows.join(fits, "_cell").withColumn("_d", squared_distance(features, F.col("_center"), F.col("_whiten")))
     for _ in range(steps):
         measured = near(fits.checkpoint()).select("_cell", "_d", *features)
-        cut = measured.groupBy("_cell").agg(quartiles("_d", F.lit(share), 1000).alias("_cut"))
+        cut = measured.groupBy("_cell").agg(quantile("_d", F.lit(share), 1000).alias("_cut"))
         fits = (measured.join(cut, "_cell").filter(F.col("_d") <= F.col("_cut")).groupBy("_cell").agg(*moments(features))
                 .mapInPandas(solve, "_cell string, _center array<double>, _whiten array<double>"))
     fits = fits.checkpoint()
     # Scaled so that the median distance is that of a normal sample.
-    scale = near(fits).groupBy("_cell").agg(quartiles("_d", F.lit(.5), 1000).alias("_m"))
+    scale = near(fits).groupBy("_cell").agg(quantile("_d", F.lit(.5), 1000).alias("_m"))
     normal = d * (1 - 2 / (9 * d)) ** 3
     return fits.join(scale, "_cell").select("_cell", "_center", "_whiten", (F.lit(normal) / F.greatest("_m", F.lit(1e-6))).alias("_scale"))
 
 
-def quality_rules(docs: DataFrame, max_distance: float = 12.0, min_rows: int = 200, share: float = 0.75, steps: int = 5,
+def quality_rules(docs: DataFrame, max_distance: float = 12.0, min_rows: int = 200, share: float = 0.5, steps: int = 5,
                   min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
     """Judge each row of ``docs`` (doc_id, text, lang, source) by plain limits, then by its distance from its group.
 
@@ -83,7 +84,8 @@ def quality_rules(docs: DataFrame, max_distance: float = 12.0, min_rows: int = 2
     key ``_id`` and ``_hash``. A missing text counts as empty and fails the base
     limits; missing languages and sources form groups of their own; repeated
     rows are judged alike; an empty table gives an empty result. Estimates use
-    all rows that pass the base limits.
+    all rows that pass the base limits. ``max_distance`` is far above what a normal
+    sample reaches (4.5 in one of 1000 rows), as sound texts spread wider than that.
     """
     checkpoint_root(docs.sparkSession)
     keyed = with_row_key(docs.select("doc_id", "text", "lang", "source"))

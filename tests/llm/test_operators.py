@@ -42,6 +42,15 @@ def test_quality_rules_reject_the_odd_ones(docs, rows):
     assert sum(kept[i] for i in range(500)) >= 498
 
 
+def test_quality_rules_reject_a_page_that_fills_a_third_of_a_source(spark):
+    """The advertisement is made up for the test."""
+    rng = random.Random(5)
+    texts = [(i, made_up_text(rng, rng.randint(60, 200)).capitalize(), "en", "a") for i in range(325)]
+    page = " ".join(w.upper() + rng.choice("!$") for w in made_up_text(rng, 80).split())
+    got = outliers.quality_rules(spark.createDataFrame(texts + [(1000 + i, page, "en", "a") for i in range(175)], "doc_id long, text string, lang string, source string")).collect()
+    assert not any(r.kept for r in got if r.doc_id >= 1000) and all(r.kept for r in got if r.doc_id < 1000)
+
+
 def test_classifier_on_held_out_rows(spark, docs):
     labels = spark.createDataFrame([(i, int(i < 1000), 0) for i in (*range(500), *range(1000, 1030))] + [(None, 1, 0), (7, None, None)],
                                    "doc_id long, quality int, toxic int")
