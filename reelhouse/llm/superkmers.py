@@ -3,7 +3,8 @@
 Consecutive windows that share a minimiser (the smallest hash among the short
 grams inside the window) travel together as one packed string, to the bucket that
 the minimiser names. Equal windows have equal minimisers, so they always meet.
-Buckets hold a few megabytes each, however large the corpus is.
+Buckets hold a few megabytes each, unless a passage stands in many documents: the
+strings across its edges differ from document to document and share a bucket.
 """
 
 from __future__ import annotations
