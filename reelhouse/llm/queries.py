@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import bpe, discriminant, jaccard, outliers, packing, passages, pitman_yor, suffixes, urls, vectors
+from reelhouse.llm import bpe, discriminant, jaccard, outliers, packing, passages, pitman_yor, sharding, suffixes, urls, vectors
 from reelhouse.tables import read_table
 
 
@@ -68,3 +68,9 @@ def ngram_jaccard_join(spark: SparkSession, root: str) -> DataFrame:
 def lm_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of every document under a model of the corpus."""
     return pitman_yor.score_texts(read_table(spark, root, "documents"))
+
+
+def vector_sharding(spark: SparkSession, root: str) -> DataFrame:
+    """The training shard of every document; shards have nearly equal bytes, and equal texts share one."""
+    rows = sharding.assign_shards(read_table(spark, root, "documents"))
+    return rows.select("row.doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
