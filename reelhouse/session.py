@@ -80,6 +80,13 @@ def lasting_path(spark: SparkSession, root: str, name: str) -> str:
     return f"{checkpoint_root(spark)}/reelhouse/{name}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create ``path`` in whichever file system holds it, so that it can be read before anything is written."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(place)
+    return path
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python-side helpers can open the path."""
     if path.startswith("file://"):

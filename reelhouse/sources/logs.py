@@ -71,3 +71,20 @@ def read_decision_logs(spark: SparkSession, folder: str) -> DataFrame:
             .select(day.alias("day"), item.alias("item_id"), kind.alias("kind"),
                     F.substring_index(msg, " - Reason: ", -1).alias("reason"),
                     F.nullif(count, F.lit("")).cast("long").alias("watch_count")))
+
+
+def log_entries(lines: DataFrame) -> DataFrame:
+    """(day, kind, value) of every decision and watch-count line, from a table or a stream of ``value`` lines.
+
+    The value is the reason's full text, or the watch count. Other lines, and lines
+    without a date, are skipped. No line needs its neighbours.
+    """
+    stamp = r"^(\d{4}-\d{2}-\d{2}) \d{2}:\d{2}:\d{2} "
+    verdict = rf"{stamp}(DOWNLOAD TRIGGERED|No download needed) for .*? - Reason: (.*)$"
+    count = rf"{stamp}Watch count for .*: (\d+)$"
+    kind = (F.when(F.col("value").rlike(count), "watch_count")
+            .when(F.regexp_extract("value", verdict, 2) == "DOWNLOAD TRIGGERED", "triggered")
+            .when(F.regexp_extract("value", verdict, 2) == "No download needed", "rejected"))
+    text = F.when(F.col("kind") == "watch_count", F.regexp_extract("value", count, 2)).otherwise(F.regexp_extract("value", verdict, 3))
+    return (lines.select("value", kind.alias("kind")).filter("kind is not null")
+            .select(F.try_to_date(F.substring("value", 1, 10), "yyyy-MM-dd").alias("day"), "kind", text.alias("value")).filter("day is not null"))

@@ -1,155 +1,89 @@
-"""Live keep-or-stream decisions with the per-(user, title) play history as state.
-
-Each completed play is decided as soon as it arrives. The state of a
-(user, title) pair holds its completed plays (time, event id, tracked flag,
-revision), so a redelivered copy is recognised however late it comes, and a
-play that arrives late raises the counts of the later plays whose 90-day
-window it falls in: those are emitted again with a higher revision. Counts
-only rise, so a positive decision is never withdrawn, and the highest
-revision of every event equals the batch decision.
+"""Live keep-or-stream decisions with the play history of every user and title as state.
+
+Each completed play is decided as soon as it arrives. A play that arrives late
+raises the counts of later plays whose 90-day window it falls in, and a copy that
+replaces another one moves or removes its play; the decisions concerned are then
+written again with a higher revision. The highest revision of every event is the
+decision that the batch job makes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelhouse.config import DEFAULT_POLICY, MANY_FILES, Policy
 from reelhouse.operators import decisions as D
 from reelhouse.operators import plays as P
 from reelhouse.sources import playback as S
+from reelhouse.streaming.updates import Event, follow, latest_by_key, read_changes, read_deliveries, start_changes, triggered, write_batches
 
 MICROS_PER_DAY = 24 * 3600 * 1_000_000
-STATE_SCHEMA = "t array<bigint>, ids array<string>, tracked array<boolean>, revs array<int>, counts array<bigint>"
-COUNTS_SCHEMA = ("user_id string, item_id string, event_id string, t bigint, is_tracked boolean, "
-                 "watch_count bigint, prev_watch_count bigint, revision int")
-
+DECISIONS = ("user_id string, item_id string, event_id string, received_at timestamp, is_tracked boolean, watch_count bigint, "
+             "download boolean, reason_code string, reason string")
+OUTPUT_COLUMNS = ["event_id", "received_at", "user_id", "item_id", "is_tracked", "watch_count", "download", "reason_code", "reason", "revision"]
 
-def _count_plays(span: int | None, keep: int | None = None):
-    """State update per (user, title): count new plays, raise the counts of stored plays.
 
-    A stored play's count grows by the number of new plays inside its window,
-    so counts only rise; a new play is counted against every play the state
-    holds. The state keeps (time, id, tracked, revision, count) per play.
-    """
-    def update(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user_id, item_id = key
-        if state.exists:
-            t, ids, tracked, revs, counts = (list(x) for x in state.get)
-        else:
-            t, ids, tracked, revs, counts = [], [], [], [], []
-        seen = set(ids)
-        fresh = pd.concat(list(pdfs), ignore_index=True).sort_values(["t", "event_id"])
-        fresh = fresh[~fresh["event_id"].isin(seen)].drop_duplicates("event_id")
-        if fresh.empty:
-            return
-        ft = np.sort(fresh["t"].to_numpy(dtype=np.int64))
-        out = []
-        old = np.array(t, dtype=np.int64)
-        if len(old):
-            lo = np.searchsorted(ft, old - span, side="left") if span is not None else np.zeros(len(old), dtype=np.int64)
-            inc = np.searchsorted(ft, old, side="right") - lo
-            for i in np.nonzero(inc > 0)[0]:
-                counts[i] += int(inc[i])
-                revs[i] += 1
-                out.append((user_id, item_id, ids[i], t[i], tracked[i], counts[i], counts[i] - int(inc[i]), revs[i]))
-        all_t = np.sort(np.concatenate([old, ft]))
-        for et, eid, etr in zip(fresh["t"].tolist(), fresh["event_id"].tolist(), fresh["is_tracked"].tolist()):
-            hi = np.searchsorted(all_t, et, side="right")
-            lo = np.searchsorted(all_t, et - span, side="left") if span is not None else 0
-            c = int(hi - lo)
-            t.append(et); ids.append(eid); tracked.append(etr); revs.append(0); counts.append(c)
-            out.append((user_id, item_id, eid, et, etr, c, None, 0))
-        if keep is not None:
-            horizon = max(t) - keep
-            kept = [i for i, ti in enumerate(t) if ti >= horizon]
-            t, ids, tracked = [t[i] for i in kept], [ids[i] for i in kept], [tracked[i] for i in kept]
-            revs, counts = [revs[i] for i in kept], [counts[i] for i in kept]
-        state.update((t, ids, tracked, revs, counts))
-        yield pd.DataFrame(out, columns=["user_id", "item_id", "event_id", "t", "is_tracked",
-                                         "watch_count", "prev_watch_count", "revision"])
-    return update
-
-
-def read_delivery_stream(spark: SparkSession, source_dir: str, files_per_batch: int = MANY_FILES) -> DataFrame:
-    """Delivery files (event_id, received_at, ingested_at, payload) as a stream, fixed schema."""
-    return (spark.readStream.schema(S.DELIVERY_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
-
-
-def decision_stream(deliveries: DataFrame, titles: DataFrame, policy: Policy = DEFAULT_POLICY,
-                    retention_days: int | None = None) -> DataFrame:
-    """Revisioned decisions (with ``prev_download``) from a stream of deliveries.
-
-    Redelivered copies are dropped on event id before anything else, so the
-    copy that arrives first is the one decided; the per-pair state also
-    ignores ids it has already counted.
-
-    With ``retention_days``, a pair's state keeps only plays within the window
-    plus that many days of its newest play, which bounds the state; a play or
-    redelivered copy arriving later than that is then treated as new. Without
-    it every completed play stays in the state, which is exact however late
-    data arrives.
-    """
-    parsed = S.parse_deliveries(deliveries).filter(F.col("reason").isNull()).dropDuplicates(["event_id"])
-    done = P.tag_tracked(P.completed_plays(parsed, policy.min_pct, policy.inclusive), policy.tracked_users)
-    keyed = done.select("user_id", "item_id", "event_id", F.unix_micros("received_at").alias("t"), "is_tracked")
-    span = policy.window_days * MICROS_PER_DAY if policy.window_days is not None else None
-    keep = (span + retention_days * MICROS_PER_DAY) if (span is not None and retention_days is not None) else None
-    counted = keyed.groupBy("user_id", "item_id").applyInPandasWithState(
-        _count_plays(span, keep), COUNTS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    enriched = P.enrich_plays(counted.withColumn("received_at", F.timestamp_micros("t")),
-                              D.title_features(titles, policy), D.FEATURE_COLUMNS)
-    download, code, reason = D.decision_expr(policy)
-    return (enriched.withColumn("reason_code", code).withColumn("download", download)
-            .withColumn("reason", reason)
-            .withColumn("prev_download", F.when(F.col("prev_watch_count").isNotNull(),
-                                                _download_with_count(F.col("prev_watch_count"), policy))))
+def count_plays(span: int | None, plays: list[Event]) -> dict[str, tuple]:
+    """Time, tracked flag and number of plays in the trailing ``span`` microseconds (of all, if none) for each play."""
+    times = sorted(p[1] for p in plays)
+    return {event_id: (t, tracked, bisect_right(times, t) - (0 if span is None else bisect_left(times, t - span)))
+            for event_id, t, _, _, tracked in plays}
 
 
-def _download_with_count(count, policy: Policy):
-    rules = (F.coalesce(F.col("community_rating") >= policy.classic_rating, F.lit(False))
-             | F.coalesce(F.col("rare"), F.lit(False)) | F.coalesce(F.col("is_family"), F.lit(False))
-             | F.coalesce(F.col("is_tracked") & (count >= policy.watch_threshold), F.lit(False)))
-    return rules
+def decision_changes(changes: DataFrame, policy: Policy = DEFAULT_POLICY, retention_days: int | None = None) -> DataFrame:
+    """Plays whose watch count, time or user changed, from the stream of event changes."""
+    span = None if policy.window_days is None else policy.window_days * MICROS_PER_DAY
+    settled = None
+    if span is not None and retention_days is not None:
+        settled = retention_days * MICROS_PER_DAY, retention_days * MICROS_PER_DAY + span
+    return follow(changes, lambda copy: copy["done"], lambda copy: [copy["user_id"], copy["item_id"]], partial(count_plays, span),
+                  "event_id string", "t bigint, is_tracked boolean, watch_count bigint", settled=settled)
 
 
-OUTPUT_COLUMNS = ["event_id", "received_at", "user_id", "item_id", "is_tracked", "watch_count",
-                  "download", "reason_code", "reason", "revision"]
+def decided(counted: DataFrame, titles: DataFrame, policy: Policy = DEFAULT_POLICY, prefix: str = "") -> DataFrame:
+    """Decide the plays of one batch as they are now, or with ``prefix`` ``prev_`` as they were; plays that are gone get nulls."""
+    there = F.col(f"{prefix}t").isNotNull()
+    plays = counted.select("user_id", "item_id", "event_id", F.timestamp_micros(f"{prefix}t").alias("received_at"),
+                           F.col(f"{prefix}is_tracked").alias("is_tracked"), F.col(f"{prefix}watch_count").alias("watch_count"), there.alias("there"))
+    made = D.decide(P.enrich_plays(plays, D.title_features(titles, policy), D.FEATURE_COLUMNS), policy)
+    return made.select("user_id", "item_id", "event_id", "received_at", "is_tracked", "watch_count",
+                       *[F.when(F.col("there"), F.col(c)).alias(c) for c in ("download", "reason_code", "reason")])
 
 
 def start_decisions(spark: SparkSession, source_dir: str, titles: DataFrame, out_dir: str,
                     checkpoint_dir: str, quarantine_dir: str | None = None, files_per_batch: int = MANY_FILES,
                     available_now: bool = True, policy: Policy = DEFAULT_POLICY,
                     retention_days: int | None = None) -> list:
-    """Start the decision query (and the quarantine query) and return their handles."""
-    stream = read_delivery_stream(spark, source_dir, files_per_batch)
-    decisions = decision_stream(stream, titles, policy, retention_days).select(*OUTPUT_COLUMNS, "prev_download")
-    writer = (decisions.writeStream.format("parquet").option("path", out_dir)
-              .option("checkpointLocation", f"{checkpoint_dir}/decisions").outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="2 seconds")
-    handles = [writer.start()]
+    """Start the event, decision and quarantine queries and return their handles.
+
+    With ``available_now``, the decisions start when all waiting deliveries are in.
+    ``retention_days`` bounds the state: decisions that much older than the newest
+    play of their user and title are final. Without it, the result is exact however
+    late data arrives.
+    """
+    handles = []
     if quarantine_dir:
-        bad = (S.parse_deliveries(read_delivery_stream(spark, source_dir, files_per_batch))
-               .filter(F.col("reason").isNotNull()).select("event_id", "ingested_at", "reason", "payload"))
-        qw = (bad.writeStream.format("parquet").option("path", quarantine_dir)
-              .option("checkpointLocation", f"{checkpoint_dir}/quarantine").outputMode("append"))
-        qw = qw.trigger(availableNow=True) if available_now else qw.trigger(processingTime="2 seconds")
-        handles.append(qw.start())
-    return handles
+        bad = S.playback_quarantine(read_deliveries(spark, source_dir, files_per_batch))
+        handles.append(triggered(bad.writeStream.format("parquet").option("path", quarantine_dir)
+                                 .option("checkpointLocation", f"{checkpoint_dir}/quarantine"), available_now).start())
+    handles.append(start_changes(spark, source_dir, checkpoint_dir, files_per_batch, available_now, policy))
+    if available_now:
+        handles[-1].awaitTermination()
+    write = write_batches(out_dir)
+    counted = decision_changes(read_changes(spark, checkpoint_dir, files_per_batch), policy, retention_days)
+    query = (counted.writeStream.foreachBatch(lambda batch, batch_id: write(decided(batch, titles, policy), batch_id))
+             .option("checkpointLocation", f"{checkpoint_dir}/decisions"))
+    return [*handles, triggered(query, available_now).start()]
 
 
 def latest_revisions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The final state of the decision table: the highest revision of each event."""
-    rows = spark.read.parquet(out_dir)
-    best = F.max(F.struct("revision", *[c for c in OUTPUT_COLUMNS if c not in ("event_id", "revision")])).alias("_b")
-    return rows.groupBy("event_id").agg(best).select(
-        "event_id", *[F.col(f"_b.{c}").alias(c) for c in OUTPUT_COLUMNS if c != "event_id"])
+    """The decision table as it stands: the highest revision of each event."""
+    rows = latest_by_key(spark, out_dir, ["user_id", "item_id", "event_id"], DECISIONS).filter(F.col("download").isNotNull())
+    return rows.withColumn("revision", F.col("batch_id").cast("int")).select(*OUTPUT_COLUMNS)
 
 
 def run_decisions(spark: SparkSession, source_dir: str, titles: DataFrame, out_dir: str,

@@ -2,67 +2,47 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.config import MANY_FILES
-from reelhouse.operators import plays as P
-from reelhouse.sources import playback as S
-
-
-def valid_stream(deliveries: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """Valid events with redelivered copies removed.
-
-    Without ``max_lateness`` every event id is remembered, so a copy however
-    late never counts twice; with it, ids are forgotten once the event-time
-    watermark passes them (bounded state).
-    """
-    valid = S.parse_deliveries(deliveries).filter(F.col("reason").isNull())
-    if max_lateness is None:
-        return valid.dropDuplicates(["event_id"])
-    return valid.withWatermark("received_at", max_lateness).dropDuplicatesWithinWatermark(["event_id"])
-
-
-def throttle(valid: DataFrame, interval: str = "10 minutes") -> DataFrame:
-    """One row per (user, title, epoch-aligned interval): first event and distinct events."""
-    first = F.min(F.struct("received_at", "event_id")).alias("_f")
-    return (valid.groupBy("user_id", "item_id", F.window("received_at", interval).alias("w"))
-            .agg(first, F.count(F.lit(1)).alias("events"))
-            .select("user_id", "item_id", F.col("w.start").alias("window_start"),
-                    F.col("_f.event_id").alias("event_id"), "events"))
-
+from reelhouse.session import make_folder
+from reelhouse.streaming.updates import EVENT, NO_POSITION, Event, follow, latest_by_key, read_changes, start_changes, write_batches
 
-def _upsert_batches(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{out_dir}/batch_id={batch_id}"))
-    return write
+KNOWN_EVENTS = ("PlaybackStart", "PlaybackProgress", "PlaybackStop")
+MICROS = 1_000_000
 
 
-def latest_by_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The newest update of every key from a folder of per-batch update files."""
-    rows = spark.read.parquet(out_dir)
-    others = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    best = F.max(F.struct("batch_id", *others)).alias("_b")
-    return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_b.{c}").alias(c) for c in others])
+def first_of_window(width: int, events: list[Event]) -> dict[int, tuple]:
+    """Of the events in one window: its start, and the first event's time and id with the number of events."""
+    if not events:
+        return {}
+    t, event_id = min((e[1], e[0]) for e in events)
+    return {t - t % width: (t, event_id, len(events))}
 
 
 def run_throttle(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                 interval: str = "10 minutes", files_per_batch: int = MANY_FILES) -> DataFrame:
-    """Run the dedup-and-throttle stream over what is available; return the final rows.
+                 interval_minutes: int = 10, files_per_batch: int = MANY_FILES) -> DataFrame:
+    """Pass one event per user, title and interval; returns the rows after everything available.
 
-    The aggregate runs in update mode; each micro-batch's updated rows are
-    written under their batch id (a replayed batch overwrites itself), and the
-    final table keeps the newest update per key.
+    Windows are aligned to the epoch. Each row has the first event of its window
+    and the number of distinct events, which redelivered copies never raise.
     """
-    stream = (spark.readStream.schema(S.DELIVERY_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
-    q = (throttle(valid_stream(stream), interval).writeStream.outputMode("update")
-         .foreachBatch(_upsert_batches(out_dir)).option("checkpointLocation", checkpoint_dir)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return latest_by_key(spark, out_dir, ["user_id", "item_id", "window_start"])
+    width = interval_minutes * 60 * MICROS
+    start_changes(spark, source_dir, checkpoint_dir, files_per_batch).awaitTermination()
+
+    def key(copy):
+        t = F.unix_micros(copy["received_at"])
+        return [copy["user_id"], copy["item_id"], (t - F.pmod(t, F.lit(width))).alias("window")]
+    passed = follow(read_changes(spark, checkpoint_dir, files_per_batch), lambda copy: copy["user_id"].isNotNull(), key, partial(first_of_window, width),
+                    "window_start bigint", "t bigint, event_id string, events bigint")
+    (passed.writeStream.foreachBatch(write_batches(out_dir)).option("checkpointLocation", f"{checkpoint_dir}/throttle")
+     .trigger(availableNow=True).start().awaitTermination())
+    final = latest_by_key(spark, out_dir, ["user_id", "item_id", "window_start"], "user_id string, item_id string, window_start bigint, event_id string, events bigint")
+    return final.filter(F.col("events").isNotNull()).select(
+        "user_id", "item_id", F.timestamp_micros("window_start").alias("window_start"), "event_id", "events")
 
 
 def sessions(events: DataFrame, gap: str = "30 minutes", min_pct: int = 90) -> DataFrame:
@@ -87,84 +67,50 @@ def sessions(events: DataFrame, gap: str = "30 minutes", min_pct: int = 90) -> D
                     "max_position_ticks", "completed"))
 
 
-def final_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Sessions as they stand at the end of the updates.
+def fold_sessions(gap: int, events: list[Event]) -> dict[int, tuple]:
+    """Sessions of one user and title: start, and end, number of events, furthest position and whether the title was completed."""
+    found: dict[int, tuple] = {}
+    start = end = None
+    for _, t, position, done, _ in sorted(events, key=lambda e: e[1]):
+        if end is None or t - end >= gap:
+            start, found[t] = t, (t, 0, NO_POSITION, False)
+        end, (_, count, furthest, completed) = t, found[start]
+        found[start] = (end, count + 1, max(furthest, position), completed or done)
+    return {s: (e, n, None if p == NO_POSITION else p, c) for s, (e, n, p, c) in found.items()}
 
-    The newest update of each (user, title, start) is kept. When a late event
-    bridged two sessions, the merged session was written under the earlier
-    start and the later session's old row is stale; sessions of one pair never
-    overlap, so a row starting inside an earlier session is dropped.
-    """
-    latest = latest_by_key(spark, out_dir, ["user_id", "item_id", "session_start"])
-    w = (Window.partitionBy("user_id", "item_id").orderBy("session_start")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    return (latest.withColumn("_reach", F.max("session_end").over(w))
-            .filter(F.col("_reach").isNull() | (F.col("session_start") > F.col("_reach")))
-            .drop("_reach"))
-
-
-SESSION_STATE = ("starts array<bigint>, ends array<bigint>, events array<bigint>, "
-                 "maxpos array<bigint>, done array<boolean>")
-SESSION_OUT = ("user_id string, item_id string, session_start bigint, session_end bigint, events bigint, "
-               "max_position_ticks bigint, completed boolean")
-
-
-def _merge_sessions(gap_micros: int, keep_micros: int | None = None):
-    """Per (user, title): fold new events into sessions, merging any that an event bridges."""
-    def update(key, pdfs, state):
-        user_id, item_id = key
-        if state.exists:
-            sessions = [list(x) for x in zip(*state.get)]
-        else:
-            sessions = []
-        touched = set()
-        rows = pd.concat(list(pdfs), ignore_index=True).sort_values("t")
-        for t, pos, done in zip(rows["t"].tolist(), rows["pos"].tolist(), rows["done"].tolist()):
-            pos = None if pos is None or pd.isna(pos) else int(pos)
-            near = [x for x in sessions if x[0] - gap_micros < t < x[1] + gap_micros]
-            merged = [min([t] + [x[0] for x in near]), max([t] + [x[1] for x in near]),
-                      1 + sum(x[2] for x in near),
-                      max([p for p in [pos] + [x[3] for x in near] if p is not None], default=None),
-                      bool(done) or any(x[4] for x in near)]
-            sessions = [x for x in sessions if x not in near] + [merged]
-            touched = {k for k in touched if any(k == x[0] for x in sessions)} | {merged[0]}
-        sessions.sort(key=lambda x: x[0])
-        out = [(user_id, item_id, *x) for x in sessions if x[0] in touched]
-        if keep_micros is not None and sessions:
-            newest = max(x[1] for x in sessions)
-            sessions = [x for x in sessions if x[1] >= newest - keep_micros]
-        state.update(tuple(list(col) for col in zip(*sessions)) if sessions else ([], [], [], [], []))
-        if out:
-            yield pd.DataFrame(out, columns=["user_id", "item_id", "session_start", "session_end", "events",
-                                             "max_position_ticks", "completed"])
-    return update
-
-
-def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                 gap_minutes: int = 30, files_per_batch: int = MANY_FILES, retention_days: int | None = None) -> DataFrame:
-    """Sessions as a stream; returns the sessions after everything available.
-
-    Per (user, title) the open sessions are state; every event is folded in
-    (a late event may extend or bridge sessions) and the touched sessions are
-    written under the micro-batch id, so a replay overwrites itself. With
-    ``retention_days``, sessions that ended that long before the pair's newest
-    one leave the state (they were written when last touched); an event later
-    than that starts a new session.
+
+SESSIONS = "user_id string, item_id string, session_start bigint, session_end bigint, events bigint, max_position_ticks bigint, completed boolean"
+
+
+def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, late_dir: str, gap_minutes: int = 30,
+                 lateness_hours: int = 48, files_per_batch: int = MANY_FILES, settled_days: int | None = None) -> DataFrame:
+    """Sessions as a stream; returns them after everything available.
+
+    An event that was ingested more than ``lateness_hours`` after it happened joins no
+    session and goes to the table in ``late_dir`` (see ``late_events``). All others
+    count in whatever order they arrive, and may extend or bridge sessions. With
+    ``settled_days``, sessions that much older than the newest event of their user
+    and title are final, and their events leave the state.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    stream = (spark.readStream.schema(S.DELIVERY_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
-    evs = (valid_stream(stream).filter(F.col("event").isin("PlaybackStart", "PlaybackProgress", "PlaybackStop"))
-           .select("user_id", "item_id", F.unix_micros("received_at").alias("t"),
-                   F.col("position_ticks").alias("pos"), P.is_completed().alias("done")))
-    merged = evs.groupBy("user_id", "item_id").applyInPandasWithState(
-        _merge_sessions(gap_minutes * 60 * 1_000_000,
-                        retention_days * 86_400_000_000 if retention_days is not None else None), SESSION_OUT, SESSION_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-    q = (merged.writeStream.outputMode("append").foreachBatch(_upsert_batches(out_dir))
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    q.awaitTermination()
-    final = final_sessions(spark, out_dir)
+    start_changes(spark, source_dir, checkpoint_dir, files_per_batch).awaitTermination()
+    in_time = F.unix_micros("ingested_at") - F.unix_micros("counted.received_at") <= lateness_hours * 3600 * MICROS
+    known = F.col("counted.event").isin(*KNOWN_EVENTS)
+    late = read_changes(spark, checkpoint_dir, files_per_batch).withColumn("late", known & ~in_time).drop("seen", "batch_id")
+    day = 86_400 * MICROS
+    merged = follow(read_changes(spark, checkpoint_dir, files_per_batch), lambda copy: copy["event"].isin(*KNOWN_EVENTS),
+                    lambda copy: [copy["user_id"], copy["item_id"]], partial(fold_sessions, gap_minutes * 60 * MICROS), "session_start bigint",
+                    "session_end bigint, events bigint, max_position_ticks bigint, completed boolean", in_time,
+                    None if settled_days is None else (settled_days * day, (settled_days + 7) * day))
+    queries = [rows.writeStream.foreachBatch(write_batches(path)).option("checkpointLocation", f"{checkpoint_dir}/{name}").trigger(availableNow=True).start()
+               for rows, path, name in ((late, late_dir, "late"), (merged, out_dir, "sessions"))]
+    for query in queries:
+        query.awaitTermination()
+    final = latest_by_key(spark, out_dir, ["user_id", "item_id", "session_start"], SESSIONS).filter(F.col("events").isNotNull())
     return final.select("user_id", "item_id", F.timestamp_micros("session_start").alias("session_start"),
-                        F.timestamp_micros("session_end").alias("session_end"), "events", "max_position_ticks",
-                        "completed")
+                        F.timestamp_micros("session_end").alias("session_end"), "events", "max_position_ticks", "completed")
+
+
+def late_events(spark: SparkSession, late_dir: str) -> DataFrame:
+    """Events that were too late for their session: event_id, received_at, ingested_at, user_id and item_id."""
+    rows = latest_by_key(spark, late_dir, ["event_id"], f"{EVENT}, late boolean")
+    return rows.filter("late").select("event_id", "counted.received_at", "ingested_at", "counted.user_id", "counted.item_id")

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelhouse.config import MANY_FILES
-from reelhouse.streaming.playback import _upsert_batches, latest_by_key
+from reelhouse.streaming.updates import latest_by_key, write_batches
 
 PROBE_SCHEMA = T.StructType([
     T.StructField("probe_id", T.LongType()), T.StructField("target", T.StringType()),
@@ -56,9 +56,9 @@ def run_alerts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_di
     rows = stream.filter(F.col("ok").isNotNull()).select("target", "probe_id", "ok", F.unix_micros("ts").alias("t"))
     runs = rows.groupBy("target").applyInPandasWithState(_runs(min_run), OUT, STATE, "append",
                                                          GroupStateTimeout.NoTimeout)
-    q = (runs.writeStream.outputMode("append").foreachBatch(_upsert_batches(out_dir))
+    q = (runs.writeStream.outputMode("append").foreachBatch(write_batches(out_dir))
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     q.awaitTermination()
-    final = latest_by_key(spark, out_dir, ["target", "run_start"])
+    final = latest_by_key(spark, out_dir, ["target", "run_start"], OUT)
     return final.select("target", F.timestamp_micros("run_start").alias("run_start"),
                         F.timestamp_micros("run_end").alias("run_end"), "failures")

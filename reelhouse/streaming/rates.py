@@ -1,8 +1,8 @@
-"""Live trigger and rejection counts per time window from the revisioned decision stream.
+"""Live trigger and rejection counts per time window.
 
-A revision that flips a decision contributes -1 to its old outcome and +1 to
-its new one, so windowed sums of these deltas always equal the counts of the
-latest revisions.
+A decision that changes takes its old outcome out of its old window and adds the
+new one to the new window. Each batch writes the sum of these steps once for every
+window, so adding up all batches gives the counts of the latest revisions.
 """
 
 from __future__ import annotations
@@ -11,37 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.config import MANY_FILES
-from reelhouse.streaming.decisions import decision_stream, read_delivery_stream
-from reelhouse.streaming.playback import _upsert_batches, latest_by_key
+from reelhouse.session import make_folder
+from reelhouse.streaming.decisions import decided, decision_changes
+from reelhouse.streaming.updates import read_changes, start_changes, write_batches
 
+RATES = "window_start timestamp, window_end timestamp, triggered bigint, rejected bigint, total bigint"
 
-def decision_deltas(decisions: DataFrame) -> DataFrame:
-    first = F.col("revision") == 0
-    now_t, now_r = F.col("download").cast("int"), 1 - F.col("download").cast("int")
-    was_t = F.coalesce(F.col("prev_download").cast("int"), F.lit(0))
-    was_r = F.when(F.col("prev_download").isNull(), 0).otherwise(1 - F.col("prev_download").cast("int"))
-    return decisions.select(
-        "received_at",
-        F.when(first, now_t).otherwise(now_t - was_t).alias("d_triggered"),
-        F.when(first, now_r).otherwise(now_r - was_r).alias("d_rejected"),
-        F.when(first, 1).otherwise(0).alias("d_total"))
 
-
-def windowed_rates(deltas: DataFrame, size: str = "1 hour", slide: str | None = None) -> DataFrame:
-    w = F.window("received_at", size, slide) if slide else F.window("received_at", size)
-    return (deltas.groupBy(w.alias("w"))
-            .agg(F.sum("d_triggered").cast("long").alias("triggered"),
-                 F.sum("d_rejected").cast("long").alias("rejected"),
-                 F.sum("d_total").cast("long").alias("total"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "triggered", "rejected", "total"))
+def windowed_steps(counted: DataFrame, titles: DataFrame, size: str = "1 hour", slide: str | None = None) -> DataFrame:
+    """What one batch of changed plays adds to the counts of each window."""
+    now = decided(counted, titles).withColumn("step", F.lit(1))
+    was = decided(counted, titles, prefix="prev_").withColumn("step", F.lit(-1))
+    known = now.unionByName(was).filter(F.col("download").isNotNull())
+    return (known.groupBy(F.window("received_at", size, slide).alias("w"))
+            .agg(F.sum(F.when(F.col("download"), F.col("step")).otherwise(0)).alias("triggered"),
+                 F.sum(F.when(F.col("download"), 0).otherwise(F.col("step"))).alias("rejected"), F.sum("step").alias("total"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "triggered", "rejected", "total"))
 
 
 def run_rates(spark: SparkSession, source_dir: str, titles: DataFrame, out_dir: str, checkpoint_dir: str,
               size: str = "1 hour", slide: str | None = None, files_per_batch: int = MANY_FILES) -> DataFrame:
-    decisions = decision_stream(read_delivery_stream(spark, source_dir, files_per_batch), titles)
-    q = (windowed_rates(decision_deltas(decisions), size, slide).writeStream.outputMode("update")
-         .foreachBatch(_upsert_batches(out_dir)).option("checkpointLocation", checkpoint_dir)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return latest_by_key(spark, out_dir, ["window_start"]).filter(F.col("total") > 0)
+    """Count the decisions of all waiting deliveries; returns the windows that hold any."""
+    start_changes(spark, source_dir, checkpoint_dir, files_per_batch).awaitTermination()
+    write = write_batches(make_folder(spark, out_dir))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write(windowed_steps(batch, titles, size, slide), batch_id)
+        batch.unpersist()
+    query = decision_changes(read_changes(spark, checkpoint_dir, files_per_batch)).writeStream.foreachBatch(add)
+    query.option("checkpointLocation", f"{checkpoint_dir}/rates").trigger(availableNow=True).start().awaitTermination()
+    steps = spark.read.schema(RATES).option("recursiveFileLookup", "true").parquet(out_dir)
+    counts = [F.sum(c).cast("long").alias(c) for c in ("triggered", "rejected", "total")]
+    return steps.groupBy("window_start", "window_end").agg(*counts).filter(F.col("total") > 0)
