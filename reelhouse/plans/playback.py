@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.config import DEFAULT_POLICY, Policy
 from reelhouse.operators import decisions as D
 from reelhouse.operators import plays as P
+from reelhouse.operators import recommend as RC
 from reelhouse.operators import reports as R
 from reelhouse.session import checkpoint_root, lasting_path, scratch_path
 from reelhouse.sources import playback as S
@@ -263,6 +264,25 @@ def predict_rewatch(spark: SparkSession, root: str, cutoff: str = "2026-01-01 00
     return RW.score_rewatch(model, score)
 
 
+def recommend_titles(spark: SparkSession, root: str, cutoff: str = "2026-07-01 00:00:00", k: int = 10,
+                     model_path: str | None = None, report_path: str | None = None) -> DataFrame:
+    """Learn taste from the plays before ``cutoff`` and recommend titles not watched by then.
+
+    The fitted model and the quality measured on later plays are saved (to fresh
+    folders unless named).
+    """
+    checkpoint_root(spark)
+    plays = completed(spark, root).select("user_id", "item_id", "received_at").checkpoint()
+    watched = RC.watched_before(plays, cutoff)
+    if watched.isEmpty():
+        return spark.createDataFrame([], "user_id string, rank int, item_id string, score double")
+    model = RC.fit_taste(watched)
+    model.write().overwrite().save(model_path or scratch_path(spark, "taste-model"))
+    found = RC.recommend(model, watched, k).checkpoint()
+    RC.recommendation_quality(found, watched, plays, cutoff).write.mode("overwrite").parquet(report_path or scratch_path(spark, "taste-report"))
+    return found
+
+
 def write_events(spark: SparkSession, root: str, table_path: str, quarantine_path: str) -> None:
     """Materialize the play events once, partitioned by UTC day, with the quarantine beside them.
 
