@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from reelhouse.session import checkpoint_root
 
 #: Distinct words that a task counts before it hands them on.
-HELD_WORDS = 500_000
+HELD_WORDS = 250_000
 
 
 def _count(min_length: int):
