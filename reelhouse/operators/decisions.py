@@ -94,12 +94,16 @@ def decide(enriched: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 
 def assign_tier(enriched: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The stricter three-tier policy: vetoes first, then keep-now rules, then rewatch of a good title."""
+    """The stricter three-tier policy: vetoes first, then keep-now rules, then rewatch of a good title.
+
+    Excluded genres are a veto too, and the rare rule only counts while the policy has it on.
+    """
     rules = [
         (~F.col("is_tracked"), 3, "guest"),
         (~F.coalesce(F.col("item_type") == "Movie", F.lit(False)), 3, "not_movie"),
+        (_has_any(F.col("genres"), policy.excluded_genres) if policy.excluded_genres else F.lit(False), 3, "excluded_genre"),
         (F.col("community_rating") >= policy.classic_rating, 1, "classic"),
-        (F.col("rare"), 1, "rare"),
+        (F.col("rare") & policy.detect_rare, 1, "rare"),
         (F.col("is_favorite"), 1, "favorite"),
         (F.col("is_family"), 1, "family"),
         ((F.col("watch_count") >= policy.watch_threshold)
@@ -207,6 +211,32 @@ def stale_titles(library: DataFrame, titles: DataFrame, completed: DataFrame, as
                     F.floor(idle_micros / F.lit(86_400_000_000)).cast("int").alias("idle_days")))
 
 
+def apply_keep_policy(library: DataFrame, titles: DataFrame, tiers: DataFrame, as_of: str,
+                      days: int = 180, keep_rating: float = 8.5) -> DataFrame:
+    """What to do with each library film: keep or delete a local one, fetch one worth keeping, or nothing.
+
+    ``tiers`` has the completed plays with the ``tier`` that the policy gives them. A
+    film is fresh if it was played (or, unplayed, added) within ``days`` or a matched
+    title is rated ``keep_rating`` or more. Of several rows of one film only that with
+    the lowest id is fetched, and none if one of them is local, so a second run after
+    carrying this out changes nothing.
+    """
+    films = library.select("movie_id", "added_at", title_key(F.col("title")).alias("_key"), F.col("year").alias("_year"),
+                           is_local(F.col("has_file"), F.col("path")).alias("_local"))
+    played = tiers.groupBy("item_id").agg(F.max("received_at").alias("_last"), F.max(F.col("tier") < 3).alias("_wanted"))
+    matched = (title_keys(titles).filter(F.col("_year").isNotNull())
+               .join(titles.select("item_id", "community_rating", "size_bytes"), "item_id").join(played, "item_id", "left")
+               .groupBy("_key", "_year").agg(F.max("_last").alias("last_play"), F.max("size_bytes").alias("bytes"), F.max("_wanted").alias("_wanted"),
+                                             F.max(F.col("community_rating") >= keep_rating).alias("_rated")))
+    same_film = films.groupBy("_key", "_year").agg(F.max("_local").alias("_any_local"), F.min("movie_id").alias("_lowest"))
+    known = films.join(matched, ["_key", "_year"], "left").join(same_film.filter("_key is not null and _year is not null"), ["_key", "_year"], "left")
+    age = F.unix_micros(utc_instant(as_of)) - F.unix_micros(F.coalesce("last_play", "added_at"))
+    fresh = (age < days * 24 * 3600 * 1_000_000) | F.coalesce("_rated", F.lit(False))
+    action = (F.when(F.col("_local") & fresh, "keep").when(F.col("_local"), "delete")
+              .when(fresh & F.col("_wanted") & ~F.col("_any_local") & (F.col("_lowest") == F.col("movie_id")), "fetch").otherwise("none"))
+    return known.select("movie_id", action.alias("action"), "last_play", "bytes")
+
+
 def missing_media(library: DataFrame, files: DataFrame,
                   upstreams: tuple[str, ...] = ("local", "cloud_a", "cloud_b")) -> DataFrame:
     """Library rows that claim no file, or whose folder holds no file in the listing.

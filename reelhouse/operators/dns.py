@@ -85,8 +85,8 @@ def match_domains(queries: DataFrame, blocklist: DataFrame, rewrites: DataFrame)
 
 
 def dns_verdicts(queries: DataFrame, blocklist: DataFrame, rewrites: DataFrame,
-                 ranges: list[str] | None = None) -> DataFrame:
-    """refused, rewritten, blocked or forwarded per query, with the answer and deciding rule."""
+                 ranges: list[str] | None = None, keep: tuple[str, ...] = ("query_id", "ts")) -> DataFrame:
+    """refused, rewritten, blocked or forwarded per query, with the answer and deciding rule (``keep`` columns pass through)."""
     m = match_domains(queries, blocklist, rewrites)
     allowed = longest_range(F.col("client_ip"), ranges or ALLOWED_RANGES).isNotNull()
     verdict = (F.when(~allowed, "refused").when(F.col("rewrite_rule").isNotNull(), "rewritten")
@@ -95,7 +95,7 @@ def dns_verdicts(queries: DataFrame, blocklist: DataFrame, rewrites: DataFrame,
               .when(verdict == "blocked", F.lit(BLOCK_ANSWER)))
     rule = (F.when(verdict == "rewritten", F.col("rewrite_rule"))
             .when(verdict == "blocked", F.col("block_rule")))
-    return m.select("query_id", "ts", "client_ip", "name", verdict.alias("verdict"), answer.alias("answer"),
+    return m.select(*keep, "client_ip", "name", verdict.alias("verdict"), answer.alias("answer"),
                     rule.alias("rule"))
 
 
@@ -106,9 +106,11 @@ def dns_client_daily(verdicts: DataFrame, tz: str = "UTC") -> DataFrame:
             .withColumn("blocked_share", F.col("blocked").cast("double") / F.col("queries")))
 
 
-def top_blocked_domains(verdicts: DataFrame, k: int = 10) -> DataFrame:
-    per_rule = (verdicts.filter(F.col("verdict") == "blocked").groupBy("rule")
-                .agg(F.count(F.lit(1)).alias("blocked"), F.count_distinct("client_ip").alias("clients")))
+def top_blocked_domains(queries: DataFrame, blocklist: DataFrame, rewrites: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` block rules that caught most queries; queries are counted per name and client before any rule is matched."""
+    asked = queries.groupBy(domain_name(F.col("qname")).alias("qname"), "client_ip").agg(F.count(F.lit(1)).alias("n"))
+    per_rule = (dns_verdicts(asked, blocklist, rewrites, keep=("n",)).filter(F.col("verdict") == "blocked").groupBy("rule")
+                .agg(F.sum("n").alias("blocked"), F.count_distinct("client_ip").alias("clients")))
     return ranked(per_rule, [F.col("blocked").desc(), F.col("rule").asc()], k).select(
         "rank", "rule", "blocked", "clients")
 

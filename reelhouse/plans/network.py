@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.operators import dns as N
 from reelhouse.session import scratch_path
 from reelhouse.sources import filter_lists as FLS
-from reelhouse.sources.tables_io import write_by_day
+from reelhouse.sources.tables_io import read_by_day, write_by_day
 from reelhouse.tables import read_table
 
 
@@ -42,7 +42,7 @@ def dns_verdicts(spark: SparkSession, root: str, table_path: str | None = None)
     """Write the verdicts by UTC day (to a fresh table unless one is named) and return what the table holds."""
     table_path = table_path or scratch_path(spark, "dns-verdicts")
     write_verdicts(spark, root, table_path)
-    return spark.read.parquet(table_path).drop("day")
+    return read_by_day(spark, table_path, verdicts(spark, root))
 
 
 def dns_client_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +50,8 @@ def dns_client_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_blocked_domains(spark: SparkSession, root: str) -> DataFrame:
-    return N.top_blocked_domains(verdicts(spark, root))
+    lines = _lines(spark, root)
+    return N.top_blocked_domains(queries(spark, root), FLS.blocked_domains(lines), FLS.rewrite_rules(lines))
 
 
 def write_verdicts(spark: SparkSession, root: str, table_path: str) -> None:

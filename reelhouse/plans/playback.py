@@ -14,7 +14,7 @@ from reelhouse.session import checkpoint_root, lasting_path, scratch_path
 from reelhouse.sources import playback as S
 from reelhouse.sources.logs import read_decision_logs, write_decision_logs
 from reelhouse.sources.outbox import write_commands
-from reelhouse.sources.tables_io import write_by_day
+from reelhouse.sources.tables_io import read_by_day, write_by_day
 from reelhouse.tables import read_table
 
 DECISION_COLUMNS = ["event_id", "received_at", "user_id", "item_id", "is_tracked", "watch_count",
@@ -57,7 +57,7 @@ def ingest_playback(spark: SparkSession, root: str, table_path: str | None = Non
     """Write events and quarantine by UTC day (to fresh tables unless named) and return the events table."""
     table_path = table_path or scratch_path(spark, "play-events")
     write_events(spark, root, table_path, quarantine_path or scratch_path(spark, "quarantine"))
-    return spark.read.parquet(table_path).select(*S.EVENT_COLUMNS)
+    return read_by_day(spark, table_path, events(spark, root)).select(*S.EVENT_COLUMNS)
 
 
 def playback_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -101,8 +101,9 @@ def download_decisions(spark: SparkSession, root: str, table_path: str | None =
                        log_folder: str | None = None) -> DataFrame:
     """Decide every completed play, write table and daily logs (fresh ones unless named), return the table."""
     table_path = table_path or scratch_path(spark, "decisions")
-    write_decisions(download_decisions_for(spark, root), table_path, log_folder or scratch_path(spark, "decision-logs"))
-    return spark.read.parquet(table_path).select(*DECISION_COLUMNS)
+    decisions = download_decisions_for(spark, root)
+    write_decisions(decisions, table_path, log_folder or scratch_path(spark, "decision-logs"))
+    return read_by_day(spark, table_path, decisions).select(*DECISION_COLUMNS)
 
 
 def compare_policies(spark: SparkSession, root: str) -> DataFrame:
@@ -110,9 +111,9 @@ def compare_policies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebuild_watch_history(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Write every user's rebuilt records (to a fresh table unless one is named) and return them."""
+    """Write every user's rebuilt records (to a fresh table, or in place of a named one) and return them."""
     table_path = table_path or scratch_path(spark, "watch-history")
-    P.watch_history(events(spark, root)).write.parquet(table_path)
+    P.watch_history(events(spark, root)).write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)
 
 
@@ -149,6 +150,13 @@ def stale_titles(spark: SparkSession, root: str) -> DataFrame:
                           as_of="2027-01-01 00:00:00")
 
 
+def apply_keep_policy(spark: SparkSession, root: str, policy: Policy = Policy(excluded_genres=("Documentary",))) -> DataFrame:
+    """Which library films to keep, delete or fetch, so that the disk follows the tier policy."""
+    checkpoint_root(spark)
+    tiers = D.assign_tier(decision_inputs(spark, root, policy), policy).select("item_id", "received_at", "tier")
+    return D.apply_keep_policy(library(spark, root), titles(spark, root), tiers, as_of="2027-01-01 00:00:00")
+
+
 def missing_media(spark: SparkSession, root: str) -> DataFrame:
     files = read_table(spark, root, "storage_files", "upstream", "path")
     return D.missing_media(library(spark, root), files)

@@ -154,6 +154,21 @@ m AS (SELECT l.movie_id, l.added_at, max(la.lp) AS last_play, coalesce(bool_or(t
 SELECT movie_id, last_play,
        CAST(floor((epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(coalesce(last_play, added_at))) / 86400000000) AS INTEGER) AS idle_days
 FROM m WHERE NOT keep AND coalesce(last_play, added_at) <= TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL 180 DAY"""
+APPLY_KEEP_POLICY = EVENTS + """
+, played AS (SELECT item_id, max(received_at) AS lp FROM done GROUP BY 1),
+wanted AS (SELECT DISTINCT d.item_id FROM dec d JOIN titles t USING (item_id)
+           WHERE d.is_tracked AND t.item_type = 'Movie' AND NOT coalesce(list_contains(t.genres, 'Documentary'), false)
+             AND (t.community_rating >= 8.5 OR d.rare OR t.is_favorite OR d.is_family OR (d.watch_count >= 2 AND t.community_rating >= 7.0))),
+lib AS (SELECT movie_id, added_at, lower(regexp_replace(trim(title), '\\s+', ' ', 'g')) AS k, year,
+               coalesce(has_file AND starts_with(path, '/storage/media/movies/'), false) AS here FROM movie_library),
+m AS (SELECT l.movie_id, l.added_at, l.k, l.year, l.here, max(p.lp) AS last_play, max(t.size_bytes) AS bytes,
+             coalesce(bool_or(t.community_rating >= 8.5), false) AS rated, coalesce(bool_or(w.item_id IS NOT NULL), false) AS wanted
+      FROM lib l LEFT JOIN titles t ON t.production_year = l.year AND lower(regexp_replace(trim(t.name), '\\s+', ' ', 'g')) = l.k
+           LEFT JOIN played p ON p.item_id = t.item_id LEFT JOIN wanted w ON w.item_id = t.item_id GROUP BY ALL),
+f AS (SELECT *, rated OR coalesce(last_play, added_at) > TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL 180 DAY AS fresh FROM m)
+SELECT movie_id, last_play, bytes, CASE WHEN here AND fresh THEN 'keep' WHEN here THEN 'delete'
+  WHEN fresh AND wanted AND NOT EXISTS (SELECT 1 FROM lib o WHERE o.k = f.k AND o.year = f.year AND (o.here OR o.movie_id < f.movie_id)) THEN 'fetch'
+  ELSE 'none' END AS action FROM f"""
 RESOLVE_WATCH_COUNTS = EVENTS + """
 , pairs AS (SELECT user_id, item_id FROM ev UNION SELECT user_id, item_id FROM user_item_data),
 h AS (SELECT user_id, item_id, count(*) AS c FROM done GROUP BY 1, 2),
@@ -179,6 +194,7 @@ ORACLE = {
     "recent_plays": RECENT_PLAYS,
     "playback_loops": PLAYBACK_LOOPS,
     "stale_titles": STALE_TITLES,
+    "apply_keep_policy": APPLY_KEEP_POLICY,
     "resolve_watch_counts": RESOLVE_WATCH_COUNTS,
 }
 

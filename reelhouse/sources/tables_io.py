@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from reelhouse.functions.time import utc_date
+from reelhouse.session import make_folder
 
 
 def write_by_day(df: DataFrame, path: str, ts_col: str, day_col: str = "day") -> None:
@@ -24,6 +25,11 @@ def write_by_day(df: DataFrame, path: str, ts_col: str, day_col: str = "day") ->
      .partitionBy(day_col).parquet(path))
 
 
+def read_by_day(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The table that ``write_by_day`` wrote from ``like``; it may hold no day yet."""
+    return spark.read.schema(like.schema).parquet(make_folder(spark, path)).select(*like.columns)
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

@@ -42,6 +42,7 @@ def _scans(plan: str, table: str) -> int:
     (playback.never_rewatched, "playback_events", 1),
     (network.verdicts, "dns_queries", 2),
     (network.top_blocked_domains, "dns_queries", 2),
+    (health.probe_failure_streaks, "health_probes", 1),
 ])
 def test_large_tables_are_read_at_most_as_planned(spark, sf, job, table, most):
     plan = _plan(job(spark, sf))
