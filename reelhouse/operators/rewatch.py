@@ -7,8 +7,9 @@ cutoff and whose 90-day label ends before it, described by history strictly
 before that window. So no feature, and no training label, reads data at or
 after the cutoff, and a row's own outcome never leaks into its features.
 Features: the pair's earlier events (interest shown before finishing it), the
-user's and the title's earlier first plays and rewatch rates, the user's
-recent activity, and the title's catalog attributes.
+user's and the title's earlier first plays and rewatch rates, and the user's
+recent activity. Rating, year and genre are left out: with the few rewatches that
+a household has to learn from, they made held-out predictions worse.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from reelhouse.functions.time import utc_instant
 
 HORIZON = "INTERVAL 90 DAYS"
 FEATURES = ["pair_events", "pair_stops", "user_plays", "user_rewatch_rate", "user_recent", "title_plays",
-            "title_rewatch_rate", "rating", "year", "is_family", "rare", "is_tracked"]
+            "title_rewatch_rate", "is_tracked"]
 
 
 def first_plays(completed: DataFrame) -> DataFrame:
@@ -53,13 +54,6 @@ def history_features(completed: DataFrame, as_of) -> tuple[DataFrame, DataFrame]
     return users, title
 
 
-def title_attributes(titles: DataFrame) -> DataFrame:
-    return titles.select("item_id", F.col("community_rating").alias("rating"),
-                         F.col("production_year").cast("double").alias("year"),
-                         F.col("is_family").cast("double").alias("is_family"),
-                         F.col("rare").cast("double").alias("rare"))
-
-
 def pair_history(events: DataFrame, as_of) -> DataFrame:
     """Earlier interest in the pair: its events (starts, progress, stops) strictly before ``as_of``."""
     return (events.filter(F.col("received_at") < as_of).groupBy("user_id", "item_id")
@@ -67,14 +61,13 @@ def pair_history(events: DataFrame, as_of) -> DataFrame:
                  F.count_if(F.col("event") == "PlaybackStop").alias("pair_stops")))
 
 
-def _describe(rows: DataFrame, completed: DataFrame, events: DataFrame, attrs: DataFrame, as_of) -> DataFrame:
+def _describe(rows: DataFrame, completed: DataFrame, events: DataFrame, as_of) -> DataFrame:
     users, title = history_features(completed, as_of)
     return (rows.join(pair_history(events, as_of), ["user_id", "item_id"], "left")
-            .join(users, "user_id", "left").join(title, "item_id", "left")
-            .join(attrs, "item_id", "left").fillna(0.0, FEATURES))
+            .join(users, "user_id", "left").join(title, "item_id", "left").fillna(0.0, FEATURES))
 
 
-def rewatch_dataset(completed: DataFrame, events: DataFrame, titles: DataFrame, cutoff: str,
+def rewatch_dataset(completed: DataFrame, events: DataFrame, cutoff: str,
                     history_days: int = 180, windows: int = 1) -> tuple[DataFrame, DataFrame]:
     """(training rows, rows to score), both with the feature columns and ``label``.
 
@@ -88,17 +81,16 @@ def rewatch_dataset(completed: DataFrame, events: DataFrame, titles: DataFrame,
     cut = utc_instant(cutoff)
     firsts = first_plays(completed)
     end = completed.agg(F.max("received_at").alias("_end"))
-    attrs = title_attributes(titles)
     train = None
     for k in range(windows):
         start = cut - F.expr(f"INTERVAL {int(history_days) + 90 * k} DAYS")
         rows = firsts.filter((F.col("first_play") >= start) & (F.col("first_play") < start + F.expr(HORIZON))
                              & (F.col("first_play") + F.expr(HORIZON) < cut))
-        part = _describe(rows, completed, events, attrs, start)
+        part = _describe(rows, completed, events, start)
         train = part if train is None else train.unionByName(part)
     score = (firsts.crossJoin(F.broadcast(end))
              .filter((F.col("first_play") >= cut) & (F.col("first_play") + F.expr(HORIZON) <= F.col("_end"))))
-    return train, _describe(score, completed, events, attrs, cut)
+    return train, _describe(score, completed, events, cut)
 
 
 def fit_rewatch_model(train: DataFrame) -> PipelineModel:

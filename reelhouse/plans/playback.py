@@ -265,8 +265,7 @@ def predict_rewatch(spark: SparkSession, root: str, cutoff: str = "2026-01-01 00
                                       P.is_completed().alias("done")).checkpoint()
     evs = rows.select("user_id", "item_id", "event", "received_at")
     plays = rows.filter("done").select("user_id", "user_name", "item_id", "received_at")
-    feats = D.title_features(titles(spark, root))
-    train, score = RW.rewatch_dataset(plays, evs, feats, cutoff)
+    train, score = RW.rewatch_dataset(plays, evs, cutoff)
     model = RW.fit_rewatch_model(train)
     model.write().overwrite().save(model_path or scratch_path(spark, "rewatch-model"))
     return RW.score_rewatch(model, score)
