@@ -17,16 +17,13 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.vectors import unit
-from reelhouse.operators.similarity import score_partition, top_k_similar
+from reelhouse.operators.similarity import best_in_cells, top_k_similar
 from reelhouse.session import checkpoint_root
 
-#: Catalog rows and queries that meet in one task at most.
-ROW_BLOCK, QUERY_BLOCK = 20_000, 2_000
-
 
 @dataclass(frozen=True)
 class Index:
@@ -98,20 +95,7 @@ def search(index: Index, queries: DataFrame, k: int = 10, recall: float = 0.95)
     checkpoint_root(spark)
     probes, found = cells_needed(index, queries, k, recall)
     asked = with_cells(queries, index.centers, probes).select("id", "dim", "vec", F.explode("cells").alias("cell")).checkpoint()
-    sizes = (index.rows.groupBy("cell").agg(F.count(F.lit(1)).alias("rows"))
-             .join(asked.groupBy("cell").agg(F.count(F.lit(1)).alias("queries")), "cell")).checkpoint()
-    blocks = sizes.select("cell", F.ceil(F.col("rows") / ROW_BLOCK).cast("int").alias("_rows"), F.ceil(F.col("queries") / QUERY_BLOCK).cast("int").alias("_queries"))
-
-    def deal(side: DataFrame, mine: str, other: str) -> DataFrame:
-        own, every = F.pmod(F.xxhash64("id"), F.col(mine)).cast("int"), F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-        return side.join(blocks, "cell").select("id", "dim", "vec", "cell", own.alias(f"b{mine}"), every.alias(f"b{other}")).groupBy("cell", "b_rows", "b_queries")
-
-    def compare(rows: pd.DataFrame, some: pd.DataFrame) -> pd.DataFrame:
-        best = list(score_partition(some, k, others_only=False)(iter([rows]))) if len(rows) and len(some) else []
-        return pd.concat(best) if best else pd.DataFrame({"query_id": [], "asset_id": [], "cosine": []})
-    near = deal(index.rows, "_rows", "_queries").cogroup(deal(asked, "_queries", "_rows")).applyInPandas(compare, "query_id string, asset_id string, cosine double")
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.round("cosine", 12).desc(), "asset_id"))
-    results = near.withColumn("rank", place).filter(F.col("rank") <= k).select("query_id", "rank", "asset_id", "cosine")
+    results, sizes = best_in_cells(index.rows, asked, k, others_only=False)
     pairs = index.rows.count() * queries.count()
     report = sizes.agg(F.lit(len(index.centers)).alias("cells"), F.lit(probes).alias("cells_compared"), F.lit(found).alias("sample_recall"),
                        (F.coalesce(F.sum(F.col("rows") * F.col("queries")), F.lit(0)) / max(pairs, 1)).alias("share_compared"))
