@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.time import local_date, month_start, week_start
+from reelhouse.functions.time import local_date, month_start, utc_instant, week_start
 
 
 def local_day(ts: Column, tz: str = "UTC") -> Column:
@@ -129,3 +129,26 @@ def delivery_latency(events: DataFrame, target_s: float = 5.0, accuracy: int = 1
         F.percentile_approx("_delay", 0.5, accuracy).alias("p50_s"),
         F.percentile_approx("_delay", 0.95, accuracy).alias("p95_s"),
         F.max("_delay").alias("max_s"))
+
+
+def tune_watch_thresholds(counted: DataFrame, as_of: str, thresholds: tuple[int, ...] = (1, 2, 3, 4, 5), days: int = 90,
+                          min_share: float = 0.5) -> DataFrame:
+    """How each user's downloads would have paid off, had the given number of watches triggered them.
+
+    ``counted`` has completed plays with their ``watch_count``. A title is downloaded at
+    the first play that reaches the threshold, and pays off if the user completes it
+    again within ``days``. Downloads too recent to tell are left out. ``chosen`` marks the
+    lowest threshold at which at least ``min_share`` of a user's downloads paid off.
+    """
+    span, t = days * 24 * 3600 * 1_000_000, F.unix_micros("received_at")
+    latest = F.unix_micros(utc_instant(as_of)) - span
+    pair = ["user_id", "item_id"]
+    first = counted.groupBy(*pair).agg(*[F.min(F.when(F.col("watch_count") >= k, t)).alias(f"_d{k}") for k in thresholds])
+    again = [F.max((t > F.col(f"_d{k}")) & (t <= F.col(f"_d{k}") + span)).alias(f"_a{k}") for k in thresholds]
+    known = counted.select(*pair, "received_at").join(first, pair).groupBy(*pair).agg(*[F.first(f"_d{k}").alias(f"_d{k}") for k in thresholds], *again)
+    totals = known.groupBy("user_id").agg(*[c for k in thresholds for c in (
+        F.count_if(F.col(f"_d{k}") <= latest).alias(f"_n{k}"), F.count_if((F.col(f"_d{k}") <= latest) & F.col(f"_a{k}")).alias(f"_w{k}"))])
+    good = F.coalesce(*[F.when((F.col(f"_n{k}") > 0) & (F.col(f"_w{k}") >= min_share * F.col(f"_n{k}")), k) for k in thresholds], F.lit(0))
+    rows = F.explode(F.array(*[F.struct(F.lit(k).alias("threshold"), F.col(f"_n{k}").alias("downloads"), F.col(f"_w{k}").alias("watched_again"),
+                                        (good == k).alias("chosen")) for k in thresholds]))
+    return totals.filter(F.col(f"_n{thresholds[0]}") > 0).select("user_id", rows.alias("_r")).select("user_id", "_r.*")

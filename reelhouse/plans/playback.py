@@ -194,6 +194,10 @@ def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     return D.threshold_sweep(decision_inputs(spark, root))
 
 
+def tune_watch_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    return R.tune_watch_thresholds(P.rolling_watch_count(completed(spark, root), all_time=False), as_of="2027-01-01 00:00:00")
+
+
 def top_rewatched(spark: SparkSession, root: str) -> DataFrame:
     return R.top_rewatched(completed(spark, root), titles(spark, root))
 

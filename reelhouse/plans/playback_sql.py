@@ -154,6 +154,16 @@ m AS (SELECT l.movie_id, l.added_at, max(la.lp) AS last_play, coalesce(bool_or(t
 SELECT movie_id, last_play,
        CAST(floor((epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(coalesce(last_play, added_at))) / 86400000000) AS INTEGER) AS idle_days
 FROM m WHERE NOT keep AND coalesce(last_play, added_at) <= TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL 180 DAY"""
+TUNE_WATCH_THRESHOLDS = EVENTS + """
+, d AS (SELECT r.user_id, r.item_id, k.k, min(r.received_at) AS at FROM rolling r, generate_series(1, 5) k(k) WHERE r.watch_count >= k.k GROUP BY ALL),
+o AS (SELECT d.*, EXISTS (SELECT 1 FROM done p WHERE p.user_id = d.user_id AND p.item_id = d.item_id AND p.received_at > d.at
+                          AND p.received_at <= d.at + INTERVAL 90 DAY) AS again
+      FROM d WHERE d.at <= TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL 90 DAY),
+u AS (SELECT DISTINCT user_id FROM o WHERE k = 1),
+t AS (SELECT u.user_id, k.k, count(o.at) AS n, count(*) FILTER (WHERE o.again) AS w
+      FROM u CROSS JOIN generate_series(1, 5) k(k) LEFT JOIN o ON o.user_id = u.user_id AND o.k = k.k GROUP BY ALL)
+SELECT user_id, CAST(k AS INTEGER) AS threshold, n AS downloads, w AS watched_again,
+       coalesce(k = min(k) FILTER (WHERE n > 0 AND 2 * w >= n) OVER (PARTITION BY user_id), false) AS chosen FROM t"""
 APPLY_KEEP_POLICY = EVENTS + """
 , played AS (SELECT item_id, max(received_at) AS lp FROM done GROUP BY 1),
 wanted AS (SELECT DISTINCT d.item_id FROM dec d JOIN titles t USING (item_id)
@@ -195,6 +205,7 @@ ORACLE = {
     "playback_loops": PLAYBACK_LOOPS,
     "stale_titles": STALE_TITLES,
     "apply_keep_policy": APPLY_KEEP_POLICY,
+    "tune_watch_thresholds": TUNE_WATCH_THRESHOLDS,
     "resolve_watch_counts": RESOLVE_WATCH_COUNTS,
 }
 

@@ -50,7 +50,15 @@ SELECT coalesce(s.path, b.path) AS path,
        s.sz AS source_size, b.sz AS backup_size
 FROM s FULL OUTER JOIN b ON s.path = b.path"""
 
+PLAN_DISK_RESTORE = """
+WITH lost AS (SELECT * FROM storage_files WHERE upstream = 'local' AND link_target IS NULL QUALIFY row_number() OVER (PARTITION BY path ORDER BY file_id) = 1),
+c AS (SELECT l.path, l.size_bytes, f.upstream, f.file_id, f.mtime, f.size_bytes = l.size_bytes AND (f.upstream <> 'backup' OR f.mtime = l.mtime) AS exact
+      FROM lost l LEFT JOIN storage_files f ON f.path = l.path AND f.upstream IN ('backup', 'cloud_a', 'cloud_b') AND f.link_target IS NULL)
+SELECT path, size_bytes, upstream AS source, file_id AS source_file_id, exact FROM c
+QUALIFY row_number() OVER (PARTITION BY path ORDER BY exact DESC, upstream, mtime DESC, file_id) = 1"""
+
 ORACLE = {
+    "plan_disk_restore": PLAN_DISK_RESTORE,
     "union_listings": UNION_LISTINGS,
     "select_backup": SELECT_BACKUP,
     "scan_secrets": SCAN_SECRETS,
