@@ -28,9 +28,10 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 def url_tokens(host: Column, path: Column) -> Column:
     """Distinct host labels (``h:``) and path words (``p:``), without numbers, which name single pages."""
-    words = [F.transform(F.split(x, r"[^\p{L}\p{N}_-]+"), lambda w, mark=mark: F.concat(F.lit(mark), w))
-             for x, mark in ((host, "h:"), (F.lower(path), "p:"))]
-    return F.array_sort(F.array_distinct(F.filter(F.concat(*words), lambda w: ~w.rlike(r"^..[\p{N}_-]*$"))))
+    def marked(text: Column, mark: str) -> Column:
+        return F.transform(F.split(text, r"[^\p{L}\p{N}_-]+"), lambda word: F.concat(F.lit(mark), word))
+    words = F.concat(marked(host, "h:"), marked(F.lower(path), "p:"))
+    return F.array_sort(F.array_distinct(F.filter(words, lambda w: ~w.rlike(r"^..[\p{N}_-]*$"))))
 
 
 def fixed_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> tuple[Column, Column]:
@@ -42,11 +43,13 @@ def fixed_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) ->
     return name, verdict
 
 
-def mine_rules(marked: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+def mine_rules(marked: DataFrame, min_support: float, min_confidence: float, min_pages: int) -> DataFrame:
     """(token, tokens): combinations that mark bad pages, each under its rarest token.
 
-    ``marked`` has tokens (array) and bad (boolean).
+    ``marked`` has tokens (array) and bad (boolean). A rule needs ``min_pages`` bad
+    pages however few are labelled, so that no page makes a rule of its own.
     """
+    min_support = min(1.0, max(min_support, min_pages / max(marked.count(), 1)))
     baskets = marked.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.filter(F.col("consequent")[0] == BAD).select(F.array_sort("antecedent").alias("tokens"))
@@ -56,7 +59,7 @@ def mine_rules(marked: DataFrame, min_support: float, min_confidence: float) ->
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str, str]] | None = None,
-               min_support: float = 0.001, min_confidence: float = 0.6) -> DataFrame:
+               min_support: float = 0.001, min_confidence: float = 0.6, min_pages: int = 3) -> DataFrame:
     """page_id, host, path, rule and verdict (``allow`` or ``block``) for every row of ``pages`` (page_id, url).
 
     The longest fixed rule decides; elsewhere a page is blocked if it has all
@@ -69,7 +72,7 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str,
     bad = labels.filter("doc_id is not null").groupBy(F.col("doc_id").alias("page_id")).agg(
         F.max((F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)).alias("bad"))
     marked = parts.join(bad, "page_id").select(F.col("_tokens").alias("tokens"), "bad")
-    index = mine_rules(marked, min_support, min_confidence)
+    index = mine_rules(marked, min_support, min_confidence, min_pages)
     kinds = parts.select("_tokens").distinct()
     hits = (kinds.withColumn("token", F.explode("_tokens")).join(index, "token")
             .filter(F.size(F.array_except("tokens", "_tokens")) == 0).select("_tokens").distinct().withColumn("_hit", F.lit(True)))
