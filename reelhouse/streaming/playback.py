@@ -9,18 +9,17 @@ from pyspark.sql import functions as F
 
 from reelhouse.config import MANY_FILES
 from reelhouse.session import make_folder
-from reelhouse.streaming.updates import EVENT, NO_POSITION, Event, follow, latest_by_key, read_changes, start_changes, write_batches
+from reelhouse.streaming.updates import EVENT, NO_POSITION, Event, follow, histories, latest_by_key, read_changes, start_changes, versions, write_batches
 
 KNOWN_EVENTS = ("PlaybackStart", "PlaybackProgress", "PlaybackStop")
 MICROS = 1_000_000
 
 
-def first_of_window(width: int, events: list[Event]) -> dict[int, tuple]:
-    """Of the events in one window: its start, and the first event's time and id with the number of events."""
-    if not events:
-        return {}
-    t, event_id = min((e[1], e[0]) for e in events)
-    return {t - t % width: (t, event_id, len(events))}
+def first_of_window(batch: DataFrame) -> DataFrame:
+    """The first event of each window in a batch of ``histories``, and the number of events; null if none is left."""
+    first = F.min(F.when(F.col("is").isNotNull(), F.struct("is.t", "event_id")))
+    found = versions(batch).groupBy("user_id", "item_id", "window_start").agg(first.alias("first"), F.count("is").alias("events"))
+    return found.select("user_id", "item_id", "window_start", "first.t", "first.event_id", F.expr("nullif(events, 0)").alias("events"))
 
 
 def run_throttle(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -35,10 +34,10 @@ def run_throttle(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_
 
     def key(copy):
         t = F.unix_micros(copy["received_at"])
-        return [copy["user_id"], copy["item_id"], (t - F.pmod(t, F.lit(width))).alias("window")]
-    passed = follow(read_changes(spark, checkpoint_dir, files_per_batch), lambda copy: copy["user_id"].isNotNull(), key, partial(first_of_window, width),
-                    "window_start bigint", "t bigint, event_id string, events bigint")
-    (passed.writeStream.foreachBatch(write_batches(out_dir)).option("checkpointLocation", f"{checkpoint_dir}/throttle")
+        return [copy["user_id"], copy["item_id"], (t - F.pmod(t, F.lit(width))).alias("window_start")]
+    write = write_batches(out_dir)
+    windows = histories(read_changes(spark, checkpoint_dir, files_per_batch), lambda copy: copy["user_id"].isNotNull(), key)
+    (windows.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: write(first_of_window(batch), batch_id)).option("checkpointLocation", f"{checkpoint_dir}/throttle")
      .trigger(availableNow=True).start().awaitTermination())
     final = latest_by_key(spark, out_dir, ["user_id", "item_id", "window_start"], "user_id string, item_id string, window_start bigint, event_id string, events bigint")
     return final.filter(F.col("events").isNotNull()).select(

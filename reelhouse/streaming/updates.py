@@ -8,6 +8,9 @@ title as state, and derives rows from them. It writes the rows that changed or
 vanished, so the newest version of every row is what a batch job over all
 deliveries gives, however they are cut into batches.
 
+``histories`` keeps all events and leaves the rows to ordinary queries over each
+batch; ``follow`` is for state that must stay bounded, and calls Python for every key.
+
 Every batch writes a folder of its own. A batch that is repeated after a restart
 replaces its folder, and events that are read twice change nothing.
 """
@@ -91,6 +94,33 @@ def read_changes(spark: SparkSession, folder: str, files_per_batch: int = MANY_F
             .option("ignoreMissingFiles", "true").parquet(f"{folder}/changes"))
 
 
+def histories(changes: DataFrame, wanted: Callable[[Column], Column], key: Callable[[Column], list[Column]], in_time: Column | None = None) -> DataFrame:
+    """For every key that a batch touches, all its events in all their versions, to be read with ``versions``.
+
+    ``wanted``, ``key`` and ``in_time`` are those of ``follow``. ``now`` is the time of the batch, which
+    tells the versions that it brought from those known before.
+    """
+    def place(copy: Column) -> Column:
+        return F.struct(*key(copy))
+    current = F.col("counted")
+    counts = wanted(current) if in_time is None else wanted(current) & in_time
+    placed = (changes.withColumn("place", F.explode(F.array_distinct(F.transform(F.filter("seen", wanted), place))))
+              .select("place.*", F.struct("event_id", "batch_id", F.current_timestamp().alias("arrived"), F.coalesce(counts & (F.col("place") == place(current)), F.lit(False)).alias("live"),
+                                          F.unix_micros("counted.received_at").alias("t"), F.col("counted.position_ticks").alias("pos"), "counted.done", "counted.tracked").alias("version")))
+    keys = [c for c in placed.columns if c != "version"]
+    return placed.groupBy(*keys).agg(F.collect_set("version").alias("versions")).withColumn("now", F.current_timestamp())
+
+
+def versions(batch: DataFrame) -> DataFrame:
+    """One row per key and event of a batch of ``histories``: the event as it ``is`` and as it ``was`` before the batch, null where it does not count."""
+    keys = [c for c in batch.columns if c not in ("versions", "now")]
+    each = batch.select(*keys, "now", F.explode("versions").alias("v"))
+    newest = F.struct("v.batch_id", "v.live", "v.t", "v.pos", "v.done", "v.tracked")
+    events = each.groupBy(*keys, F.col("v.event_id").alias("event_id")).agg(
+        F.max(newest).alias("is"), F.max(F.when(F.col("v.arrived") != F.col("now"), newest)).alias("was"))
+    return events.select(*keys, "event_id", *[F.when(F.col(f"{c}.live"), F.col(c)).alias(c) for c in ("is", "was")])
+
+
 def follow(changes: DataFrame, wanted: Callable[[Column], Column], key: Callable[[Column], list[Column]], view: View, row: str, values: str,
            in_time: Column | None = None, settled: tuple[int, int] | None = None) -> DataFrame:
     """Rows of ``view`` that changed, for every key that a batch touches.

@@ -104,6 +104,21 @@ def test_every_event_is_in_one_session_or_late(spark, arrivals, events):
     assert got.agg(F.sum("events")).first()[0] == known.filter(in_time).count()
 
 
+def no_python_per_key(*_):
+    raise AssertionError("calling Python for every key takes too long where keys are many")
+
+
+def one_run(spark, arrivals):
+    source = scratch_path(spark, "arrivals")
+    spark.createDataFrame(arrivals[0], S.DELIVERY_SCHEMA).coalesce(1).write.parquet(source)
+    return source
+
+
+def test_windows_are_throttled_by_queries(spark, arrivals, monkeypatch):
+    monkeypatch.setattr(SP, "follow", no_python_per_key)
+    assert SP.run_throttle(spark, one_run(spark, arrivals), scratch_path(spark, "out"), scratch_path(spark, "checkpoint")).count() > 0
+
+
 def test_other_log_lines_are_skipped(spark):
     lines = ["2026-03-01 10:00:00 Service started", "DOWNLOAD TRIGGERED for x - Reason: no date", "2026-13-01 10:00:00 Watch count for x: 2", "",
              "2026-03-01 10:00:00 No download needed for x - Reason: One-time watch"]
