@@ -56,14 +56,29 @@ def sessions(events: DataFrame, gap: str = "30 minutes", min_pct: int = 90) -> D
             & (pos > F.col("run_time_ticks").cast("decimal(20,0)") * min_pct))
     evs = (events.filter(F.col("event").isin("PlaybackStart", "PlaybackProgress", "PlaybackStop"))
            .withColumn("_done", F.coalesce(done, F.lit(False))))
+    return fold(evs, ["user_id", "item_id"], gap)
+
+
+def fold(events: DataFrame, keys: list[str], gap: str) -> DataFrame:
+    """Sessions of each key from events with received_at, position_ticks and whether they completed the title (``_done``)."""
     # Windows that touch are merged, so a pause of exactly ``gap`` needs one that is shorter by the clock's unit.
     width = f"{gap} -1 microseconds"
-    return (evs.groupBy("user_id", "item_id", F.session_window("received_at", width).alias("s"))
+    return (events.groupBy(*keys, F.session_window("received_at", width).alias("s"))
             .agg(F.min("received_at").alias("session_start"), F.max("received_at").alias("session_end"),
                  F.count(F.lit(1)).alias("events"), F.max("position_ticks").alias("max_position_ticks"),
                  F.max("_done").alias("completed"))
-            .select("user_id", "item_id", "session_start", "session_end", "events",
-                    "max_position_ticks", "completed"))
+            .select(*keys, "session_start", "session_end", "events", "max_position_ticks", "completed"))
+
+
+def changed_sessions(gap: str, batch: DataFrame) -> DataFrame:
+    """Sessions that a batch of ``histories`` changed; those that are gone have nulls."""
+    both = F.explode(F.array(F.struct(F.lit(True).alias("current"), F.col("is").alias("e")), F.struct(F.lit(False).alias("current"), F.col("was").alias("e"))))
+    events = versions(batch).select("user_id", "item_id", both.alias("v")).filter("v.e is not null").select(
+        "user_id", "item_id", "v.current", F.timestamp_micros("v.e.t").alias("received_at"), F.col("v.e.pos").alias("position_ticks"), F.col("v.e.done").alias("_done"))
+    session = F.struct(F.unix_micros("session_end").alias("session_end"), "events", "max_position_ticks", "completed")
+    found = fold(events, ["user_id", "item_id", "current"], gap).groupBy("user_id", "item_id", F.unix_micros("session_start").alias("session_start")).agg(
+        F.max(F.when(F.col("current"), session)).alias("is"), F.max(F.when(~F.col("current"), session)).alias("was"))
+    return found.filter(~F.col("is").eqNullSafe(F.col("was"))).select("user_id", "item_id", "session_start", "is.*")
 
 
 def fold_sessions(gap: int, events: list[Event]) -> dict[int, tuple]:
@@ -94,14 +109,19 @@ def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_
     start_changes(spark, source_dir, checkpoint_dir, files_per_batch).awaitTermination()
     in_time = F.unix_micros("ingested_at") - F.unix_micros("counted.received_at") <= lateness_hours * 3600 * MICROS
     known = F.col("counted.event").isin(*KNOWN_EVENTS)
-    late = read_changes(spark, checkpoint_dir, files_per_batch).withColumn("late", known & ~in_time).drop("seen", "batch_id")
-    day = 86_400 * MICROS
-    merged = follow(read_changes(spark, checkpoint_dir, files_per_batch), lambda copy: copy["event"].isin(*KNOWN_EVENTS),
-                    lambda copy: [copy["user_id"], copy["item_id"]], partial(fold_sessions, gap_minutes * 60 * MICROS), "session_start bigint",
-                    "session_end bigint, events bigint, max_position_ticks bigint, completed boolean", in_time,
-                    None if settled_days is None else (settled_days * day, (settled_days + 7) * day))
-    queries = [rows.writeStream.foreachBatch(write_batches(path)).option("checkpointLocation", f"{checkpoint_dir}/{name}").trigger(availableNow=True).start()
-               for rows, path, name in ((late, late_dir, "late"), (merged, out_dir, "sessions"))]
+    # Of several changes of an event in one batch, the last one holds.
+    late = read_changes(spark, checkpoint_dir, files_per_batch).withColumn("late", known & ~in_time).withColumnRenamed("batch_id", "change").drop("seen")
+    wanted, key = lambda copy: copy["event"].isin(*KNOWN_EVENTS), lambda copy: [copy["user_id"], copy["item_id"]]
+    changes, day, write = read_changes(spark, checkpoint_dir, files_per_batch), 86_400 * MICROS, write_batches(out_dir)
+    if settled_days is None:
+        merged = histories(changes, wanted, key, in_time).writeStream.outputMode("update").foreachBatch(
+            lambda batch, batch_id: write(changed_sessions(f"{gap_minutes} minutes", batch), batch_id))
+    else:
+        merged = follow(changes, wanted, key, partial(fold_sessions, gap_minutes * 60 * MICROS), "session_start bigint",
+                        "session_end bigint, events bigint, max_position_ticks bigint, completed boolean", in_time,
+                        (settled_days * day, (settled_days + 7) * day)).writeStream.foreachBatch(write)
+    queries = [rows.option("checkpointLocation", f"{checkpoint_dir}/{name}").trigger(availableNow=True).start()
+               for rows, name in ((late.writeStream.foreachBatch(write_batches(late_dir)), "late"), (merged, "sessions"))]
     for query in queries:
         query.awaitTermination()
     final = latest_by_key(spark, out_dir, ["user_id", "item_id", "session_start"], SESSIONS).filter(F.col("events").isNotNull())
@@ -111,5 +131,5 @@ def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_
 
 def late_events(spark: SparkSession, late_dir: str) -> DataFrame:
     """Events that were too late for their session: event_id, received_at, ingested_at, user_id and item_id."""
-    rows = latest_by_key(spark, late_dir, ["event_id"], f"{EVENT}, late boolean")
+    rows = latest_by_key(spark, late_dir, ["event_id"], f"change bigint, {EVENT}, late boolean")
     return rows.filter("late").select("event_id", "counted.received_at", "ingested_at", "counted.user_id", "counted.item_id")

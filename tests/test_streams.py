@@ -119,6 +119,12 @@ def test_windows_are_throttled_by_queries(spark, arrivals, monkeypatch):
     assert SP.run_throttle(spark, one_run(spark, arrivals), scratch_path(spark, "out"), scratch_path(spark, "checkpoint")).count() > 0
 
 
+def test_sessions_are_folded_by_queries(spark, arrivals, monkeypatch):
+    monkeypatch.setattr(SP, "follow", no_python_per_key)
+    paths = [scratch_path(spark, n) for n in ("out", "checkpoint", "late")]
+    assert SP.run_sessions(spark, one_run(spark, arrivals), *paths).count() > 0
+
+
 def test_other_log_lines_are_skipped(spark):
     lines = ["2026-03-01 10:00:00 Service started", "DOWNLOAD TRIGGERED for x - Reason: no date", "2026-13-01 10:00:00 Watch count for x: 2", "",
              "2026-03-01 10:00:00 No download needed for x - Reason: One-time watch"]
