@@ -10,16 +10,17 @@ decision that the batch job makes.
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.config import DEFAULT_POLICY, MANY_FILES, Policy
 from reelhouse.operators import decisions as D
 from reelhouse.operators import plays as P
 from reelhouse.sources import playback as S
-from reelhouse.streaming.updates import Event, follow, latest_by_key, read_changes, read_deliveries, start_changes, triggered, write_batches
+from reelhouse.streaming.updates import Event, follow, histories, latest_by_key, read_changes, read_deliveries, start_changes, triggered, versions, write_batches
 
 MICROS_PER_DAY = 24 * 3600 * 1_000_000
 DECISIONS = ("user_id string, item_id string, event_id string, received_at timestamp, is_tracked boolean, watch_count bigint, "
@@ -34,14 +35,26 @@ def count_plays(span: int | None, plays: list[Event]) -> dict[str, tuple]:
             for event_id, t, _, _, tracked in plays}
 
 
-def decision_changes(changes: DataFrame, policy: Policy = DEFAULT_POLICY, retention_days: int | None = None) -> DataFrame:
-    """Plays whose watch count, time or user changed, from the stream of event changes."""
+def recount(span: int | None, batch: DataFrame) -> DataFrame:
+    """Plays of a batch of ``histories`` whose time, tracked flag or watch count changed, counted like ``count_plays``."""
+    rows = versions(batch)
+    for name, prefix in (("is", ""), ("was", "prev_")):
+        trailing = Window.partitionBy("user_id", "item_id").orderBy(F.col(f"{name}.t")).rangeBetween(Window.unboundedPreceding if span is None else -span, 0)
+        rows = rows.withColumns({f"{prefix}t": F.col(f"{name}.t"), f"{prefix}is_tracked": F.col(f"{name}.tracked"),
+                                 f"{prefix}watch_count": F.when(F.col(name).isNotNull(), F.count(name).over(trailing))})
+    values = ["t", "is_tracked", "watch_count"]
+    same = F.struct(*values).eqNullSafe(F.struct(*[F.col(f"prev_{v}").alias(v) for v in values]))
+    return rows.filter(~same).select("user_id", "item_id", "event_id", *values, *[f"prev_{v}" for v in values])
+
+
+def decision_changes(changes: DataFrame, policy: Policy = DEFAULT_POLICY, retention_days: int | None = None) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """A stream over the event changes, and what turns each of its batches into the plays whose watch count, time or user changed."""
     span = None if policy.window_days is None else policy.window_days * MICROS_PER_DAY
-    settled = None
-    if span is not None and retention_days is not None:
-        settled = retention_days * MICROS_PER_DAY, retention_days * MICROS_PER_DAY + span
-    return follow(changes, lambda copy: copy["done"], lambda copy: [copy["user_id"], copy["item_id"]], partial(count_plays, span),
-                  "event_id string", "t bigint, is_tracked boolean, watch_count bigint", settled=settled)
+    wanted, key = lambda copy: copy["done"], lambda copy: [copy["user_id"], copy["item_id"]]
+    if span is None or retention_days is None:
+        return histories(changes, wanted, key), partial(recount, span)
+    settled = retention_days * MICROS_PER_DAY, retention_days * MICROS_PER_DAY + span
+    return follow(changes, wanted, key, partial(count_plays, span), "event_id string", "t bigint, is_tracked boolean, watch_count bigint", settled=settled), lambda batch: batch
 
 
 def decided(counted: DataFrame, titles: DataFrame, policy: Policy = DEFAULT_POLICY, prefix: str = "") -> DataFrame:
@@ -74,8 +87,9 @@ def start_decisions(spark: SparkSession, source_dir: str, titles: DataFrame, out
     if available_now:
         handles[-1].awaitTermination()
     write = write_batches(out_dir)
-    counted = decision_changes(read_changes(spark, checkpoint_dir, files_per_batch), policy, retention_days)
-    query = (counted.writeStream.foreachBatch(lambda batch, batch_id: write(decided(batch, titles, policy), batch_id))
+    stream, changed = decision_changes(read_changes(spark, checkpoint_dir, files_per_batch), policy, retention_days)
+    query = (stream.writeStream.outputMode("append" if retention_days is not None and policy.window_days is not None else "update")
+             .foreachBatch(lambda batch, batch_id: write(decided(changed(batch), titles, policy), batch_id))
              .option("checkpointLocation", f"{checkpoint_dir}/decisions"))
     return [*handles, triggered(query, available_now).start()]
 

@@ -36,10 +36,11 @@ def run_rates(spark: SparkSession, source_dir: str, titles: DataFrame, out_dir:
     write = write_batches(make_folder(spark, out_dir))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write(windowed_steps(batch, titles, size, slide), batch_id)
-        batch.unpersist()
-    query = decision_changes(read_changes(spark, checkpoint_dir, files_per_batch)).writeStream.foreachBatch(add)
+        plays = changed(batch).persist()
+        write(windowed_steps(plays, titles, size, slide), batch_id)
+        plays.unpersist()
+    stream, changed = decision_changes(read_changes(spark, checkpoint_dir, files_per_batch))
+    query = stream.writeStream.outputMode("update").foreachBatch(add)
     query.option("checkpointLocation", f"{checkpoint_dir}/rates").trigger(availableNow=True).start().awaitTermination()
     steps = spark.read.schema(RATES).option("recursiveFileLookup", "true").parquet(out_dir)
     counts = [F.sum(c).cast("long").alias(c) for c in ("triggered", "rejected", "total")]
