@@ -130,6 +130,11 @@ def test_plays_are_decided_by_queries(spark, arrivals, titles, monkeypatch):
     assert SD.run_decisions(spark, one_run(spark, arrivals), titles, scratch_path(spark, "out"), scratch_path(spark, "checkpoint")).count() > 0
 
 
+def test_rates_are_counted_by_queries(spark, arrivals, titles, monkeypatch):
+    monkeypatch.setattr(SD, "follow", no_python_per_key)
+    assert SR.run_rates(spark, one_run(spark, arrivals), titles, scratch_path(spark, "out"), scratch_path(spark, "checkpoint")).count() > 0
+
+
 def test_other_log_lines_are_skipped(spark):
     lines = ["2026-03-01 10:00:00 Service started", "DOWNLOAD TRIGGERED for x - Reason: no date", "2026-13-01 10:00:00 Watch count for x: 2", "",
              "2026-03-01 10:00:00 No download needed for x - Reason: One-time watch"]
