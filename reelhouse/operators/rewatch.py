@@ -18,7 +18,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.time import utc_instant
@@ -30,13 +30,10 @@ FEATURES = ["pair_events", "pair_stops", "user_plays", "user_rewatch_rate", "use
 
 def first_plays(completed: DataFrame) -> DataFrame:
     """Earliest completed play per (user, title) and whether another follows within 90 days."""
-    first = (completed.groupBy("user_id", "item_id")
-             .agg(F.min("received_at").alias("first_play")))
-    later = completed.select("user_id", "item_id", F.col("received_at").alias("_t"))
-    label = (first.join(later, ["user_id", "item_id"])
-             .filter((F.col("_t") > F.col("first_play")) & (F.col("_t") <= F.col("first_play") + F.expr(HORIZON)))
-             .select("user_id", "item_id").distinct().withColumn("label", F.lit(1.0)))
-    return first.join(label, ["user_id", "item_id"], "left").fillna(0.0, ["label"])
+    first, t = F.col("first_play"), F.col("received_at")
+    known = completed.withColumn("first_play", F.min("received_at").over(Window.partitionBy("user_id", "item_id")))
+    again = F.coalesce(F.max((t > first) & (t <= first + F.expr(HORIZON))), F.lit(False))
+    return known.groupBy("user_id", "item_id", "first_play").agg(again.cast("double").alias("label"))
 
 
 def history_features(completed: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
@@ -50,7 +47,7 @@ def history_features(completed: DataFrame, as_of) -> tuple[DataFrame, DataFrame]
     tracked = before.groupBy("user_id").agg(F.max(F.col("user_name") == "admin").cast("double").alias("is_tracked"))
     title = past.groupBy("item_id").agg(F.count(F.lit(1)).alias("title_plays"),
                                         F.avg("label").alias("title_rewatch_rate"))
-    users = user.join(recent, "user_id", "full").join(tracked, "user_id", "full")
+    users = user.join(recent.hint("merge"), "user_id", "full").join(tracked.hint("merge"), "user_id", "full")
     return users, title
 
 
@@ -62,9 +59,10 @@ def pair_history(events: DataFrame, as_of) -> DataFrame:
 
 
 def _describe(rows: DataFrame, completed: DataFrame, events: DataFrame, as_of) -> DataFrame:
+    """Add the features; all sides grow with the history, so none of them passes through the driver."""
     users, title = history_features(completed, as_of)
-    return (rows.join(pair_history(events, as_of), ["user_id", "item_id"], "left")
-            .join(users, "user_id", "left").join(title, "item_id", "left").fillna(0.0, FEATURES))
+    return (rows.join(pair_history(events, as_of).hint("merge"), ["user_id", "item_id"], "left")
+            .join(users.hint("merge"), "user_id", "left").join(title.hint("merge"), "item_id", "left").fillna(0.0, FEATURES))
 
 
 def rewatch_dataset(completed: DataFrame, events: DataFrame, cutoff: str,
