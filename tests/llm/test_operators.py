@@ -154,6 +154,20 @@ def test_frequent_pairs_cost_one_entry_a_batch():
     assert [unpack(v.as_py())[-1].tolist() for v in asked.column("value")] == [[2000] * 3]
 
 
+def test_seating_moves_only_counts(spark, monkeypatch):
+    tables = pitman_yor._tables
+
+    def checked(*args):
+        def run(batches):
+            for batch in batches:
+                assert "asked" not in batch.schema.names
+                yield from tables(*args)(iter([batch]))
+        return run
+    monkeypatch.setattr(pitman_yor, "_tables", checked)
+    docs = spark.createDataFrame([(1, "a b a b"), (2, "b a")], "doc_id long, text string")
+    assert pitman_yor.score_texts(docs, sweeps=1, samples=1).count() == 2
+
+
 def test_url_rules(spark):
     pages = [(i, f"https://{'spam' if i % 4 == 0 else 'fine'}.shop.example.com/{'win' if i % 2 == 0 else 'en'}/{i}") for i in range(400)]
     odd = [(900, "http://A.Example.NET/en/x?q"), (901, "http://x.net/a"), (902, "http://x.net"), (903, None), (904, "no scheme"), (905, "http://notnet/a"), (906, "ftp://b.example.com/de/1#z")]
