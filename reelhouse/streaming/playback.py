@@ -109,7 +109,7 @@ def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_
     start_changes(spark, source_dir, checkpoint_dir, files_per_batch).awaitTermination()
     in_time = F.unix_micros("ingested_at") - F.unix_micros("counted.received_at") <= lateness_hours * 3600 * MICROS
     known = F.col("counted.event").isin(*KNOWN_EVENTS)
-    # Of several changes of an event in one batch, the last one holds.
+    # The last change of an event holds, in whatever order the changes are read.
     late = read_changes(spark, checkpoint_dir, files_per_batch).withColumn("late", known & ~in_time).withColumnRenamed("batch_id", "change").drop("seen")
     wanted, key = lambda copy: copy["event"].isin(*KNOWN_EVENTS), lambda copy: [copy["user_id"], copy["item_id"]]
     changes, day, write = read_changes(spark, checkpoint_dir, files_per_batch), 86_400 * MICROS, write_batches(out_dir)
@@ -131,5 +131,5 @@ def run_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_
 
 def late_events(spark: SparkSession, late_dir: str) -> DataFrame:
     """Events that were too late for their session: event_id, received_at, ingested_at, user_id and item_id."""
-    rows = latest_by_key(spark, late_dir, ["event_id"], f"change bigint, {EVENT}, late boolean")
+    rows = latest_by_key(spark, late_dir, ["event_id"], f"change bigint, {EVENT}, late boolean", order="change")
     return rows.filter("late").select("event_id", "counted.received_at", "ingested_at", "counted.user_id", "counted.item_id")

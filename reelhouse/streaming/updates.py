@@ -49,12 +49,12 @@ def write_batches(out_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_by_key(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest version of every row from a folder written by ``write_batches``; no batch yet means no rows."""
+def latest_by_key(spark: SparkSession, out_dir: str, keys: list[str], schema: str, order: str = "batch_id") -> DataFrame:
+    """The newest version of every row, by ``order``, from a folder written by ``write_batches``; no batch yet means no rows."""
     make_folder(spark, out_dir)
     names = [c for c in StructType.fromDDL(schema).names if c not in keys]
     rows = spark.read.schema(f"{schema}, batch_id bigint").option("recursiveFileLookup", "true").parquet(out_dir)
-    newest = rows.groupBy(*keys).agg(F.max(F.struct("batch_id", *names)).alias("_b"))
+    newest = rows.groupBy(*keys).agg(F.max(F.struct(F.col(order).alias("_order"), "batch_id", *names)).alias("_b"))
     return newest.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in names], F.col("_b.batch_id").alias("batch_id"))
 
 

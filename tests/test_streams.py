@@ -18,6 +18,7 @@ from reelhouse.streaming import decisions as SD
 from reelhouse.streaming import logs as SL
 from reelhouse.streaming import playback as SP
 from reelhouse.streaming import rates as SR
+from reelhouse.streaming.updates import COPY, write_batches
 
 FILES = 5
 TITLES = "item_id string, name string, item_type string, production_year int, community_rating double, votes long, language string, genres array<string>, seeders int, is_favorite boolean, size_bytes long"
@@ -104,6 +105,15 @@ def test_every_event_is_in_one_session_or_late(spark, arrivals, events):
     assert got.agg(F.sum("events")).first()[0] == known.filter(in_time).count()
 
 
+def test_late_events_follow_the_last_change(spark):
+    """Files are read by their time of modification, so an older change can come in a later batch."""
+    folder = scratch_path(spark, "late")
+    for batch, change, late in ((0, 2, True), (1, 1, False)):
+        row = spark.range(1).selectExpr("'e' AS event_id", f"{change}L AS change", "timestamp'2026-03-01' AS ingested_at", f"CAST(NULL AS {COPY}) AS counted", f"{late} AS late")
+        write_batches(folder)(row, batch)
+    assert [r.event_id for r in SP.late_events(spark, folder).collect()] == ["e"]
+
+
 def no_python_per_key(*_):
     raise AssertionError("calling Python for every key takes too long where keys are many")
 
