@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 
 from reelhouse.llm import bpe, discriminant, jaccard, outliers, packing, pitman_yor, urls, vectors
-from reelhouse.llm.rows import unpack
+from reelhouse.llm.rows import pack, unpack
 
 DOCS = "doc_id long, text string, lang string, source string, kept string, n_words int, ids string"
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -154,6 +154,36 @@ def test_frequent_pairs_cost_one_entry_a_batch():
     assert [unpack(v.as_py())[-1].tolist() for v in asked.column("value")] == [[2000] * 3]
 
 
+def test_words_travel_as_numbers():
+    texts = [[b"one two three", b"two"], [b"three four", b""]]
+    batches = pa.table({"batch": [0, 1], "value": [pack(np.arange(2), np.ones(2, np.int64), np.array([len(t) for t in ts]), np.frombuffer(b"".join(ts), np.uint8)) for ts in texts]})
+    spelled = pa.Table.from_batches(pitman_yor._spell(1)(iter(batches.to_batches())))
+    told = [[{"place": x["place"], "value": x["value"]}] for x in pitman_yor._number(spelled).to_pylist()]
+    asked = pa.Table.from_batches(pitman_yor._ask(1)(iter(batches.append_column("told", [told]).to_batches())))
+    numbers = [np.cumsum(unpack(v.as_py())[0]).tolist() for v in asked.column("value")]
+    assert [len(n) for n in numbers] == [4, 3] and set(numbers[0]) | set(numbers[1]) == set(range(5)) and len(set(numbers[0]) & set(numbers[1])) == 2
+
+
+def test_pairs_stay_in_place_while_they_are_seated(spark, monkeypatch):
+    plans, informed = [], pitman_yor.informed
+
+    def seen(*args):
+        out = informed(*args)
+        plans.append(out._jdf.queryExecution().executedPlan().toString())
+        return out
+    monkeypatch.setattr(pitman_yor, "informed", seen)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = spark.createDataFrame([(1, "a b a b"), (2, "b a")], "doc_id long, text string")
+        assert pitman_yor.score_texts(docs, sweeps=1, samples=1).count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for plan in plans:
+        kept = plan[plan.index("SortMergeJoin"):].split("Aggregate")[0]
+        assert "Scan ExistingRDD" in kept and "Exchange" not in kept
+
+
 def test_seating_moves_only_counts(spark, monkeypatch):
     tables = pitman_yor._tables
 
